@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions.dates import days_before, to_day, trailing_window
@@ -94,28 +94,41 @@ def new_users(
 
 
 def pair_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Distinct active days of each ``(user_id, source)`` with the gap to the previous one.
+    """Distinct active days of each ``(user_id, source)`` with the gap to the previous one."""
+    rows = _pairs(feed, messages).select("user_id", "source", to_day("time").alias("event_date"))
+    return pair_days_from(rows)
 
-    ``gap`` is NULL on a pair's first day in the data. The window is partitioned by the pair and
-    holds at most one row per calendar day, so a heavy account is no larger than any other pair
-    after the distinct.
+
+def pair_days_from(rows: DataFrame) -> DataFrame:
+    """``rows`` of ``(user_id, source, event_date)`` to distinct pair-days with their ``gap``.
+
+    ``gap`` is the number of days since the pair's previous active day, NULL on its first day in
+    the data. The window is partitioned by the pair and holds at most one row per calendar day, so
+    a heavy account is no larger than any other pair after the distinct.
     """
-    days = _pairs(feed, messages).select("user_id", "source", to_day("time").alias("event_date"))
-    days = days.distinct()
+    days = rows.select("user_id", "source", "event_date").distinct()
     w = Window.partitionBy("user_id", "source").orderBy("event_date")
     prev = F.lag("event_date").over(w)
     return days.withColumn("gap", F.datediff("event_date", prev))
 
 
+def first_seen_from(rows: DataFrame) -> DataFrame:
+    """Earliest day per ``(user_id, source)`` of ``(user_id, source, event_date)`` rows."""
+    return rows.groupBy("user_id", "source").agg(F.min("event_date").alias("event_date"))
+
+
+def is_new(lookback: int) -> Column:
+    """A pair-day is new when the pair was not active in the ``lookback - 1`` days before."""
+    return F.col("gap").isNull() | (F.col("gap") >= F.lit(lookback))
+
+
 def new_users_rolling(feed: DataFrame, messages: DataFrame, lookback: int = 30) -> DataFrame:
     """For every day ``d``, the new users the run on ``d + 1`` reports for ``d``.
 
     A pair is new on ``d`` when it is active on ``d`` and on none of ``d - lookback + 1`` to
     ``d - 1``. Days before the data's first day count as empty.
     """
-    new = pair_days(feed, messages).where(
-        F.col("gap").isNull() | (F.col("gap") >= F.lit(lookback))
-    )
+    new = pair_days(feed, messages).where(is_new(lookback))
     return count_new_users(new, ["event_date"]).select(*NEW_USER_COLUMNS)
 
 
@@ -125,6 +138,16 @@ def new_users_by_run(
     days: int = 8,
     lookback: int = 30,
     run_dates: DataFrame | None = None,
+) -> DataFrame:
+    """``new_users`` of many runs at once; see ``new_users_by_run_from``."""
+    return new_users_by_run_from(pair_days(feed, messages), days, lookback, run_dates)
+
+
+def new_users_by_run_from(
+    pair_day_rows: DataFrame,
+    days: int = 8,
+    lookback: int = 30,
+    run_dates: DataFrame | None = None,
 ) -> DataFrame:
     """``new_users`` of many runs at once: one row per ``(as_of, event_date)`` with new pairs.
 
@@ -139,12 +162,13 @@ def new_users_by_run(
     k_max = min(days, lookback) - 1
     k_min = F.greatest(F.lit(0), F.lit(lookback) - F.coalesce(F.col("gap"), F.lit(lookback)))
     expanded = (
-        pair_days(feed, messages)
-        .where(k_min <= F.lit(k_max))
+        pair_day_rows.where(k_min <= F.lit(k_max))
         .withColumn("k", F.explode(F.sequence(k_min, F.lit(k_max))))
         .withColumn("as_of", F.date_add("event_date", F.col("k") + 1))
     )
     if run_dates is not None:
-        expanded = expanded.join(F.broadcast(run_dates.select("as_of").distinct()), "as_of", "left_semi")
+        # Distinct run dates: at most one row per calendar day.
+        runs = F.broadcast(run_dates.select("as_of").distinct())
+        expanded = expanded.join(runs, "as_of", "left_semi")
     counts = count_new_users(expanded, ["as_of", "event_date"])
     return counts.select("as_of", *NEW_USER_COLUMNS)

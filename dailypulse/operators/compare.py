@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dailypulse.functions.dates import as_date, days_before
-from dailypulse.functions.metrics import relative_change
-from dailypulse.operators import acquisition, activity
+from dailypulse.functions.dates import as_date, days_before, trailing_window
+from dailypulse.functions.metrics import equals, relative_change
+from dailypulse.operators import acquisition, activity, rollup
 
 APP_METRICS = [
     "likes",
@@ -54,25 +56,54 @@ def join_daily(frames: list[DataFrame], keys: list[str] | None = None) -> DataFr
     return out
 
 
+Materialize = Callable[[DataFrame], DataFrame]
+
+
 def app_daily(
     feed: DataFrame,
     messages: DataFrame,
     as_of: dt.date,
     days: int = 8,
     lookback: int = 30,
+    materialize: Materialize | None = None,
 ) -> DataFrame:
     """Whole-app series of the last ``days`` days: one row per day present in all four parts.
 
     A day with no feed rows, no messages or no new users disappears from the whole series,
     with no zero-filling.
+
+    Without ``materialize`` each part is its own lazy plan over the raw tables (three scans of
+    each). With it (for example a reliable checkpoint), both tables are scanned once over the
+    lookback into the user-day rollup, which is materialized and then serves every part but
+    posts; posts take one narrow scan of the window.
     """
     as_of = as_date(as_of)
-    parts = [
-        activity.feed_daily(feed, as_of, days),
-        activity.messenger_daily(messages, as_of, days),
-        activity.app_active_users(feed, messages, as_of, days),
-        acquisition.new_users(feed, messages, as_of, days, lookback),
-    ]
+    lo, hi = days_before(as_of, days), days_before(as_of, 1)
+    if materialize is None:
+        parts = [
+            activity.feed_daily(feed, as_of, days),
+            activity.messenger_daily(messages, as_of, days),
+            activity.app_active_users(feed, messages, as_of, days),
+            acquisition.new_users(feed, messages, as_of, days, lookback),
+        ]
+    else:
+        span = max(days, lookback)
+        base = materialize(
+            rollup.user_day_rollup(
+                trailing_window(feed, as_of, span), trailing_window(messages, as_of, span)
+            )
+        )
+        window = base.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+        posts = rollup.posts_daily(trailing_window(feed, as_of, days))
+        in_lookback = base.where(F.col("event_date") >= F.lit(days_before(as_of, lookback)))
+        seen = acquisition.first_seen_from(rollup.pair_rows(in_lookback))
+        seen = seen.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+        parts = [
+            rollup.feed_daily_from(window, posts),
+            rollup.messenger_daily_from(window),
+            rollup.active_users_from(window),
+            acquisition.count_new_users(seen, ["event_date"]),
+        ]
     return join_daily(parts).select(*APP_DAILY_COLUMNS).orderBy("event_date")
 
 
@@ -87,13 +118,61 @@ def run_independent_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def app_daily_history(feed: DataFrame, messages: DataFrame, lookback: int = 30) -> DataFrame:
+def history_inputs(
+    feed: DataFrame, messages: DataFrame, materialize: Materialize | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The run-independent daily metrics of every day, and every pair-day with its gap.
+
+    With ``materialize`` both come from one materialized user-day rollup (plus a narrow posts
+    scan) instead of separate scans of the raw tables.
+    """
+    if materialize is None:
+        return run_independent_daily(feed, messages), acquisition.pair_days(feed, messages)
+    base = materialize(rollup.user_day_rollup(feed, messages))
+    daily = join_daily(
+        [
+            rollup.feed_daily_from(base, rollup.posts_daily(feed)),
+            rollup.messenger_daily_from(base),
+            rollup.active_users_from(base),
+        ]
+    )
+    return daily, acquisition.pair_days_from(rollup.pair_rows(base))
+
+
+def _daily_with_newness(
+    feed: DataFrame, messages: DataFrame, lookback: int, materialize: Materialize | None
+) -> DataFrame:
+    """Every day's run-independent metrics, rolling new-user counts and largest pair gap.
+
+    ``max_gap`` answers, for every run at once, whether the day shows new users there: the run
+    whose report date is ``k`` days later shows it when ``max_gap >= lookback - k``.
+    """
+    daily, pair_day_rows = history_inputs(feed, messages, materialize)
+    new = acquisition.is_new(lookback)
+    per_user = pair_day_rows.groupBy("event_date", "user_id").agg(
+        F.bool_or(new).alias("new"),
+        F.bool_or(new & equals("source", "organic")).alias("organic"),
+        F.bool_or(new & equals("source", "ads")).alias("ads"),
+        F.max(F.coalesce("gap", F.lit(lookback))).alias("max_gap"),
+    )
+    per_day = per_user.groupBy("event_date").agg(
+        F.count_if("new").alias("new_users"),
+        F.count_if("organic").alias("org_users"),
+        F.count_if("ads").alias("ads_users"),
+        F.max("max_gap").alias("max_gap"),
+    )
+    return join_daily([daily, per_day])
+
+
+def app_daily_history(
+    feed: DataFrame,
+    messages: DataFrame,
+    lookback: int = 30,
+    materialize: Materialize | None = None,
+) -> DataFrame:
     """For every day ``d``, the ``d`` row of ``app_daily`` under ``as_of = d + 1``."""
-    parts = [
-        run_independent_daily(feed, messages),
-        acquisition.new_users_rolling(feed, messages, lookback),
-    ]
-    return join_daily(parts).select(*APP_DAILY_COLUMNS).orderBy("event_date")
+    full = _daily_with_newness(feed, messages, lookback, materialize)
+    return full.where(F.col("new_users") > 0).select(*APP_DAILY_COLUMNS).orderBy("event_date")
 
 
 def app_daily_runs(
@@ -102,14 +181,15 @@ def app_daily_runs(
     days: int = 8,
     lookback: int = 30,
     run_dates: DataFrame | None = None,
+    materialize: Materialize | None = None,
 ) -> DataFrame:
     """``app_daily`` of many runs at once: ``as_of`` plus the app-daily columns.
 
     New-user counts depend on the run (each has its own lookback); the other metrics of a day do
     not, so they are computed once and joined to every run that shows the day.
     """
-    new = acquisition.new_users_by_run(feed, messages, days, lookback, run_dates)
-    daily = run_independent_daily(feed, messages)
+    daily, pair_day_rows = history_inputs(feed, messages, materialize)
+    new = acquisition.new_users_by_run_from(pair_day_rows, days, lookback, run_dates)
     return new.join(F.broadcast(daily), "event_date", "inner").select("as_of", *APP_DAILY_COLUMNS)
 
 
@@ -148,34 +228,32 @@ def app_snapshot(daily: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def app_snapshot_history(
-    feed: DataFrame, messages: DataFrame, days: int = 8, lookback: int = 30
+    feed: DataFrame,
+    messages: DataFrame,
+    days: int = 8,
+    lookback: int = 30,
+    materialize: Materialize | None = None,
 ) -> DataFrame:
     """``app_snapshot`` for every report date of the data, each under its own run's rules.
 
     Whether comparison day ``c = d - k`` is in the run on ``d + 1`` depends on that run's
     lookback: ``c`` needs a pair first seen there, i.e. a pair-day at ``c`` whose gap to its
-    previous day is at least ``lookback - k``. Keeping each day's largest gap lets one pass over
-    the data answer that for every run, without expanding pair-days per run.
+    previous day is at least ``lookback - k``. Each day's largest gap answers that for every run
+    in one pass, and the comparisons are range-window lookups over the one-row-per-day series.
     """
-    gaps = (
-        acquisition.pair_days(feed, messages)
-        .groupBy("event_date")
-        .agg(F.max(F.coalesce("gap", F.lit(lookback))).alias("max_gap"))
-    )
-    base = join_daily([run_independent_daily(feed, messages), gaps])
-    report_rows = app_daily_history(feed, messages, lookback)
-    out = report_rows
+    full = _daily_with_newness(feed, messages, lookback, materialize)
+    w = Window.orderBy(F.unix_date("event_date"))
+    out = full
     for k, suffix in ((1, "dod"), (7, "wow")):
         shown = (k <= days - 1) and (k < lookback)
-        prev = base.where(F.col("max_gap") >= F.lit(lookback - k)) if shown else base.limit(0)
-        prev = prev.select(
-            F.date_add("event_date", k).alias("event_date"),
-            *[F.col(x).alias(f"{x}_prev{k}") for x in CHANGED_METRICS],
-        )
-        out = out.join(F.broadcast(prev), "event_date", "left")
+        in_run = F.col("max_gap") >= F.lit(lookback - k)
         for x in CHANGED_METRICS:
-            out = out.withColumn(f"{x}_{suffix}", relative_change(x, f"{x}_prev{k}"))
-    return out.select(F.col("event_date").alias("report_date"), *APP_METRICS, *CHANGE_COLUMNS)
+            prev = F.max(F.when(in_run, F.col(x))).over(w.rangeBetween(-k, -k))
+            change = relative_change(x, prev) if shown else F.lit(None).cast("double")
+            out = out.withColumn(f"{x}_{suffix}", change)
+    return out.where(F.col("new_users") > 0).select(
+        F.col("event_date").alias("report_date"), *APP_METRICS, *CHANGE_COLUMNS
+    )
 
 
 def feed_snapshot(kpis: DataFrame, as_of: dt.date) -> DataFrame:

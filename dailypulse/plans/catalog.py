@@ -5,7 +5,9 @@
 complete day of the bundled sample tables. Window lengths are the reports' own: seven days for
 the feed report, eight days and a thirty-day lookback for the app report.
 
-Jobs that publish write into a report store under ``dailypulse.store`` (a shared folder) or,
+Queries over the whole-app series materialize the user-day rollup once (a reliable checkpoint in
+the session's shared checkpoint folder) so the raw tables are scanned once instead of once per
+part. Jobs that publish write into a report store under ``dailypulse.store`` (a shared folder) or,
 when that is unset, a fresh folder under the session's checkpoint directory.
 """
 
@@ -25,7 +27,9 @@ from dailypulse.operators import (
     quality,
     reports,
     requests,
+    rollup,
 )
+from dailypulse.plans.reuse import checkpointed
 from dailypulse.sources import sql as sql_source
 from dailypulse.sources.tables import (
     FEED_SCHEMA,
@@ -102,7 +106,9 @@ def new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_daily(ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK)
+    return compare.app_daily(
+        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, materialize=checkpointed
+    )
 
 
 def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,12 +169,19 @@ def new_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_daily_history(ev.feed, ev.messages, LOOKBACK)
+    return compare.app_daily_history(ev.feed, ev.messages, LOOKBACK, materialize=checkpointed)
 
 
 def app_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_snapshot_history(ev.feed, ev.messages, APP_DAYS, LOOKBACK)
+    return compare.app_snapshot_history(
+        ev.feed, ev.messages, APP_DAYS, LOOKBACK, materialize=checkpointed
+    )
+
+
+def user_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return rollup.user_day_rollup(ev.feed, ev.messages)
 
 
 def active_users_changes(spark: SparkSession, data_dir: str) -> DataFrame:

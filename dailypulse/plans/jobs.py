@@ -2,7 +2,8 @@
 
 Each job plans its whole computation lazily, materializes the small daily frame it needs once
 (``checkpoint`` into the session's shared checkpoint folder, so the text, the chart and the
-presence check reuse it instead of rescanning the events), fails before writing anything when the
+presence check reuse it instead of rescanning the events; the app report also materializes the
+user-day rollup its parts share), fails before writing anything when the
 report date is missing, and then publishes through the report store, replacing only its own
 ``(report, report_date)``.
 
@@ -25,7 +26,8 @@ from dailypulse.functions.dates import as_date, days_before
 from dailypulse.operators import activity, compare, reports
 from dailypulse.operators import requests as req
 from dailypulse.plans import catalog
-from dailypulse.sinks.report_store import ReportStore, shared_dir
+from dailypulse.plans.reuse import checkpointed
+from dailypulse.sinks.report_store import ReportStore
 from dailypulse.sources.tables import EventTables, read_archive, read_requests, table_path
 
 log = logging.getLogger(__name__)
@@ -40,10 +42,6 @@ class ReportDateMissing(RuntimeError):
     """The run's report date has no row to report; nothing was written."""
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a small frame once and cut its lineage in the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
 
 
 def _text_rows(store: ReportStore, report: str, report_date: dt.date) -> DataFrame:
@@ -58,7 +56,7 @@ def feed_report_job(feed: DataFrame, as_of: dt.date, store: ReportStore, days: i
     """Publish the feed report for ``as_of`` and return its text row as written."""
     as_of = as_date(as_of)
     d = days_before(as_of, 1)
-    kpis = _materialize(activity.feed_kpis(feed, as_of, days))
+    kpis = checkpointed(activity.feed_kpis(feed, as_of, days))
     text = reports.feed_report_text(compare.feed_snapshot(kpis, as_of))
     if text.isEmpty():
         raise ReportDateMissing(f"feed report: no feed rows on {d}")
@@ -80,7 +78,9 @@ def app_report_job(
     """Publish the whole-app report for ``as_of`` and return its text row as written."""
     as_of = as_date(as_of)
     d = days_before(as_of, 1)
-    daily = _materialize(compare.app_daily(feed, messages, as_of, days, lookback))
+    daily = checkpointed(
+        compare.app_daily(feed, messages, as_of, days, lookback, materialize=checkpointed)
+    )
     text = reports.app_report_text(compare.app_snapshot(daily, as_of))
     if text.isEmpty():
         raise ReportDateMissing(f"app report: {d} is missing from the app daily series")
@@ -143,12 +143,14 @@ def feed_report_backfill(
     Runs without data write nothing and do not stop the others.
     """
     runs = req.requested_run_dates(requests, "feed")
-    history = _materialize(activity.feed_daily_history(feed).drop("posts").withColumnRenamed("dau_feed", "dau"))
+    history = checkpointed(
+        activity.feed_daily_history(feed).drop("posts").withColumnRenamed("dau_feed", "dau")
+    )
     snaps = runs.join(
         history.withColumnRenamed("event_date", "report_date"),
         F.col("report_date") == F.date_sub("as_of", 1),
     ).select("as_of", "report_date", "views", "likes", "dau", "ctr")
-    snaps = _materialize(snaps)
+    snaps = checkpointed(snaps)
     offsets = snaps.select("as_of", "report_date", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k"))
     window_days = offsets.withColumn("event_date", F.date_sub("as_of", F.col("k")))
     kpis = window_days.join(F.broadcast(history), "event_date").drop("k")
@@ -173,7 +175,9 @@ def app_report_backfill(
     Returns one row per run whose snapshot exists: ``as_of`` and every snapshot column.
     """
     runs = req.requested_run_dates(requests, "app")
-    daily_runs = _materialize(compare.app_daily_runs(feed, messages, days, lookback, runs))
+    daily_runs = checkpointed(
+        compare.app_daily_runs(feed, messages, days, lookback, runs, materialize=checkpointed)
+    )
     snaps = compare.snapshots_from_runs(daily_runs)
     published = snaps.select("as_of", "report_date")
     chart = (

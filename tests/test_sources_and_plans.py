@@ -133,3 +133,27 @@ def test_approximate_counts_within_bounds(events):
         for c in ("dau_feed", "posts"):
             truth = exact_feed[r.event_date][c]
             assert abs(r[c] - truth) <= (3 if truth < 100 else 0.03 * truth)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollup_plans_equal_direct_plans(spark, data_root, folder):
+    from dailypulse.plans.reuse import checkpointed
+
+    ev = EventTables.load(spark, os.path.join(data_root, folder))
+    pairs = [
+        (compare.app_daily(ev.feed, ev.messages, AS_OF), compare.app_daily(ev.feed, ev.messages, AS_OF, materialize=checkpointed)),
+        (compare.app_daily(ev.feed, ev.messages, dt.date(2026, 4, 9), 8, 9), compare.app_daily(ev.feed, ev.messages, dt.date(2026, 4, 9), 8, 9, materialize=checkpointed)),
+        (compare.app_snapshot_history(ev.feed, ev.messages), compare.app_snapshot_history(ev.feed, ev.messages, materialize=checkpointed)),
+        (compare.app_daily_runs(ev.feed, ev.messages), compare.app_daily_runs(ev.feed, ev.messages, materialize=checkpointed)),
+    ]
+    for direct, shared in pairs:
+        assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, shared.collect()), key=str)
+
+
+def test_rollup_plan_scans_each_table_once(events):
+    from dailypulse.plans.reuse import checkpointed
+
+    df = compare.app_daily(events.feed, events.messages, AS_OF, materialize=checkpointed)
+    plan = _plan(df)
+    assert plan.count("feed_actions.parquet") == 1  # the narrow posts scan
+    assert "message_actions.parquet" not in plan
