@@ -243,6 +243,10 @@ def resolve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.resolve_report_requests(_requests(spark, data_dir))
 
 
+def rejected_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return requests.rejected_report_requests(_requests(spark, data_dir))
+
+
 def unpublished_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.unpublished_requests(_requests(spark, data_dir), _archive(spark, data_dir))
 
