@@ -1,0 +1 @@
+SELECT * FROM feed_actions WHERE action = 'like'

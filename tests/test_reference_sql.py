@@ -8,11 +8,18 @@ from __future__ import annotations
 import pytest
 
 from dailypulse.operators import sql as reference
-from dailypulse.plans import catalog
+from dailypulse.plans import catalog, primitives
 from tests.helpers import assert_same_rows
 
-# Reference queries for jobs live beside the jobs; these are the operator ones.
-NAMES = [n for n in reference.names() if hasattr(catalog, n)]
+
+def _runner(name):
+    for module, attr in ((primitives, f"{name}_rows"), (catalog, name), (primitives, name)):
+        if hasattr(module, attr):
+            return getattr(module, attr)
+    return None
+
+
+NAMES = [n for n in reference.names() if _runner(n) is not None]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -21,5 +28,5 @@ def test_matches_reference(spark, data_root, folder, name):
     import os
 
     data_dir = os.path.join(data_root, folder)
-    df = getattr(catalog, name)(spark, data_dir)
+    df = _runner(name)(spark, data_dir)
     assert_same_rows(df, data_dir, reference.load(name, catalog.DEFAULT_AS_OF))
