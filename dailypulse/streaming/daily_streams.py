@@ -1,8 +1,8 @@
 """Streaming forms of the daily tables: feed, messenger, active users, first seen, new users.
 
 Each job reads the event tables as Parquet file streams with their declared schemas, keeps its
-progress in one checkpoint per query and, batch by batch, rewrites the output rows of the days a
-batch changes (see ``incremental``). Once every row has arrived, each output equals its batch
+progress in one checkpoint per query and, batch by batch, merges the batch into a compact per-day
+state and rewrites the output rows of the days the batch changes (see ``incremental``). Once every row has arrived, each output equals its batch
 counterpart over the whole table: ``feed_daily_history``, ``messenger_daily_history``,
 ``app_active_users_history``, ``first_seen_ever`` and ``new_users_rolling``.
 
@@ -91,7 +91,9 @@ FEED_DAILY_SCHEMA = T.StructType(
 
 
 def feed_daily_rollup(root: str) -> DailyRollup:
-    return DailyRollup(root, _KEYED, _feed_contribution, _feed_rebuild)
+    return DailyRollup(
+        root, _KEYED, _feed_contribution, _feed_rebuild, ["kind", "key"], ["likes", "views"]
+    )
 
 
 def read_feed_daily(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
@@ -134,7 +136,9 @@ MESSENGER_DAILY_SCHEMA = T.StructType(
 
 
 def messenger_daily_rollup(root: str) -> DailyRollup:
-    return DailyRollup(root, _KEYED, _messenger_contribution, _messenger_rebuild)
+    return DailyRollup(
+        root, _KEYED, _messenger_contribution, _messenger_rebuild, ["kind", "key"], ["likes", "views"]
+    )
 
 
 def read_messenger_daily(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
@@ -165,7 +169,9 @@ ACTIVE_USERS_SCHEMA = T.StructType(
 
 
 def active_users_rollup(root: str) -> DailyRollup:
-    return DailyRollup(root, _USER_OS, _activity_contribution, _activity_rebuild)
+    return DailyRollup(
+        root, _USER_OS, _activity_contribution, _activity_rebuild, ["user_id", "os"], []
+    )
 
 
 def read_active_users(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
@@ -252,6 +258,8 @@ def new_users_rollup(root: str, lookback: int = LOOKBACK) -> DailyRollup:
         _PAIR,
         _pair_contribution,
         rebuild,
+        ["user_id", "source"],
+        [],
         affected=lambda days: _span(days, 0, lookback - 1),
         needed=lambda days: _span(days, lookback - 1, 0),
     )

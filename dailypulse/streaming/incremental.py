@@ -1,18 +1,18 @@
 """Exact daily tables maintained from event streams, late rows of any age included.
 
 Exact distinct counts cannot be kept as running numbers when a row may arrive weeks late: the
-distinct keys of every day have to be kept. Each micro-batch therefore writes its *contribution*
-(the distinct keys and partial counts it saw, per day) into a contribution table partitioned by
-``(event_date, batch_id)``, then rebuilds only the days it touched from all contributions of those
-days and replaces their rows in the output table. Partition pruning keeps each rebuild to the
-touched days.
+distinct keys of every day have to be kept. Each rollup therefore keeps a *state* table
+partitioned by ``event_date``: per day, the distinct keys seen so far and the summed row counts,
+compacted (one set of rows per key). A micro-batch merges its own contribution into the state of
+the days it touches, rewrites those day partitions, and then rebuilds the output rows of the days
+whose result can change, reading only the state partitions it needs.
 
 Exactly once: Structured Streaming records each batch's input files in the checkpoint before
-running it and replays the same files under the same ``batch_id`` after a failure. The
-contribution of a batch is written with dynamic partition overwrite keyed by its ``batch_id``, so
-a replay replaces its own earlier attempt instead of adding to it, and the rebuild is a pure
-function of the contributions, so repeating it is harmless. The result does not depend on how the
-rows were cut into batches.
+running it and replays the same files under the same ``batch_id`` after a failure. Every state
+row carries the id of the last batch merged into its day; a replayed batch skips the days that
+already hold its id, so counts are never added twice, while key sets are idempotent anyway. The
+output rebuild is a pure function of the state, so repeating it is harmless. The result does not
+depend on how the rows were cut into batches.
 """
 
 from __future__ import annotations
@@ -77,52 +77,77 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 @dataclass
 class DailyRollup:
-    """A daily table rebuilt per touched day from per-batch contributions.
+    """A daily table rebuilt per touched day from a compact per-day state.
 
-    ``contribute`` maps a batch of events to contribution rows carrying ``event_date``.
+    ``contribute`` maps a batch of events to state rows carrying ``event_date``; ``merge_keys``
+    identify a state row within its day and ``sum_columns`` are added up when rows meet.
     ``affected`` maps the batch's days to the days whose output they can change (the days
-    themselves, unless a row changes later days too). ``rebuild`` maps the contributions of the
-    days it needs (``needed`` of the affected days) to the output rows of the affected days.
+    themselves, unless a row changes later days too). ``rebuild`` maps the state of the days it
+    needs (``needed`` of the affected days) to the output rows of the affected days.
     """
 
     root: str
-    contribution_schema: T.StructType
+    state_schema: T.StructType
     contribute: Callable[[DataFrame], DataFrame]
     rebuild: Callable[[DataFrame, list[dt.date]], DataFrame]
+    merge_keys: list[str]
+    sum_columns: list[str]
     affected: Callable[[list[dt.date]], list[dt.date]] = lambda days: days
     needed: Callable[[list[dt.date]], list[dt.date]] = lambda days: days
 
     @property
-    def contributions_path(self) -> str:
-        return os.path.join(self.root, "contributions")
+    def state_path(self) -> str:
+        return os.path.join(self.root, "state")
 
     @property
     def output_path(self) -> str:
         return os.path.join(self.root, "daily")
 
+    @property
+    def stored_schema(self) -> T.StructType:
+        fields = list(self.state_schema.fields)
+        fields.append(T.StructField("applied_batch", T.LongType()))
+        fields.append(T.StructField("event_date", T.DateType()))
+        return T.StructType(fields)
+
+    def _state(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
+        stored = read_or_empty(spark, self.state_path, self.stored_schema)
+        return stored.where(F.col("event_date").isin(days))
+
+    def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        aggs = [F.sum(c).alias(c) for c in self.sum_columns] or [F.count("*").alias("_n")]
+        merged = rows.groupBy("event_date", *self.merge_keys).agg(*aggs)
+        cols = [F.col(f.name) for f in self.state_schema.fields]
+        return merged.select(*cols, F.lit(batch_id).cast("long").alias("applied_batch"), "event_date")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        contrib = self.contribute(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        contrib = contrib.checkpoint(eager=True)
+        contrib = self.contribute(batch).checkpoint(eager=True)
         # The touched days form a bounded set of calendar dates, small enough for the driver.
         days = sorted(r.event_date for r in contrib.select("event_date").distinct().collect())
         if not days:
             return
-        replace_partitions(contrib, self.contributions_path, ["event_date", "batch_id"])
+        state = self._state(spark, days)
+        applied = {
+            r.event_date: r.last
+            for r in state.groupBy("event_date").agg(F.max("applied_batch").alias("last")).collect()
+        }
+        pending = [d for d in days if applied.get(d, -1) < batch_id]
+        if pending:
+            names = [f.name for f in self.state_schema.fields] + ["event_date"]
+            rows = (
+                state.where(F.col("event_date").isin(pending))
+                .select(*names)
+                .unionByName(contrib.where(F.col("event_date").isin(pending)).select(*names))
+            )
+            # The merge reads the partitions it replaces, so its lineage is cut first.
+            merged = self._merge(rows, batch_id).checkpoint(eager=True)
+            replace_partitions(merged, self.state_path, ["event_date"])
         targets = sorted(set(self.affected(days)))
         reads = sorted(set(self.needed(targets)))
-        stored = read_or_empty(
-            spark, self.contributions_path, self.contribution_schema_with_keys
-        ).where(F.col("event_date").isin(reads))
+        stored = self._state(spark, reads)
         replace_partitions(self.rebuild(stored, targets), self.output_path, ["event_date"])
 
-    @property
-    def contribution_schema_with_keys(self) -> T.StructType:
-        fields = list(self.contribution_schema.fields)
-        fields.append(T.StructField("event_date", T.DateType()))
-        fields.append(T.StructField("batch_id", T.LongType()))
-        return T.StructType(fields)
-
     def start(
         self, stream: DataFrame, checkpoint: str, available_now: bool = True
     ) -> StreamingQuery:
