@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,9 +72,14 @@ def test_entry_retries_and_isolates_failures(spark, scratch_dir):
     assert [r.report for r in store.read_text().collect()] == ["feed"]
 
 
-def test_publish_keeps_the_archive_apart_from_replaced_keys(spark, sf001, events, scratch_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_keeps_the_archive_apart_from_replaced_keys(spark, data_root, folder, scratch_dir):
+    import os
+
+    data_dir = os.path.join(data_root, folder)
+    events = EventTables.load(spark, data_dir)
     store = ReportStore(spark, scratch_dir)
-    archive = read_archive(spark, table_path(sf001, "report_archive"))
+    archive = read_archive(spark, table_path(data_dir, "report_archive"))
     store.import_archive(archive)
     out = jobs.publish_report(events, AS_OF, store)
     replaced = F.col("report_date") == F.lit(D)
