@@ -18,11 +18,12 @@ import datetime as dt
 import logging
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.functions.dates import as_date, days_before
+from dailypulse.functions.dates import as_date, days_before, time_between
 from dailypulse.operators import activity, compare, reports
 from dailypulse.operators import requests as req
 from dailypulse.plans import catalog
@@ -126,14 +127,36 @@ def daily_reports_entry(
         lambda: feed_report_job(events.feed, as_of, store),
         lambda: app_report_job(events.feed, events.messages, as_of, store),
     ]
+    # Both reports are submitted at once from two driver threads; Spark schedules their stages
+    # side by side, and each thread retries its own report.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        results = list(pool.map(lambda job: with_retries(job, retries, delay_seconds, sleep), jobs))
     out = spark.createDataFrame([], "report string, report_date date, body string")
-    for job in jobs:
-        rows = with_retries(job, retries, delay_seconds, sleep)
+    for rows in results:
         if rows is not None:
             out = out.unionByName(rows)
     return out
 
 
+def _requested_span(runs: DataFrame, before: int) -> tuple[dt.date, dt.date] | None:
+    """The event days any requested run can read: ``[min(as_of) - before, max(as_of) - 1]``.
+
+    Two dates collected from the distinct run dates; they bound the scans like a partition
+    filter, so a backfill of last week does not read years of events.
+    """
+    row = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
+    if row is None or row.lo is None:
+        return None
+    return days_before(row.lo, before), row.hi
+
+
+def _events_in(df: DataFrame, span: tuple[dt.date, dt.date] | None) -> DataFrame:
+    if span is None:
+        return df.limit(0)
+    lo, hi_as_of = span
+    return df.where(time_between(lo, hi_as_of))
+
+
 def feed_report_backfill(
     feed: DataFrame, requests: DataFrame, store: ReportStore, days: int = 7
 ) -> DataFrame:
@@ -142,7 +165,8 @@ def feed_report_backfill(
     Returns one row per run whose report date has feed rows: ``as_of`` and the feed snapshot.
     Runs without data write nothing and do not stop the others.
     """
-    runs = req.requested_run_dates(requests, "feed")
+    runs = checkpointed(req.requested_run_dates(requests, "feed"))
+    feed = _events_in(feed, _requested_span(runs, days))
     history = checkpointed(
         activity.feed_daily_history(feed).drop("posts").withColumnRenamed("dau_feed", "dau")
     )
@@ -174,7 +198,9 @@ def app_report_backfill(
 
     Returns one row per run whose snapshot exists: ``as_of`` and every snapshot column.
     """
-    runs = req.requested_run_dates(requests, "app")
+    runs = checkpointed(req.requested_run_dates(requests, "app"))
+    span = _requested_span(runs, max(days, lookback))
+    feed, messages = _events_in(feed, span), _events_in(messages, span)
     daily_runs = checkpointed(
         compare.app_daily_runs(feed, messages, days, lookback, runs, materialize=checkpointed)
     )
