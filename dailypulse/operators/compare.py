@@ -12,7 +12,6 @@ nearest present day.
 from __future__ import annotations
 
 import datetime as dt
-
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
