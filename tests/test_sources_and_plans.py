@@ -119,7 +119,9 @@ def test_new_users_for_many_runs_equal_each_run(events):
         assert batch == direct
 
 
-def test_approximate_counts_within_bounds(events):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_approximate_counts_within_bounds(spark, data_root, folder):
+    events = EventTables.load(spark, os.path.join(data_root, folder))
     exact = {r.event_date: r for r in activity.app_active_users_history(events.feed, events.messages).collect()}
     est = approx.app_users_approx(events.feed, events.messages).collect()
     assert {r.event_date for r in est} == set(exact)
