@@ -3,9 +3,11 @@
     python -m dailypulse.cli daily --data DIR --as-of 2026-06-01 --store PATH
     python -m dailypulse.cli backfill --data DIR --store PATH
     python -m dailypulse.cli query app_daily --data DIR --as-of 2026-06-01
+    python -m dailypulse.cli sql --data DIR --as-of 2026-06-01 --text "SELECT ... :as_of ..."
 
 ``daily`` is the scheduled entry (both reports, retried independently); ``backfill`` runs every
-requested run date of ``report_requests``; ``query`` prints any catalog query. On a cluster, pass
+requested run date of ``report_requests``; ``query`` prints any catalog query; ``sql`` runs SQL text over ``feed_actions`` and
+``message_actions`` with the run date bound as ``:as_of``. On a cluster, pass
 the master and resources through ``spark-submit`` as usual; ``--store`` should be a shared folder.
 """
 
@@ -22,11 +24,12 @@ from dailypulse.sources.tables import EventTables, read_requests, table_path
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dailypulse")
-    parser.add_argument("command", choices=["daily", "backfill", "query"])
+    parser.add_argument("command", choices=["daily", "backfill", "query", "sql"])
     parser.add_argument("name", nargs="?", help="catalog query name for 'query'")
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--as-of", help="run date, yyyy-MM-dd")
     parser.add_argument("--store", help="shared folder of the published-report tables")
+    parser.add_argument("--text", help="SQL text for 'sql'")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dailypulse-{args.command}").getOrCreate()
@@ -45,6 +48,10 @@ def main(argv: list[str] | None = None) -> None:
         requests = read_requests(spark, table_path(args.data, "report_requests"))
         jobs.feed_report_backfill(ev.feed, requests, store).show()
         jobs.app_report_backfill(ev.feed, ev.messages, requests, store).show()
+    elif args.command == "sql":
+        if args.text:
+            spark.conf.set(catalog.SQL_KEY, args.text)
+        catalog.sql_query(spark, args.data).show(100, truncate=False)
     else:
         getattr(catalog, args.name)(spark, args.data).show(100, truncate=False)
 

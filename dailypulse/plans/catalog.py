@@ -42,6 +42,7 @@ from dailypulse.sources.tables import (
 
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
 AS_OF_KEY = "dailypulse.as_of"
+SQL_KEY = "dailypulse.sql"
 FEED_DAYS = 7
 APP_DAYS = 8
 LOOKBACK = 30
@@ -69,9 +70,11 @@ def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SQL text in ``dailypulse.sql`` (default: the feed KPIs) over both event tables."""
     ev = _events(spark, data_dir)
     tables = {"feed_actions": ev.feed, "message_actions": ev.messages}
-    return sql_source.run_sql(spark, sql_source.FEED_KPIS_SPARK_SQL, tables, run_date(spark))
+    text = spark.conf.get(SQL_KEY, None) or sql_source.FEED_KPIS_SPARK_SQL
+    return sql_source.run_sql(spark, text, tables, run_date(spark))
 
 
 # Windowed report parts -------------------------------------------------------------------

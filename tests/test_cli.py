@@ -15,3 +15,15 @@ def test_query_and_daily(spark, sf001, scratch_dir, capsys):
     assert "Feed report for 2026-05-31" in out and "App report for 2026-05-31" in out
     spark.conf.unset(STORE_KEY)
     spark.conf.unset("dailypulse.as_of")
+
+
+def test_sql_text_supplied_at_run_time(spark, sf001, capsys):
+    text = (
+        "SELECT count(*) AS messages FROM message_actions "
+        "WHERE time < CAST(:as_of AS TIMESTAMP_NTZ)"
+    )
+    cli.main(["sql", "--data", sf001, "--as-of", "2026-03-03", "--text", text])
+    out = capsys.readouterr().out
+    assert "messages" in out
+    spark.conf.unset("dailypulse.sql")
+    spark.conf.unset("dailypulse.as_of")
