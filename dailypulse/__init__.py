@@ -13,6 +13,7 @@ Layout:
 - ``plans``: report jobs, backfills and the scheduled entry point, plus runnable queries
   that take ``(spark, data_dir)``.
 - ``streaming``: Structured Streaming jobs that keep the daily tables current as rows arrive.
+- ``cli``: the command line (``python -m dailypulse.cli``).
 """
 
 __all__ = ["functions", "operators", "plans", "sinks", "sources", "streaming"]

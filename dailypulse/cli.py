@@ -4,10 +4,13 @@
     python -m dailypulse.cli backfill --data DIR --store PATH
     python -m dailypulse.cli query app_daily --data DIR --as-of 2026-06-01
     python -m dailypulse.cli sql --data DIR --as-of 2026-06-01 --text "SELECT ... :as_of ..."
+    python -m dailypulse.cli layout --data DIR --out OUT
 
 ``daily`` is the scheduled entry (both reports, retried independently); ``backfill`` runs every
 requested run date of ``report_requests``; ``query`` prints any catalog query; ``sql`` runs SQL text over ``feed_actions`` and
-``message_actions`` with the run date bound as ``:as_of``. On a cluster, pass
+``message_actions`` with the run date bound as ``:as_of``; ``layout`` rewrites both event tables
+into ``OUT`` partitioned by day (``OUT/<table>.parquet/event_date=...``), which the readers then
+prune, and copies the two small tables as they are. On a cluster, pass
 the master and resources through ``spark-submit`` as usual; ``--store`` should be a shared folder.
 """
 
@@ -18,18 +21,20 @@ import argparse
 from pyspark.sql import SparkSession
 
 from dailypulse.plans import catalog, jobs
+from dailypulse.sinks.layout import write_by_day
 from dailypulse.sinks.report_store import STORE_KEY, ReportStore
 from dailypulse.sources.tables import EventTables, read_requests, table_path
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dailypulse")
-    parser.add_argument("command", choices=["daily", "backfill", "query", "sql"])
+    parser.add_argument("command", choices=["daily", "backfill", "query", "sql", "layout"])
     parser.add_argument("name", nargs="?", help="catalog query name for 'query'")
     parser.add_argument("--data", required=True, help="folder holding <table>.parquet")
     parser.add_argument("--as-of", help="run date, yyyy-MM-dd")
     parser.add_argument("--store", help="shared folder of the published-report tables")
     parser.add_argument("--text", help="SQL text for 'sql'")
+    parser.add_argument("--out", help="output folder for 'layout'")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"dailypulse-{args.command}").getOrCreate()
@@ -48,6 +53,14 @@ def main(argv: list[str] | None = None) -> None:
         requests = read_requests(spark, table_path(args.data, "report_requests"))
         jobs.feed_report_backfill(ev.feed, requests, store).show()
         jobs.app_report_backfill(ev.feed, ev.messages, requests, store).show()
+    elif args.command == "layout":
+        ev = EventTables.load(spark, args.data)
+        write_by_day(ev.feed, table_path(args.out, "feed_actions"))
+        write_by_day(ev.messages, table_path(args.out, "message_actions"))
+        for name in ("report_requests", "report_archive"):
+            spark.read.parquet(table_path(args.data, name)).write.mode("overwrite").parquet(
+                table_path(args.out, name)
+            )
     elif args.command == "sql":
         if args.text:
             spark.conf.set(catalog.SQL_KEY, args.text)

@@ -27,3 +27,18 @@ def test_sql_text_supplied_at_run_time(spark, sf001, capsys):
     assert "messages" in out
     spark.conf.unset("dailypulse.sql")
     spark.conf.unset("dailypulse.as_of")
+
+
+def test_layout_by_day_reads_back_the_same_reports(spark, sf001, scratch_dir):
+    import os
+
+    from dailypulse.plans import catalog
+
+    out = os.path.join(scratch_dir, "by_day")
+    cli.main(["layout", "--data", sf001, "--out", out])
+    cli.main(["layout", "--data", sf001, "--out", out])  # a rerun replaces the same days
+    assert os.path.isdir(os.path.join(out, "feed_actions.parquet", "event_date=2026-05-31"))
+    for name in ("app_daily", "feed_quality_report", "scan_feed"):
+        a = sorted(map(tuple, getattr(catalog, name)(spark, out).collect()), key=str)
+        b = sorted(map(tuple, getattr(catalog, name)(spark, sf001).collect()), key=str)
+        assert a == b
