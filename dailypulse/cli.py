@@ -7,10 +7,11 @@
     python -m dailypulse.cli layout --data DIR --out OUT
 
 ``daily`` is the scheduled entry (both reports, retried independently); ``backfill`` runs every
-requested run date of ``report_requests``; ``query`` prints any catalog query; ``sql`` runs SQL text over ``feed_actions`` and
-``message_actions`` with the run date bound as ``:as_of``; ``layout`` rewrites both event tables
-into ``OUT`` partitioned by day (``OUT/<table>.parquet/event_date=...``), which the readers then
-prune, and copies the two small tables as they are. On a cluster, pass
+requested run date of ``report_requests``; ``query`` prints any catalog query; ``sql`` runs SQL
+text over ``feed_actions`` and ``message_actions`` with the run date bound as ``:as_of``;
+``layout`` rewrites both event tables into ``OUT`` partitioned by day
+(``OUT/<table>.parquet/event_date=...``), which the readers then prune, and copies the two small
+tables as they are. On a cluster, pass
 the master and resources through ``spark-submit`` as usual; ``--store`` should be a shared folder.
 """
 

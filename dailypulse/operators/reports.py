@@ -88,7 +88,9 @@ def app_report_text(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(F.lit("app").alias("report"), "report_date", app_body().alias("body"))
 
 
-def unpivot_metrics(daily: DataFrame, metrics: list[str], keys: list[str] | None = None) -> DataFrame:
+def unpivot_metrics(
+    daily: DataFrame, metrics: list[str], keys: list[str] | None = None
+) -> DataFrame:
     """Metric columns to ``(metric, value)`` rows, values as doubles; NULL values are kept."""
     keys = keys or ["event_date"]
     wide = daily.select(*keys, *[F.col(m).cast("double").alias(m) for m in metrics])

@@ -35,7 +35,14 @@ def user_day_rollup(feed: DataFrame, messages: DataFrame) -> DataFrame:
         F.count("*").alias("feed_rows"),
     ).withColumn("message_rows", zero)
     message_side = messages.groupBy(*keys).agg(F.count("*").alias("message_rows")).select(
-        *keys[1:], "event_date", zero.alias("likes"), zero.alias("views"), zero.alias("feed_rows"), "message_rows"
+        "event_date",
+        "user_id",
+        "os",
+        "source",
+        zero.alias("likes"),
+        zero.alias("views"),
+        zero.alias("feed_rows"),
+        "message_rows",
     )
     return feed_side.select(*ROLLUP_COLUMNS).unionByName(message_side.select(*ROLLUP_COLUMNS))
 

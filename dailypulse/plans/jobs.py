@@ -53,7 +53,9 @@ def _text_rows(store: ReportStore, report: str, report_date: dt.date) -> DataFra
     )
 
 
-def feed_report_job(feed: DataFrame, as_of: dt.date, store: ReportStore, days: int = 7) -> DataFrame:
+def feed_report_job(
+    feed: DataFrame, as_of: dt.date, store: ReportStore, days: int = 7
+) -> DataFrame:
     """Publish the feed report for ``as_of`` and return its text row as written."""
     as_of = as_date(as_of)
     d = days_before(as_of, 1)
@@ -175,7 +177,8 @@ def feed_report_backfill(
         F.col("report_date") == F.date_sub("as_of", 1),
     ).select("as_of", "report_date", "views", "likes", "dau", "ctr")
     snaps = checkpointed(snaps)
-    offsets = snaps.select("as_of", "report_date", F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k"))
+    back = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("k")
+    offsets = snaps.select("as_of", "report_date", back)
     window_days = offsets.withColumn("event_date", F.date_sub("as_of", F.col("k")))
     kpis = window_days.join(F.broadcast(history), "event_date").drop("k")
     chart = reports.feed_chart_series(kpis, ["report_date", "event_date"]).withColumn(

@@ -102,7 +102,10 @@ def join_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _ev(spark, data_dir)
     as_of = run_date(spark)
     return compare.join_daily(
-        [activity.feed_daily(ev.feed, as_of, APP_DAYS), activity.messenger_daily(ev.messages, as_of, APP_DAYS)]
+        [
+            activity.feed_daily(ev.feed, as_of, APP_DAYS),
+            activity.messenger_daily(ev.messages, as_of, APP_DAYS),
+        ]
     )
 
 
@@ -149,7 +152,9 @@ def min_date_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest feed day per ``(user_id, source)`` within the lookback, the feed alone."""
     feed = _ev(spark, data_dir).feed
     window = trailing_window(feed, run_date(spark), LOOKBACK).where(F.col("user_id").isNotNull())
-    return acquisition.first_seen_from(window.select("user_id", "source", to_day("time").alias("event_date")))
+    return acquisition.first_seen_from(
+        window.select("user_id", "source", to_day("time").alias("event_date"))
+    )
 
 
 def merge_min_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +164,9 @@ def merge_min_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def minima(df: DataFrame) -> DataFrame:
         rows = trailing_window(df, as_of, LOOKBACK).where(F.col("user_id").isNotNull())
-        return acquisition.first_seen_from(rows.select("user_id", "source", to_day("time").alias("event_date")))
+        return acquisition.first_seen_from(
+            rows.select("user_id", "source", to_day("time").alias("event_date"))
+        )
 
     return acquisition.first_seen_from(minima(ev.feed).unionByName(minima(ev.messages)))
 
@@ -217,7 +224,8 @@ def to_day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _data_days(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _ev(spark, data_dir)
-    days = ev.feed.select(to_day("time").alias("d")).unionByName(ev.messages.select(to_day("time").alias("d")))
+    day = to_day("time").alias("d")
+    days = ev.feed.select(day).unionByName(ev.messages.select(day))
     return days.distinct()
 
 
@@ -261,7 +269,8 @@ def relative_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messenger counts per day as signed 64-bit integers."""
     daily = activity.messenger_daily_history(_ev(spark, data_dir).messages)
-    return daily.select("event_date", *[F.col(c).cast("long").alias(c) for c in ("dau_mess", "count_mess")])
+    counts = [F.col(c).cast("long").alias(c) for c in ("dau_mess", "count_mess")]
+    return daily.select("event_date", *counts)
 
 
 def format_percent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,7 +289,11 @@ def format_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed report text of every day of the data."""
     history = activity.feed_daily_history(_ev(spark, data_dir).feed)
     snap = history.select(
-        F.col("event_date").alias("report_date"), "views", "likes", F.col("dau_feed").alias("dau"), "ctr"
+        F.col("event_date").alias("report_date"),
+        "views",
+        "likes",
+        F.col("dau_feed").alias("dau"),
+        "ctr",
     )
     return reports.feed_report_text(snap)
 

@@ -2,9 +2,10 @@
 
 Each job reads the event tables as Parquet file streams with their declared schemas, keeps its
 progress in one checkpoint per query and, batch by batch, merges the batch into a compact per-day
-state and rewrites the output rows of the days the batch changes (see ``incremental``). Once every row has arrived, each output equals its batch
-counterpart over the whole table: ``feed_daily_history``, ``messenger_daily_history``,
-``app_active_users_history``, ``first_seen_ever`` and ``new_users_rolling``.
+state and rewrites the output rows of the days the batch changes (see ``incremental``). Once
+every row has arrived, each output equals its batch counterpart over the whole table:
+``feed_daily_history``, ``messenger_daily_history``, ``app_active_users_history``,
+``first_seen_ever`` and ``new_users_rolling``.
 
 Two event streams feeding one table are unioned into one query, so a single writer owns the
 output and the streams may run ahead of each other freely.
@@ -137,7 +138,12 @@ MESSENGER_DAILY_SCHEMA = T.StructType(
 
 def messenger_daily_rollup(root: str) -> DailyRollup:
     return DailyRollup(
-        root, _KEYED, _messenger_contribution, _messenger_rebuild, ["kind", "key"], ["likes", "views"]
+        root,
+        _KEYED,
+        _messenger_contribution,
+        _messenger_rebuild,
+        ["kind", "key"],
+        ["likes", "views"],
     )
 
 
@@ -147,7 +153,9 @@ def read_messenger_daily(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
 
 # Active users across both products ---------------------------------------------------------
 
-_USER_OS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("os", T.StringType())])
+_USER_OS = T.StructType(
+    [T.StructField("user_id", T.LongType()), T.StructField("os", T.StringType())]
+)
 
 
 def _activity_contribution(batch: DataFrame) -> DataFrame:
@@ -175,7 +183,8 @@ def active_users_rollup(root: str) -> DailyRollup:
 
 
 def read_active_users(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
-    return rollup.read(spark, ACTIVE_USERS_SCHEMA).select("event_date", "users", "u_android", "u_ios")
+    out = rollup.read(spark, ACTIVE_USERS_SCHEMA)
+    return out.select("event_date", "users", "u_android", "u_ios")
 
 
 def activity_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -248,10 +257,11 @@ def new_users_rollup(root: str, lookback: int = LOOKBACK) -> DailyRollup:
         counts = count_new_users(new, ["event_date"])
         spark = stored.sparkSession
         targets = spark.createDataFrame([(d,) for d in days], "event_date date")
-        return targets.join(counts, "event_date", "left").select(
-            "event_date",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new_users", "org_users", "ads_users")],
-        )
+        filled = [
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("new_users", "org_users", "ads_users")
+        ]
+        return targets.join(counts, "event_date", "left").select("event_date", *filled)
 
     return DailyRollup(
         root,

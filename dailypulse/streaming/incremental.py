@@ -118,7 +118,8 @@ class DailyRollup:
         aggs = [F.sum(c).alias(c) for c in self.sum_columns] or [F.count("*").alias("_n")]
         merged = rows.groupBy("event_date", *self.merge_keys).agg(*aggs)
         cols = [F.col(f.name) for f in self.state_schema.fields]
-        return merged.select(*cols, F.lit(batch_id).cast("long").alias("applied_batch"), "event_date")
+        applied = F.lit(batch_id).cast("long").alias("applied_batch")
+        return merged.select(*cols, applied, "event_date")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
