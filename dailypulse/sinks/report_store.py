@@ -50,13 +50,22 @@ STORE_KEY = "dailypulse.store"
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, the cluster's shared scratch folder.
 
-    When the session has none (a local run), one is set under the warehouse directory.
+    Read from the running context, else from ``spark.checkpoint.dir``. When the session has
+    neither (a local run), one is set under the warehouse directory.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current is None:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(os.path.join(warehouse, "dailypulse-checkpoints"))
+        default = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "dailypulse-checkpoints")
+        sc.setCheckpointDir(configured or default)
         current = sc.getCheckpointDir()
     return current
 

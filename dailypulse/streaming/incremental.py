@@ -66,6 +66,22 @@ def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
     )
 
 
+def start_batches(
+    stream: DataFrame,
+    process: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    available_now: bool,
+    interval: str | None,
+) -> StreamingQuery:
+    """Run ``process`` on every micro-batch of ``stream`` with progress kept in ``checkpoint``."""
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
+    return writer.start()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -150,14 +166,18 @@ class DailyRollup:
         replace_partitions(self.rebuild(stored, targets), self.output_path, ["event_date"])
 
     def start(
-        self, stream: DataFrame, checkpoint: str, available_now: bool = True
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        available_now: bool = True,
+        interval: str | None = None,
     ) -> StreamingQuery:
-        """Start the query; with ``available_now`` it processes what is there and stops."""
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        """Start the query.
+
+        With ``available_now`` it processes what is there and stops; otherwise it keeps running,
+        one batch every ``interval`` (for example ``"5 minutes"``) or as soon as files arrive.
+        """
+        return start_batches(stream, self.process_batch, checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The output table as of the last completed batch."""
@@ -218,13 +238,14 @@ class KeyedMinTable:
         replace_partitions(merged, self.table_path, ["bucket"])
 
     def start(
-        self, stream: DataFrame, checkpoint: str, available_now: bool = True
+        self,
+        stream: DataFrame,
+        checkpoint: str,
+        available_now: bool = True,
+        interval: str | None = None,
     ) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", checkpoint
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        return writer.start()
+        """Start the query; see ``DailyRollup.start``."""
+        return start_batches(stream, self.process_batch, checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         stored_schema = T.StructType(

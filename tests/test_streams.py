@@ -115,3 +115,19 @@ def test_schema_is_checked_before_the_first_batch(spark, folders):
     _write_chunks(f["mess_src"], f["feed"], range(0, 1))
     with pytest.raises(SchemaMismatch):
         read_stream(spark, f["feed"], FEED_SCHEMA, "feed_actions")
+
+
+def test_continuous_query_picks_up_new_files(spark, folders):
+    f = folders
+    _write_chunks(f["mess_src"], f["messages"], range(0, 2))
+    rollup = ds.messenger_daily_rollup(f["root"])
+    checkpoint = os.path.join(f["root"], "_checkpoint")
+    query = rollup.start(_messages(spark, f), checkpoint, available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        _write_chunks(f["mess_src"], f["messages"], range(2, CHUNKS))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = activity.messenger_daily_history(spark.read.parquet(f["mess_src"]))
+    _same(ds.read_messenger_daily(spark, rollup), expected)
