@@ -1,5 +1,5 @@
-"""Small hand-built event tables covering window edges, gaps, overlapping splits, zero views,
-repeats and NULLs. Run date 2024-03-10: the 8-day window starts on March 2, the lookback on
+"""Small hand-built event tables, made up for the tests, covering window edges, gaps, overlapping
+splits, zero views, repeats and NULLs. Run date 2024-03-10: the 8-day window starts on March 2, the lookback on
 February 9."""
 
 from __future__ import annotations
