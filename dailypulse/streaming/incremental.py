@@ -189,8 +189,8 @@ class KeyedMinTable:
     """A table of the least ``value`` per key, upserted from each batch.
 
     Rows are spread over ``buckets`` partitions by a hash of ``bucket_of`` columns; a batch
-    rewrites only the buckets its keys fall in, merging its minima with the stored ones. The
-    merge is a minimum, so replaying a batch changes nothing.
+    rewrites only the buckets in which it adds a key or lowers a value, merging its minima with
+    the stored ones. The merge is a minimum, so replaying a batch changes nothing.
     """
 
     root: str
@@ -217,19 +217,30 @@ class KeyedMinTable:
             .withColumn("bucket", self._bucket())
             .checkpoint(eager=True)
         )
-        # Bucket numbers are bounded by ``buckets``.
-        touched = [r.bucket for r in mins.select("bucket").distinct().collect()]
-        if not touched:
-            return
         stored_schema = T.StructType(
             list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())]
         )
-        stored = read_or_empty(spark, self.table_path, stored_schema).where(
-            F.col("bucket").isin(touched)
+        stored = read_or_empty(spark, self.table_path, stored_schema)
+        # Only buckets where the batch adds a key or lowers a value are rewritten; in steady
+        # state most rows belong to keys already seen earlier and change nothing.
+        old = stored.select(
+            *[F.col(k).alias(f"old_{k}") for k in self.keys],
+            F.col(self.value).alias("old_value"),
         )
+        same_key = [mins[k].eqNullSafe(old[f"old_{k}"]) for k in self.keys]
+        cond = same_key[0]
+        for c in same_key[1:]:
+            cond = cond & c
+        compared = mins.join(old, cond, "left")
+        improves = F.col("old_value").isNull() | (F.col(self.value) < F.col("old_value"))
+        # Bucket numbers are bounded by ``buckets``.
+        changed = [r.bucket for r in compared.where(improves).select("bucket").distinct().collect()]
+        if not changed:
+            return
         merged = (
-            stored.select(*mins.columns)
-            .unionByName(mins)
+            stored.where(F.col("bucket").isin(changed))
+            .select(*mins.columns)
+            .unionByName(mins.where(F.col("bucket").isin(changed)))
             .groupBy("bucket", *self.keys)
             .agg(F.min(self.value).alias(self.value))
             # The merge reads the partitions it replaces, so its lineage is cut first.

@@ -131,3 +131,21 @@ def test_continuous_query_picks_up_new_files(spark, folders):
         query.stop()
     expected = activity.messenger_daily_history(spark.read.parquet(f["mess_src"]))
     _same(ds.read_messenger_daily(spark, rollup), expected)
+
+
+def test_first_seen_rewrites_only_changed_buckets(spark, folders):
+    import glob
+
+    f = folders
+    _write_chunks(f["feed_src"], f["feed"], range(CHUNKS))
+    table = ds.first_seen_table(os.path.join(f["root"], "fs"), buckets=8)
+    batches = [spark.read.parquet(os.path.join(f["feed"], f"chunk-{i}.parquet")) for i in range(CHUNKS)]
+    for i, b in enumerate(batches):
+        table.process_batch(b, i)
+    files = sorted(glob.glob(os.path.join(table.table_path, "bucket=*", "*.parquet")))
+    table.process_batch(batches[0], CHUNKS)  # old rows again: nothing is lower, nothing is new
+    assert sorted(glob.glob(os.path.join(table.table_path, "bucket=*", "*.parquet"))) == files
+    expected = acquisition.first_seen_ever(
+        spark.read.parquet(f["feed_src"]), spark.read.parquet(f["mess_src"]).limit(0)
+    )
+    _same(table.read(spark), expected)
