@@ -92,19 +92,20 @@ def user_day_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
     return activity_rows(feed, messages).where(F.col("user_id").isNotNull()).distinct()
 
 
-def active_users_from_rows(rows: DataFrame) -> DataFrame:
+def active_users_from_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Daily ``users``, ``u_android`` and ``u_ios`` from ``(event_date, user_id, os)`` rows.
 
-    Two aggregations: per ``(day, user)`` a flag for each platform, then counts per day. The
-    NULL user group is kept in the first step so that a day whose rows all lack a user still
-    appears, with zeros.
+    Two aggregations: per ``(day, user)`` a flag for each platform, then counts per day (or per
+    ``keys``, which include ``event_date``). The NULL user group is kept in the first step so that
+    a day whose rows all lack a user still appears, with zeros.
     """
-    per_user = rows.groupBy("event_date", "user_id").agg(
+    keys = keys or ["event_date"]
+    per_user = rows.groupBy(*keys, "user_id").agg(
         F.bool_or(equals("os", "Android")).alias("android"),
         F.bool_or(equals("os", "iOS")).alias("ios"),
     )
     known = F.col("user_id").isNotNull()
-    return per_user.groupBy("event_date").agg(
+    return per_user.groupBy(*keys).agg(
         F.count("user_id").alias("users"),
         F.count_if(known & F.col("android")).alias("u_android"),
         F.count_if(known & F.col("ios")).alias("u_ios"),

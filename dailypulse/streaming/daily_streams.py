@@ -65,20 +65,30 @@ def _feed_contribution(batch: DataFrame) -> DataFrame:
     return users.unionByName(posts).unionByName(counts)
 
 
-def _feed_rebuild(stored: DataFrame, days: list[dt.date]) -> DataFrame:
+def _feed_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    return (
-        stored.groupBy("event_date")
-        .agg(
-            F.sum(F.when(kind == "c", F.col("likes"))).alias("likes"),
-            F.sum(F.when(kind == "c", F.col("views"))).alias("views"),
-            F.count_distinct(F.when(kind == "u", F.col("key"))).alias("dau_feed"),
-            F.count_distinct(F.when(kind == "p", F.col("key"))).alias("posts"),
-        )
-        .withColumn("ctr", ratio("likes", "views"))
+    return state.groupBy("event_date", "bucket").agg(
+        F.sum(F.when(kind == "c", F.col("likes"))).alias("likes"),
+        F.sum(F.when(kind == "c", F.col("views"))).alias("views"),
+        F.count_distinct(F.when(kind == "u", F.col("key"))).alias("dau_feed"),
+        F.count_distinct(F.when(kind == "p", F.col("key"))).alias("posts"),
+    )
+
+
+def _feed_finish(summaries: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("long").alias(c) for c in ("likes", "views", "dau_feed", "posts")]
+    return summaries.groupBy("event_date").agg(*sums).withColumn("ctr", ratio("likes", "views"))
+
+
+def _summary_schema(*columns: str) -> T.StructType:
+    return T.StructType(
+        [T.StructField(c, T.LongType()) for c in columns]
+        + [T.StructField("event_date", T.DateType()), T.StructField("bucket", T.IntegerType())]
     )
 
 
+FEED_SUMMARY_SCHEMA = _summary_schema("likes", "views", "dau_feed", "posts")
+
 FEED_DAILY_SCHEMA = T.StructType(
     [
         T.StructField("likes", T.LongType()),
@@ -91,9 +101,18 @@ FEED_DAILY_SCHEMA = T.StructType(
 )
 
 
-def feed_daily_rollup(root: str) -> DailyRollup:
+def feed_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
     return DailyRollup(
-        root, _KEYED, _feed_contribution, _feed_rebuild, ["kind", "key"], ["likes", "views"]
+        root,
+        _KEYED,
+        _feed_contribution,
+        bucket_by="key",
+        merge_keys=["kind", "key"],
+        sum_columns=["likes", "views"],
+        summarize=_feed_summary,
+        finish=_feed_finish,
+        summary_schema=FEED_SUMMARY_SCHEMA,
+        buckets=buckets,
     )
 
 
@@ -119,14 +138,23 @@ def _messenger_contribution(batch: DataFrame) -> DataFrame:
     return users.unionByName(counts)
 
 
-def _messenger_rebuild(stored: DataFrame, days: list[dt.date]) -> DataFrame:
+def _messenger_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    return stored.groupBy("event_date").agg(
+    return state.groupBy("event_date", "bucket").agg(
         F.count_distinct(F.when(kind == "u", F.col("key"))).alias("dau_mess"),
         F.sum(F.when(kind == "c", F.col("likes"))).alias("count_mess"),
     )
 
 
+def _messenger_finish(summaries: DataFrame) -> DataFrame:
+    sums = [
+        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("dau_mess", "count_mess")
+    ]
+    return summaries.groupBy("event_date").agg(*sums)
+
+
+MESSENGER_SUMMARY_SCHEMA = _summary_schema("dau_mess", "count_mess")
+
 MESSENGER_DAILY_SCHEMA = T.StructType(
     [
         T.StructField("dau_mess", T.LongType()),
@@ -136,14 +164,18 @@ MESSENGER_DAILY_SCHEMA = T.StructType(
 )
 
 
-def messenger_daily_rollup(root: str) -> DailyRollup:
+def messenger_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
     return DailyRollup(
         root,
         _KEYED,
         _messenger_contribution,
-        _messenger_rebuild,
-        ["kind", "key"],
-        ["likes", "views"],
+        bucket_by="key",
+        merge_keys=["kind", "key"],
+        sum_columns=["likes", "views"],
+        summarize=_messenger_summary,
+        finish=_messenger_finish,
+        summary_schema=MESSENGER_SUMMARY_SCHEMA,
+        buckets=buckets,
     )
 
 
@@ -162,9 +194,17 @@ def _activity_contribution(batch: DataFrame) -> DataFrame:
     return batch.select(to_day("time").alias("event_date"), "user_id", "os").distinct()
 
 
-def _activity_rebuild(stored: DataFrame, days: list[dt.date]) -> DataFrame:
-    return active_users_from_rows(stored.select("event_date", "user_id", "os"))
+def _activity_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
+    rows = state.select("event_date", "bucket", "user_id", "os")
+    return active_users_from_rows(rows, ["event_date", "bucket"])
+
+
+def _activity_finish(summaries: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("long").alias(c) for c in ("users", "u_android", "u_ios")]
+    return summaries.groupBy("event_date").agg(*sums)
+
 
+ACTIVE_SUMMARY_SCHEMA = _summary_schema("users", "u_android", "u_ios")
 
 ACTIVE_USERS_SCHEMA = T.StructType(
     [
@@ -176,9 +216,18 @@ ACTIVE_USERS_SCHEMA = T.StructType(
 )
 
 
-def active_users_rollup(root: str) -> DailyRollup:
+def active_users_rollup(root: str, buckets: int = 16) -> DailyRollup:
     return DailyRollup(
-        root, _USER_OS, _activity_contribution, _activity_rebuild, ["user_id", "os"], []
+        root,
+        _USER_OS,
+        _activity_contribution,
+        bucket_by="user_id",
+        merge_keys=["user_id", "os"],
+        sum_columns=[],
+        summarize=_activity_summary,
+        finish=_activity_finish,
+        summary_schema=ACTIVE_SUMMARY_SCHEMA,
+        buckets=buckets,
     )
 
 
@@ -237,41 +286,51 @@ def _pair_contribution(batch: DataFrame) -> DataFrame:
     return _first_seen_contribution(batch).distinct()
 
 
-def _span(days: list[dt.date], before: int, after: int) -> list[dt.date]:
-    out: set[dt.date] = set()
-    for d in days:
-        out.update(d + dt.timedelta(days=k) for k in range(-before, after + 1))
-    return sorted(out)
+NEW_SUMMARY_SCHEMA = _summary_schema("new_users", "org_users", "ads_users")
+
 
+def new_users_rollup(root: str, lookback: int = LOOKBACK, buckets: int = 16) -> DailyRollup:
+    """A pair-day can make its own day new and end the newness of the next ``lookback - 1``.
 
-def new_users_rollup(root: str, lookback: int = LOOKBACK) -> DailyRollup:
-    """A pair-day can make its own day new and end the newness of the next ``lookback - 1``."""
+    Pairs are bucketed by user, so all pairs of a user share a bucket and per-bucket distinct
+    user counts add up.
+    """
 
-    def rebuild(stored: DataFrame, days: list[dt.date]) -> DataFrame:
-        pair_days = stored.select("user_id", "source", "event_date").distinct()
-        w = Window.partitionBy("user_id", "source").orderBy("event_date")
+    def summarize(state: DataFrame, targets: DataFrame) -> DataFrame:
+        pair_days = state.select("bucket", "user_id", "source", "event_date").distinct()
+        w = Window.partitionBy("bucket", "user_id", "source").orderBy("event_date")
         gap = F.datediff("event_date", F.lag("event_date").over(w))
         new = pair_days.withColumn("gap", gap).where(
-            (F.col("gap").isNull() | (F.col("gap") >= lookback)) & F.col("event_date").isin(days)
+            F.col("gap").isNull() | (F.col("gap") >= lookback)
         )
-        counts = count_new_users(new, ["event_date"])
-        spark = stored.sparkSession
-        targets = spark.createDataFrame([(d,) for d in days], "event_date date")
+        new = new.join(targets, ["event_date", "bucket"], "left_semi")
+        counts = count_new_users(new, ["event_date", "bucket"])
         filled = [
             F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
             for c in ("new_users", "org_users", "ads_users")
         ]
-        return targets.join(counts, "event_date", "left").select("event_date", *filled)
+        # Every target day-bucket gets a row, so one that lost all its new pairs is reset to 0.
+        return targets.join(counts, ["event_date", "bucket"], "left").select(
+            *filled, "event_date", "bucket"
+        )
+
+    def finish(summaries: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast("long").alias(c) for c in ("new_users", "org_users", "ads_users")]
+        return summaries.groupBy("event_date").agg(*sums)
 
     return DailyRollup(
         root,
         _PAIR,
         _pair_contribution,
-        rebuild,
-        ["user_id", "source"],
-        [],
-        affected=lambda days: _span(days, 0, lookback - 1),
-        needed=lambda days: _span(days, lookback - 1, 0),
+        bucket_by="user_id",
+        merge_keys=["user_id", "source"],
+        sum_columns=[],
+        summarize=summarize,
+        finish=finish,
+        summary_schema=NEW_SUMMARY_SCHEMA,
+        buckets=buckets,
+        affected=lambda day: [day + dt.timedelta(days=k) for k in range(lookback)],
+        needed=lambda day: [day - dt.timedelta(days=k) for k in range(lookback)],
     )
 
 
@@ -297,6 +356,15 @@ def read_new_users(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
 # Runnable forms over a data folder ---------------------------------------------------------
 
 
+# Spark conf key for the number of key buckets per day of stream state. Size it so one
+# day-bucket holds a few million keys: 1 for small tables, hundreds for billions of keys a day.
+BUCKETS_KEY = "dailypulse.stream.buckets"
+
+
+def _buckets(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_KEY, None) or 1)
+
+
 def _run_root(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"dailypulse-stream-{uuid.uuid4().hex}", name)
 
@@ -317,21 +385,21 @@ def _run(job, stream: DataFrame, root: str) -> None:
 
 def feed_daily_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_root(spark, "feed_daily")
-    rollup = feed_daily_rollup(root)
+    rollup = feed_daily_rollup(root, _buckets(spark))
     _run(rollup, _feed_stream(spark, data_dir), root)
     return read_feed_daily(spark, rollup)
 
 
 def messenger_daily_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_root(spark, "messenger_daily")
-    rollup = messenger_daily_rollup(root)
+    rollup = messenger_daily_rollup(root, _buckets(spark))
     _run(rollup, _message_stream(spark, data_dir), root)
     return read_messenger_daily(spark, rollup)
 
 
 def app_active_users_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_root(spark, "app_active_users")
-    rollup = active_users_rollup(root)
+    rollup = active_users_rollup(root, _buckets(spark))
     stream = activity_stream(_feed_stream(spark, data_dir), _message_stream(spark, data_dir))
     _run(rollup, stream, root)
     return read_active_users(spark, rollup)
@@ -347,7 +415,7 @@ def first_seen_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_users_rolling_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_root(spark, "new_users_rolling")
-    rollup = new_users_rollup(root)
+    rollup = new_users_rollup(root, buckets=_buckets(spark))
     stream = pairs_stream(_feed_stream(spark, data_dir), _message_stream(spark, data_dir))
     _run(rollup, stream, root)
     return read_new_users(spark, rollup)

@@ -2,17 +2,19 @@
 
 Exact distinct counts cannot be kept as running numbers when a row may arrive weeks late: the
 distinct keys of every day have to be kept. Each rollup therefore keeps a *state* table
-partitioned by ``event_date``: per day, the distinct keys seen so far and the summed row counts,
-compacted (one set of rows per key). A micro-batch merges its own contribution into the state of
-the days it touches, rewrites those day partitions, and then rebuilds the output rows of the days
-whose result can change, reading only the state partitions it needs.
+partitioned by ``(event_date, bucket)``: per day and hash bucket of the key, the distinct keys
+seen so far and the summed row counts, compacted (one row per key). A micro-batch merges its
+contribution into the day-buckets it touches, recomputes the summaries (per-bucket counts) of
+the day-buckets whose result can change, and rewrites the output rows of those days by adding
+their bucket summaries up. Keys of different buckets are disjoint, so per-bucket distinct counts
+add up exactly.
 
 Exactly once: Structured Streaming records each batch's input files in the checkpoint before
 running it and replays the same files under the same ``batch_id`` after a failure. Every state
-row carries the id of the last batch merged into its day; a replayed batch skips the days that
-already hold its id, so counts are never added twice, while key sets are idempotent anyway. The
-output rebuild is a pure function of the state, so repeating it is harmless. The result does not
-depend on how the rows were cut into batches.
+row carries the id of the last batch merged into its day-bucket; a replayed batch skips the
+day-buckets that already hold its id, so counts are never added twice, while key sets are
+idempotent anyway. Summaries and output rows are pure functions of the state, so recomputing
+them is harmless. The result does not depend on how the rows were cut into batches.
 """
 
 from __future__ import annotations
@@ -91,79 +93,124 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+Part = tuple[dt.date, int]
+
+
 @dataclass
 class DailyRollup:
-    """A daily table rebuilt per touched day from a compact per-day state.
+    """A daily table kept from a compact per-day state, split into buckets by key.
 
     ``contribute`` maps a batch of events to state rows carrying ``event_date``; ``merge_keys``
-    identify a state row within its day and ``sum_columns`` are added up when rows meet.
-    ``affected`` maps the batch's days to the days whose output they can change (the days
-    themselves, unless a row changes later days too). ``rebuild`` maps the state of the days it
-    needs (``needed`` of the affected days) to the output rows of the affected days.
+    identify a state row within its day and ``sum_columns`` are added up when rows meet. Rows are
+    spread over ``buckets`` by a hash of ``bucket_by`` (a user or post id), so the distinct keys
+    of one bucket are disjoint from every other bucket's and per-bucket distinct counts add up to
+    the day's.
+
+    ``summarize`` maps the state of the day-buckets it needs to one summary row per target
+    ``(event_date, bucket)``; ``finish`` adds a day's bucket summaries up into its output row.
+    ``affected`` maps a touched day to the days whose output it can change (the day itself,
+    unless a row changes later days too) and ``needed`` maps a target day to the days of state
+    its summary reads. A batch therefore rewrites only the day-buckets it touches and reads only
+    the day-buckets it needs, not whole days.
     """
 
     root: str
     state_schema: T.StructType
     contribute: Callable[[DataFrame], DataFrame]
-    rebuild: Callable[[DataFrame, list[dt.date]], DataFrame]
+    bucket_by: str
     merge_keys: list[str]
     sum_columns: list[str]
-    affected: Callable[[list[dt.date]], list[dt.date]] = lambda days: days
-    needed: Callable[[list[dt.date]], list[dt.date]] = lambda days: days
+    summarize: Callable[[DataFrame, DataFrame], DataFrame]
+    finish: Callable[[DataFrame], DataFrame]
+    summary_schema: T.StructType
+    buckets: int = 16
+    affected: Callable[[dt.date], list[dt.date]] = lambda day: [day]
+    needed: Callable[[dt.date], list[dt.date]] = lambda day: [day]
 
     @property
     def state_path(self) -> str:
         return os.path.join(self.root, "state")
 
+    @property
+    def summary_path(self) -> str:
+        return os.path.join(self.root, "summary")
+
     @property
     def output_path(self) -> str:
         return os.path.join(self.root, "daily")
 
+    def _with_parts(self, fields: list[T.StructField]) -> T.StructType:
+        return T.StructType(
+            fields
+            + [
+                T.StructField("event_date", T.DateType()),
+                T.StructField("bucket", T.IntegerType()),
+            ]
+        )
+
     @property
     def stored_schema(self) -> T.StructType:
-        fields = list(self.state_schema.fields)
-        fields.append(T.StructField("applied_batch", T.LongType()))
-        fields.append(T.StructField("event_date", T.DateType()))
-        return T.StructType(fields)
+        fields = list(self.state_schema.fields) + [T.StructField("applied_batch", T.LongType())]
+        return self._with_parts(fields)
+
+    def _parts_frame(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        # At most one row per touched day and bucket: a bounded set, broadcast to filter.
+        return F.broadcast(spark.createDataFrame(parts, "event_date date, bucket int"))
 
-    def _state(self, spark: SparkSession, days: list[dt.date]) -> DataFrame:
-        stored = read_or_empty(spark, self.state_path, self.stored_schema)
-        return stored.where(F.col("event_date").isin(days))
+    def _read_parts(
+        self, spark: SparkSession, path: str, schema: T.StructType, parts: list[Part]
+    ) -> DataFrame:
+        days = sorted({d for d, _ in parts})
+        stored = read_or_empty(spark, path, schema).where(F.col("event_date").isin(days))
+        return stored.join(self._parts_frame(spark, parts), ["event_date", "bucket"], "left_semi")
 
     def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         aggs = [F.sum(c).alias(c) for c in self.sum_columns] or [F.count("*").alias("_n")]
-        merged = rows.groupBy("event_date", *self.merge_keys).agg(*aggs)
+        merged = rows.groupBy("event_date", "bucket", *self.merge_keys).agg(*aggs)
         cols = [F.col(f.name) for f in self.state_schema.fields]
         applied = F.lit(batch_id).cast("long").alias("applied_batch")
-        return merged.select(*cols, applied, "event_date")
+        return merged.select(*cols, applied, "event_date", "bucket")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        contrib = self.contribute(batch).checkpoint(eager=True)
-        # The touched days form a bounded set of calendar dates, small enough for the driver.
-        days = sorted(r.event_date for r in contrib.select("event_date").distinct().collect())
-        if not days:
+        bucket = F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
+        contrib = self.contribute(batch).withColumn("bucket", bucket).checkpoint(eager=True)
+        # Touched day-buckets: bounded by the days in the batch times ``buckets``.
+        touched = sorted(
+            (r.event_date, r.bucket)
+            for r in contrib.select("event_date", "bucket").distinct().collect()
+        )
+        if not touched:
             return
-        state = self._state(spark, days)
+        state = self._read_parts(spark, self.state_path, self.stored_schema, touched)
         applied = {
-            r.event_date: r.last
-            for r in state.groupBy("event_date").agg(F.max("applied_batch").alias("last")).collect()
+            (r.event_date, r.bucket): r.last
+            for r in state.groupBy("event_date", "bucket")
+            .agg(F.max("applied_batch").alias("last"))
+            .collect()
         }
-        pending = [d for d in days if applied.get(d, -1) < batch_id]
+        pending = [p for p in touched if applied.get(p, -1) < batch_id]
         if pending:
-            names = [f.name for f in self.state_schema.fields] + ["event_date"]
+            names = [f.name for f in self.state_schema.fields] + ["event_date", "bucket"]
+            keep = self._parts_frame(spark, pending)
             rows = (
-                state.where(F.col("event_date").isin(pending))
-                .select(*names)
-                .unionByName(contrib.where(F.col("event_date").isin(pending)).select(*names))
+                state.select(*names)
+                .unionByName(contrib.select(*names))
+                .join(keep, ["event_date", "bucket"], "left_semi")
             )
             # The merge reads the partitions it replaces, so its lineage is cut first.
             merged = self._merge(rows, batch_id).checkpoint(eager=True)
-            replace_partitions(merged, self.state_path, ["event_date"])
-        targets = sorted(set(self.affected(days)))
-        reads = sorted(set(self.needed(targets)))
-        stored = self._state(spark, reads)
-        replace_partitions(self.rebuild(stored, targets), self.output_path, ["event_date"])
+            replace_partitions(merged, self.state_path, ["event_date", "bucket"])
+        targets = sorted({(a, b) for d, b in touched for a in self.affected(d)})
+        reads = sorted({(n, b) for d, b in targets for n in self.needed(d)})
+        needed_state = self._read_parts(spark, self.state_path, self.stored_schema, reads)
+        summary = self.summarize(needed_state, self._parts_frame(spark, targets))
+        replace_partitions(summary, self.summary_path, ["event_date", "bucket"])
+        days = sorted({d for d, _ in targets})
+        summaries = read_or_empty(spark, self.summary_path, self.summary_schema).where(
+            F.col("event_date").isin(days)
+        )
+        replace_partitions(self.finish(summaries), self.output_path, ["event_date"])
 
     def start(
         self,

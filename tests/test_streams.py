@@ -70,7 +70,7 @@ def _messages(spark, f):
 
 def test_feed_daily_stream(spark, folders, sf001):
     f = folders
-    rollup = ds.feed_daily_rollup(f["root"])
+    rollup = ds.feed_daily_rollup(f["root"], buckets=2)
     _two_phases(spark, f, rollup, lambda: _feed(spark, f))
     expected = activity.feed_daily_history(spark.read.parquet(f["feed_src"]))
     _same(ds.read_feed_daily(spark, rollup), expected)
@@ -78,7 +78,7 @@ def test_feed_daily_stream(spark, folders, sf001):
 
 def test_messenger_and_active_users_streams(spark, folders):
     f = folders
-    rollup = ds.active_users_rollup(f["root"])
+    rollup = ds.active_users_rollup(f["root"], buckets=2)
     _two_phases(spark, f, rollup, lambda: ds.activity_stream(_feed(spark, f), _messages(spark, f)))
     feed, messages = spark.read.parquet(f["feed_src"]), spark.read.parquet(f["mess_src"])
     _same(ds.read_active_users(spark, rollup), activity.app_active_users_history(feed, messages))
@@ -87,7 +87,7 @@ def test_messenger_and_active_users_streams(spark, folders):
 def test_messenger_stream_with_replayed_batch(spark, folders):
     f = folders
     _write_chunks(f["mess_src"], f["messages"], range(CHUNKS))
-    rollup = ds.messenger_daily_rollup(f["root"])
+    rollup = ds.messenger_daily_rollup(f["root"], buckets=2)
     batches = [spark.read.parquet(os.path.join(f["messages"], f"chunk-{i}.parquet")) for i in range(CHUNKS)]
     for i, b in enumerate(batches):
         rollup.process_batch(b, i)
@@ -99,7 +99,7 @@ def test_messenger_stream_with_replayed_batch(spark, folders):
 def test_first_seen_and_new_users_streams(spark, folders):
     f = folders
     table = ds.first_seen_table(os.path.join(f["root"], "fs"), buckets=8)
-    rollup = ds.new_users_rollup(os.path.join(f["root"], "nu"))
+    rollup = ds.new_users_rollup(os.path.join(f["root"], "nu"), buckets=2)
     f_fs = dict(f, root=os.path.join(f["root"], "fs"))
     _two_phases(spark, f_fs, table, lambda: ds.pairs_stream(_feed(spark, f), _messages(spark, f)))
     # The second job reads the files already in place, in two runs of its own.
@@ -120,7 +120,7 @@ def test_schema_is_checked_before_the_first_batch(spark, folders):
 def test_continuous_query_picks_up_new_files(spark, folders):
     f = folders
     _write_chunks(f["mess_src"], f["messages"], range(0, 2))
-    rollup = ds.messenger_daily_rollup(f["root"])
+    rollup = ds.messenger_daily_rollup(f["root"], buckets=2)
     checkpoint = os.path.join(f["root"], "_checkpoint")
     query = rollup.start(_messages(spark, f), checkpoint, available_now=False, interval="1 second")
     try:
