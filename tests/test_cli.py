@@ -42,3 +42,15 @@ def test_layout_by_day_reads_back_the_same_reports(spark, sf001, scratch_dir):
         a = sorted(map(tuple, getattr(catalog, name)(spark, out).collect()), key=str)
         b = sorted(map(tuple, getattr(catalog, name)(spark, sf001).collect()), key=str)
         assert a == b
+
+
+def test_backfill_publishes_requested_runs(spark, sf001, scratch_dir, capsys):
+    from dailypulse.sinks.report_store import ReportStore
+
+    cli.main(["backfill", "--data", sf001, "--store", scratch_dir])
+    spark.conf.unset(STORE_KEY)
+    capsys.readouterr()
+    text = ReportStore(spark, scratch_dir).read_text()
+    reports = {r.report for r in text.select("report").distinct().collect()}
+    assert reports == {"feed", "app"}
+    assert text.groupBy("report", "report_date").count().where("count > 1").count() == 0
