@@ -51,7 +51,8 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if os.path.isfile(local):
         # A file stream watches a folder; a single local file is watched through its folder.
         folder, name = os.path.split(path)
         return reader.option("pathGlobFilter", name).parquet(folder)
