@@ -9,6 +9,7 @@ import pytest
 
 from dailypulse.operators import sql as reference
 from dailypulse.plans import catalog, primitives
+from dailypulse.plans import sql as plan_reference
 from tests.helpers import assert_same_rows
 
 
@@ -19,7 +20,13 @@ def _runner(name):
     return None
 
 
-NAMES = [n for n in reference.names() if _runner(n) is not None]
+def _sql(name, as_of):
+    if name in reference.names():
+        return reference.load(name, as_of)
+    return plan_reference.load(name, as_of)
+
+
+NAMES = [n for n in reference.names() + plan_reference.names() if _runner(n) is not None]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -29,4 +36,4 @@ def test_matches_reference(spark, data_root, folder, name):
 
     data_dir = os.path.join(data_root, folder)
     df = _runner(name)(spark, data_dir)
-    assert_same_rows(df, data_dir, reference.load(name, catalog.DEFAULT_AS_OF))
+    assert_same_rows(df, data_dir, _sql(name, catalog.DEFAULT_AS_OF))
