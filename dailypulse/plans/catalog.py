@@ -115,8 +115,10 @@ def app_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report date's feed values; only that day is read (the KPIs of a one-day window)."""
     as_of = run_date(spark)
-    return compare.feed_snapshot(feed_kpis(spark, data_dir), as_of)
+    kpis = activity.feed_kpis(_events(spark, data_dir).feed, as_of, days=1)
+    return compare.feed_snapshot(kpis, as_of)
 
 
 def app_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
