@@ -65,6 +65,7 @@ def app_daily(
     days: int = 8,
     lookback: int = 30,
     materialize: Materialize | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """Whole-app series of the last ``days`` days: one row per day present in all four parts.
 
@@ -103,7 +104,8 @@ def app_daily(
             rollup.active_users_from(window),
             acquisition.count_new_users(seen, ["event_date"]),
         ]
-    return join_daily(parts).select(*APP_DAILY_COLUMNS).orderBy("event_date")
+    out = join_daily(parts).select(*APP_DAILY_COLUMNS)
+    return out.orderBy("event_date") if ordered else out
 
 
 def run_independent_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -121,8 +121,15 @@ def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.feed_snapshot(kpis, as_of)
 
 
+def _app_daily_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return compare.app_daily(
+        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, checkpointed, ordered=False
+    )
+
+
 def app_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return compare.app_snapshot(app_daily(spark, data_dir), run_date(spark))
+    return compare.app_snapshot(_app_daily_unordered(spark, data_dir), run_date(spark))
 
 
 def feed_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +145,7 @@ def feed_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.app_chart_series(app_daily(spark, data_dir))
+    return reports.app_chart_series(_app_daily_unordered(spark, data_dir))
 
 
 # Whole-history series --------------------------------------------------------------------
