@@ -11,7 +11,26 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.llm import licenses, packing, word_bpe
+from dailypulse.llm import (
+    chat_format,
+    licenses,
+    neighbours,
+    packing,
+    quality_model,
+    quality_rules,
+    toxicity,
+    url_filter,
+    word_bpe,
+)
+from dailypulse.llm.labelled import fold
+
+URL_RULES = [
+    url_filter.Rule("allow", "com", "/"),
+    url_filter.Rule("block", "example.com", "/en/"),
+    url_filter.Rule("allow", "www.example.com", "/en/"),
+    url_filter.Rule("block", "net", "/es/"),
+    url_filter.Rule("block", "net", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +88,75 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join("found.labels", ",").alias("labels"),
         "found.score",
     )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is of good quality; a third is held out of fitting."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality_model.fit_quality(docs, _table(spark, data_dir, "labels"), 3, 1)
+    score = quality_model.quality_score(F.col("text"), model)
+    return docs.select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), score.alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic; a quarter is held out of fitting."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, data_dir, "labels"), 4, 2)
+    scored = docs.select(
+        "doc_id",
+        (fold("doc_id", 4) == 2).alias("held_out"),
+        toxicity.toxicity(F.col("text"), model).alias("found"),
+    )
+    return scored.select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.3).cast("int").alias("predicted"),
+        F.size("found.sentences").alias("n_sentences"),
+    )
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the line and text rules measure and decide for every document."""
+    judged = quality_rules.apply_quality_rules(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", "measures.*", "verdict.base_failed", "verdict.kept")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Per conversation, digests of what its formatted windows say when they are read back.
+
+    A digest needs its conversation's text in one place; formatting itself does not.
+    """
+    windows = chat_format.read_back(chat_format.format_conversations(conversations, 1024, 128))
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    parts = F.struct(
+        "window", F.array_join(said, "").alias("said"), F.array_join("answers", "").alias("loss")
+    )
+    digests = windows.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sort_array(F.collect_list(parts)).alias("parts"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+    )
+    loss = F.array_join("parts.loss", "")
+    return digests.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.said", ""), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        "formatted_chars",
+        "n_windows",
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block every page, with the rule that decides it, if any."""
+    return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
