@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dailypulse.llm import (
     chat_format,
+    jaccard_join,
     licenses,
     neighbours,
     packing,
@@ -160,3 +161,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block every page, with the rule that decides it, if any."""
     return url_filter.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
