@@ -77,7 +77,11 @@ def apply_quality_rules(
         "n_repeat_words": n_repeat_words,
     }
     measures = F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
-    rows = rows.select("doc", "text", measures.alias("m"), F.array_join("good", "\n").alias("clean"))
+    judged = F.struct(measures.alias("m"), F.array_join("good", "\n").alias("clean"))
+    # Filters stop at explode(); moved further down, they would repeat all the work above.
+    rows = rows.select("doc", "text", F.explode(F.array(judged)).alias("j")).select(
+        "doc", "text", "j.*"
+    )
     base_failed = (F.col("m.n_words") < min_words) | (
         100 * F.col("m.n_repeat_words") > max_repeat_percent * F.col("m.n_words")
     )
