@@ -96,7 +96,7 @@ def format_conversations(
     )
     spread = placed.withColumn("own", own).withColumn("window", F.explode(windows))
     turn = F.struct("place", "piece", (F.col("own") < F.col("window")).alias("context"), "answer_at",
-                    "answer_length")
+                    "answer_length")
     grouped = (
         spread.groupBy("conv_id", "window")
         .agg(

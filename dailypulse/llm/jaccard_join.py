@@ -5,8 +5,9 @@ size, so listing these subsets finds them outright. For large sets there are too
 inverted lists of their rarest 5-grams, of which two that link must share some. The boundary lies
 where the subsets would cost more than the lists.
 
-Only groups are asked for, so large groups of near copies never turn into all their pairs: lists
-first link their members to one of them, and later only compare members of different groups.
+Only groups are asked for, so large groups of near copies never turn into all their pairs. Lists
+first link their members to the one that is in most lists, often the text all others come from.
+After that, only members of different groups are compared, which are few.
 """
 
 from __future__ import annotations
@@ -200,25 +201,28 @@ def _small_links(sets: DataFrame) -> DataFrame:
     )
 
 
-def _may_link(shared: Column, n: Column, m: Column) -> Column:
-    """Whether sets of ``n`` and ``m`` may link, given how many listed elements they share.
+def _least_shared(n: Column, m: Column) -> Column:
+    """How many listed elements sets of ``n`` and ``m`` must share to link.
 
     Beyond the listed ones, they share at most what is left of the larger set.
     """
     rest = F.ceil(PERCENT * F.greatest(n, m) / 100) - 1
-    return shared + rest >= F.ceil(PERCENT * (n + m) / (100 + PERCENT))
+    return F.ceil(PERCENT * (n + m) / (100 + PERCENT)) - rest
+
+
+def _slot(column: Column | str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(_SLOTS))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``pairs`` of ids whose whole texts link."""
     # A bitmap of fixed size keeps most texts that no pair asks for out of the joins.
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(_SLOTS))  # noqa
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot("id").alias("slot"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(_slot("id").alias("slot"))
     bitmap = ids.groupBy((F.col("slot") / 64).cast("long").alias("part")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("bits")
     )
     asked = (
-        docs.select("doc_id", "text", slot(F.col("doc_id").cast("long")).alias("slot"))
+        docs.select("doc_id", "text", _slot(F.col("doc_id").cast("long")).alias("slot"))
         .withColumn("part", (F.col("slot") / 64).cast("long"))
         .join(F.broadcast(bitmap), "part")
         .where(F.getbit("bits", (F.col("slot") % 64).cast("int")) == 1)
@@ -241,6 +245,75 @@ def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").where(link("text_a", "text_b")).select("a", "b")
 
 
+def _with_central(lists: DataFrame) -> DataFrame:
+    """Pairs of each set and the one in most lists that leads most of its own lists."""
+    degree = F.count("*").over(Window.partitionBy("id"))
+    central = F.max(F.struct("degree", "id", "n")).over(Window.partitionBy("key"))
+    return (
+        lists.withColumn("degree", degree)
+        .withColumn("central", central)
+        .where(F.col("id") != F.col("central.id"))
+        .groupBy("id", "n", "central")
+        .count()
+        .where(F.col("count") >= _least_shared(F.col("n"), F.col("central.n")))
+        .groupBy(F.col("id").alias("a"))
+        .agg(F.max_by("central.id", F.struct("count", "central.id")).alias("b"))
+    )
+
+
+def _mixed(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``lists`` whose members belong to different groups, with the members' groups.
+
+    ``main`` is a list's most frequent group.
+    """
+    in_list = Window.partitionBy("key")
+    grouped = lists.join(groups, "id", "left")
+    return (
+        grouped.withColumn("component", F.coalesce("component", "id"))
+        .withColumn("main", F.mode("component", True).over(in_list))
+        .withColumn("outside", F.sum((F.col("component") != F.col("main")).cast("int")).over(in_list))
+        .where("outside > 0")
+    )
+
+
+def _with_partners(mixed: DataFrame) -> DataFrame:
+    """``mixed`` without the members that are in too few lists to link with any other there.
+
+    The fewest shared elements are asked for by the smallest or the largest set in reach; one less
+    makes up for rounding.
+    """
+    in_list, own = Window.partitionBy("key"), Window.partitionBy("id")
+    n = F.col("n")
+    smallest = F.greatest(F.min("smallest").over(own), F.ceil(PERCENT * n / 100))
+    largest = F.least(F.max("largest").over(own), F.floor(100 * n / PERCENT))
+    needed = F.least(_least_shared(n, smallest), _least_shared(n, largest)) - 1
+    return (
+        mixed.withColumn("smallest", F.min("n").over(in_list))
+        .withColumn("largest", F.max("n").over(in_list))
+        .withColumn("enough", F.count("*").over(own) >= needed)
+        .where("enough")
+    )
+
+
+def _across(mixed: DataFrame) -> DataFrame:
+    """All pairs from different groups that may link; a list's main group isn't paired with itself."""
+    others = mixed.where("component != main").select(
+        "key", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other")
+    )
+    meets = (F.col("component") != F.col("other")) & (
+        (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
+    )
+    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
+    return (
+        others.join(mixed, "key")
+        .where(meets & alike)
+        .groupBy(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
+        .agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
+        .where(F.col("shared") >= _least_shared(F.col("n"), F.col("m")))
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for each row of ``docs``.
 
@@ -257,63 +330,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     listed = F.slice("keys", 1, F.col("n") - F.ceil(PERCENT * F.col("n") / 100).cast("int") + 1)
     entries = sets.select("id", "n", F.explode(listed).alias("key"))
-    everyone = Window.partitionBy("key")
-    shared = written(
-        entries.select(
-            "*",
-            F.count("*").over(everyone).alias("members"),
-            F.min(F.struct("id", "n")).over(everyone).alias("first"),
-        ).where(F.col("members") > 1),
-        "lists",
+    members = F.count("*").over(Window.partitionBy("key"))
+    lists = written(
+        entries.withColumn("members", members).where(F.col("members") > 1), "lists"
     )
 
     # Small sets by their subsets.
-    met = shared.agg(F.sum(F.col("members") - 1.0)).first()[0] or 0.0
+    met = lists.agg(F.sum(F.col("members") - 1.0)).first()[0] or 0.0
     boundary = cheapest_boundary(met / max(1, sets.agg(F.sum(F.size(listed))).first()[0] or 1))
-    small = _small_links(sets.where(F.col("n") <= boundary))
-    lists = shared.where(F.col("n") > PERCENT * boundary // 100)
+    lists = lists.where(F.col("n") > PERCENT * boundary // 100).drop("members")
 
-    # Large sets: first each with the one that leads most of its lists.
-    with_first = (
-        lists.where(F.col("id") != F.col("first.id"))
-        .groupBy("id", "n", "first")
-        .count()
-        .where(_may_link(F.col("count"), F.col("n"), F.col("first.n")))
-        .groupBy("id")
-        .agg(F.max_by("first.id", F.struct("count", "first.id")).alias("b"))
-        .withColumnRenamed("id", "a")
-    )
-    found = written(small.union(_verified(written(with_first, "pairs"), docs)), "links")
-
-    # Then members of different groups; those of a list's largest group needn't meet each other.
-    groups = components(found)
-    grouped = lists.select("id", "n", "key").join(groups, "id", "left")
-    grouped = grouped.withColumn("component", F.coalesce("component", "id"))
-    mixed = written(
-        grouped.select(
-            "*",
-            F.mode("component", True).over(everyone).alias("main"),
-            (F.min("component").over(everyone) < F.max("component").over(everyone)).alias("mixed"),
-        ).where("mixed"),
-        "mixed",
-    )
-    others = mixed.where("component != main").select(
-        "key", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other")
-    )
-    meets = (F.col("component") != F.col("other")) & (
-        (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
-    )
-    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
-    pairs = (
-        others.join(mixed, "key")
-        .where(meets & alike)
-        .groupBy(F.col("id").alias("a"), F.col("x").alias("b"), "n", "m")
-        .count()
-        .where(_may_link(F.col("count"), F.col("n"), F.col("m")))
-        .select("a", "b")
-    )
-    more = _verified(written(pairs, "pairs"), docs)
-    final = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+    # Large sets by their lists.
+    linked = _verified(written(_with_central(lists), "pairs"), docs)
+    links = written(_small_links(sets.where(F.col("n") <= boundary)).union(linked), "links")
+    rest = written(_with_partners(_mixed(lists, components(links))), "rest")
+    final = components(links.union(_verified(written(_across(rest), "pairs"), docs)))
 
     labelled = classes.join(final, "id", "left").select(
         "same", F.coalesce("component", "id").alias("component_id")

@@ -88,7 +88,7 @@ FORMS = [
     (2, 0.9, r"(?:dedicated|released|placed) (?:in|to|into) the {name}"),
     (3, 0.8, r"(?:subject to|governed by|covered by|see) (?:(?:the|terms|of) )*{name}"),
     (4, 0.5, r"{name}"),
-]
+]
 
 # Notices without a licence's name: label, keyword, priority, certainty, pattern.
 NOTICES = [

@@ -61,9 +61,9 @@ def fit_quality(
             yield pa.record_batch([values, batch["label"]], ["measures", "label"])
 
     rows = sample.mapInArrow(measure, "measures array<double>, label int").collect()
-    values = np.array([row.measures for row in rows], dtype=float).reshape(len(rows), -1)
+    values = np.array([row.measures for row in rows], dtype=float)
     return AdditiveModel.fit(
-        values if rows else np.empty((0, len(measures(None)))),
+        values.reshape(len(rows), len(measures(None))),
         np.array([row.label for row in rows], dtype=float),
     )
 
