@@ -64,7 +64,7 @@ def test_quality_measures(spark, odd_docs):
 
 
 def test_junk_lines_go_and_junk_texts_are_rejected(spark):
-    story = "\n".join(f"On day {i} {i * i} sacks left, and {i + 40} came back wet." for i in range(30))
+    story = "\n".join(f"Day{i} brought rain{i * i}, and wind{i + 40} came later{i}." for i in range(30))
     menu = "Home | News | Sport | Weather | Contact"
     shout = "\n".join(f"BUY NOW NUMBER {i} AND SAVE A LOT OF MONEY TODAY" for i in range(20))
     docs = spark.createDataFrame(
