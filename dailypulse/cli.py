@@ -7,7 +7,7 @@
     python -m dailypulse.cli layout --data DIR --out OUT
 
 ``daily`` is the scheduled entry (both reports, retried independently); ``backfill`` runs every
-requested run date of ``report_requests``; ``query`` prints any catalog query; ``sql`` runs SQL
+requested run date of ``report_requests``; ``query`` prints any query, whether report, job, step or stream; ``sql`` runs SQL
 text over ``feed_actions`` and ``message_actions`` with the run date bound as ``:as_of``;
 ``layout`` rewrites both event tables into ``OUT`` partitioned by day
 (``OUT/<table>.parquet/event_date=...``), which the readers then prune, and copies the two small
@@ -18,13 +18,25 @@ the master and resources through ``spark-submit`` as usual; ``--store`` should b
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from dailypulse.plans import catalog, jobs
+from dailypulse.plans import catalog, jobs, primitives
 from dailypulse.sinks.layout import write_by_day
 from dailypulse.sinks.report_store import STORE_KEY, ReportStore
 from dailypulse.sources.tables import EventTables, read_requests, table_path
+from dailypulse.streaming import daily_streams
+
+
+def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The query of this name among reports, jobs, building steps and streams."""
+    for module in (catalog, jobs, primitives, daily_streams):
+        # Where a job and its runnable form share a name, the latter ends in ``_query``.
+        for found in (f"{name}_query", f"{name}_rows", name):
+            if hasattr(module, found):
+                return getattr(module, found)
+    raise SystemExit(f"no query is called {name}")
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -48,7 +60,10 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "daily":
         ev = EventTables.load(spark, args.data)
-        jobs.daily_reports_entry(spark, ev, as_of, store).show(truncate=False)
+        published = jobs.daily_reports_entry(spark, ev, as_of, store)
+        published.show(truncate=False)
+        if published.count() < 2:
+            raise SystemExit("not every report was published")
     elif args.command == "backfill":
         ev = EventTables.load(spark, args.data)
         requests = read_requests(spark, table_path(args.data, "report_requests"))
@@ -67,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
             spark.conf.set(catalog.SQL_KEY, args.text)
         catalog.sql_query(spark, args.data).show(100, truncate=False)
     else:
-        getattr(catalog, args.name)(spark, args.data).show(100, truncate=False)
+        _query(args.name)(spark, args.data).show(100, truncate=False)
 
 
 if __name__ == "__main__":

@@ -70,10 +70,10 @@ def scan_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL text in ``dailypulse.sql`` (default: the feed KPIs) over both event tables."""
+    """The SQL text in ``dailypulse.sql`` (default: daily users) over both event tables."""
     ev = _events(spark, data_dir)
     tables = {"feed_actions": ev.feed, "message_actions": ev.messages}
-    text = spark.conf.get(SQL_KEY, None) or sql_source.FEED_KPIS_SPARK_SQL
+    text = spark.conf.get(SQL_KEY, None) or sql_source.DAILY_USERS_SPARK_SQL
     return sql_source.run_sql(spark, text, tables, run_date(spark))
 
 

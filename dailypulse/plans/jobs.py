@@ -222,19 +222,20 @@ def app_report_backfill(
     return snaps.select("as_of", *compare.APP_SNAPSHOT_COLUMNS)
 
 
-def publish_report(
-    events: EventTables, as_of: dt.date, store: ReportStore, retries: int = 0
-) -> DataFrame:
+def publish_report(events: EventTables, as_of: dt.date, store: ReportStore) -> DataFrame:
     """Publish both reports of one run into the store and return the whole text table.
 
-    A report whose job fails leaves its earlier rows in place.
+    A report whose date has no data leaves its earlier rows in place. Any other error is raised.
     """
     as_of = as_date(as_of)
     for job in (
         lambda: feed_report_job(events.feed, as_of, store),
         lambda: app_report_job(events.feed, events.messages, as_of, store),
     ):
-        with_retries(job, retries=retries, delay_seconds=0)
+        try:
+            job()
+        except ReportDateMissing as missing:
+            log.warning("%s", missing)
     return store.read_text()
 
 
@@ -273,8 +274,9 @@ def app_report_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the archive of already published reports, then publish the run's reports."""
+    """Publish the run's reports; an empty store first takes over the archive of earlier ones."""
     store = ReportStore.configured(spark)
-    store.import_archive(read_archive(spark, table_path(data_dir, "report_archive")))
+    if store.read_text().isEmpty():
+        store.import_archive(read_archive(spark, table_path(data_dir, "report_archive")))
     ev = EventTables.load(spark, data_dir)
     return publish_report(ev, catalog.run_date(spark), store)

@@ -51,19 +51,21 @@ FROM feed_actions
 GROUP BY to_date(time)
 """
 
-# Active users by platform over a derived table of distinct user-days, as nested SQL.
+# Active users by platform: a subquery marks each user's platforms of a day, then users are counted.
 DERIVED_TABLE_SPARK_SQL = """
 SELECT event_date,
-       count(DISTINCT user_id) AS users,
-       count(DISTINCT CASE WHEN os = 'Android' THEN user_id END) AS u_android,
-       count(DISTINCT CASE WHEN os = 'iOS' THEN user_id END) AS u_ios
+       count(user_id) AS users,
+       count_if(on_android AND user_id IS NOT NULL) AS u_android,
+       count_if(on_ios AND user_id IS NOT NULL) AS u_ios
 FROM (
-  SELECT DISTINCT to_date(time) AS event_date, user_id, os FROM feed_actions
+  SELECT to_date(time) AS event_date,
+         user_id,
+         bool_or(os = 'Android') AS on_android,
+         bool_or(os = 'iOS') AS on_ios
+  FROM (TABLE activity)
   WHERE time >= CAST(date_sub(:as_of, 8) AS TIMESTAMP_NTZ) AND time < CAST(:as_of AS TIMESTAMP_NTZ)
-  UNION ALL
-  SELECT DISTINCT to_date(time) AS event_date, user_id, os FROM message_actions
-  WHERE time >= CAST(date_sub(:as_of, 8) AS TIMESTAMP_NTZ) AND time < CAST(:as_of AS TIMESTAMP_NTZ)
-) t
+  GROUP BY ALL
+) AS user_days
 GROUP BY event_date
 """
 
@@ -75,8 +77,9 @@ def alias_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derived_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _ev(spark, data_dir)
-    tables = {"feed_actions": ev.feed, "message_actions": ev.messages}
-    return sql_source.run_sql(spark, DERIVED_TABLE_SPARK_SQL, tables, run_date(spark))
+    columns = ["time", "user_id", "os"]
+    both = ev.feed.select(*columns).union(ev.messages.select(*columns))
+    return sql_source.run_sql(spark, DERIVED_TABLE_SPARK_SQL, {"activity": both}, run_date(spark))
 
 
 def having_window(spark: SparkSession, data_dir: str) -> DataFrame:

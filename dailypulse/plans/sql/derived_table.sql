@@ -1,12 +1,16 @@
-SELECT event_date,
-       count(DISTINCT user_id) AS users,
-       count(DISTINCT user_id) FILTER (WHERE os = 'Android') AS u_android,
-       count(DISTINCT user_id) FILTER (WHERE os = 'iOS') AS u_ios
-FROM (
-  SELECT DISTINCT CAST(time AS DATE) AS event_date, user_id, os FROM feed_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '$as_of' - 8 AND DATE '$as_of' - 1
+WITH activity AS (
+  FROM feed_actions SELECT time, user_id, os
   UNION ALL
-  SELECT DISTINCT CAST(time AS DATE) AS event_date, user_id, os FROM message_actions
-  WHERE CAST(time AS DATE) BETWEEN DATE '$as_of' - 8 AND DATE '$as_of' - 1
-) t
+  FROM message_actions SELECT time, user_id, os
+), user_days AS (
+  SELECT time::DATE AS event_date, user_id, list(os) AS platforms
+  FROM activity
+  WHERE time >= DATE '$as_of' - 8 AND time < DATE '$as_of'
+  GROUP BY ALL
+)
+SELECT event_date,
+       count(user_id) AS users,
+       count(user_id) FILTER (list_contains(platforms, 'Android')) AS u_android,
+       count(user_id) FILTER (list_contains(platforms, 'iOS')) AS u_ios
+FROM user_days
 GROUP BY event_date

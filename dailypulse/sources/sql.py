@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dailypulse.functions.dates import as_date
 
-# Feed KPIs of the last seven complete days, written as Spark SQL with a bound run date; the
-# same numbers as ``operators.activity.feed_kpis``.
-FEED_KPIS_SPARK_SQL = """
-SELECT to_date(time) AS event_date,
-       count_if(action = 'like') AS likes,
-       count_if(action = 'view') AS views,
-       try_divide(CAST(likes AS DOUBLE), views) AS ctr,
-       count(DISTINCT user_id) AS dau
-FROM feed_actions
-WHERE time >= CAST(date_sub(:as_of, 7) AS TIMESTAMP_NTZ)
-  AND time < CAST(:as_of AS TIMESTAMP_NTZ)
-GROUP BY to_date(time)
+# Users of either product on each of the last seven complete days, with a bound run date.
+DAILY_USERS_SPARK_SQL = """
+SELECT event_date, dau_feed, dau_mess, messages
+FROM (
+  SELECT to_date(time) AS event_date, count(DISTINCT user_id) AS dau_feed
+  FROM feed_actions
+  WHERE time >= CAST(date_sub(:as_of, 7) AS TIMESTAMP_NTZ) AND time < CAST(:as_of AS TIMESTAMP_NTZ)
+  GROUP BY ALL
+) FULL JOIN (
+  SELECT to_date(time) AS event_date, count(DISTINCT user_id) AS dau_mess, count(*) AS messages
+  FROM message_actions
+  WHERE time >= CAST(date_sub(:as_of, 7) AS TIMESTAMP_NTZ) AND time < CAST(:as_of AS TIMESTAMP_NTZ)
+  GROUP BY ALL
+) USING (event_date)
 ORDER BY event_date
 """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dailypulse.operators import acquisition, activity, approx, compare
 from dailypulse.sinks.layout import write_by_day
-from dailypulse.sources.sql import FEED_KPIS_SPARK_SQL, run_sql
+from dailypulse.sources.sql import run_sql
 from dailypulse.sources.tables import EventTables, SchemaMismatch, read_feed, table_path
 
 AS_OF = dt.date(2026, 6, 1)
@@ -20,6 +20,20 @@ AS_OF = dt.date(2026, 6, 1)
 def events(spark, sf001):
     return EventTables.load(spark, sf001)
 
+# The same numbers as the feed KPI query, as text.
+FEED_KPIS_SPARK_SQL = """
+SELECT to_date(time) AS event_date,
+       count_if(action = 'like') AS likes,
+       count_if(action = 'view') AS views,
+       try_divide(CAST(likes AS DOUBLE), views) AS ctr,
+       count(DISTINCT user_id) AS dau
+FROM feed_actions
+WHERE time >= CAST(date_sub(:as_of, 7) AS TIMESTAMP_NTZ)
+  AND time < CAST(:as_of AS TIMESTAMP_NTZ)
+GROUP BY to_date(time)
+ORDER BY event_date
+"""
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
