@@ -32,6 +32,7 @@ _LARGEST_SMALL = 16
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 2_000_000
 _SLOTS = 1 << 24
+_PROBES = 2  # shared lists that a pair must show before its texts are compared
 
 
 class WordHashes(dict):
@@ -290,26 +291,43 @@ def _with_partners(mixed: DataFrame) -> DataFrame:
     return (
         mixed.withColumn("smallest", F.min("n").over(in_list))
         .withColumn("largest", F.max("n").over(in_list))
-        .withColumn("enough", F.count("*").over(own) >= needed)
+        .withColumn("held", F.count("*").over(own))
+        .withColumn("enough", F.col("held") >= needed)
         .where("enough")
     )
 
 
 def _across(mixed: DataFrame) -> DataFrame:
-    """All pairs from different groups that may link; a list's main group isn't paired with itself."""
-    others = mixed.where("component != main").select(
-        "key", F.col("id").alias("x"), F.col("n").alias("m"), F.col("component").alias("other")
+    """All pairs from different groups that may link; a list's main group isn't paired with itself.
+
+    Of each pair, the set in fewer lists decides which lists to compare: if both must share ``t``
+    of them, all but its ``t - _PROBES`` longest lists hold ``_PROBES`` shared ones. So texts that
+    share only a large group's common 5-grams aren't compared with each of its members.
+    """
+    own = Window.partitionBy("id").orderBy(F.desc("length"), "key")
+    ranked = mixed.withColumn("length", F.count("*").over(Window.partitionBy("key"))).select(
+        "key",
+        "component",
+        "main",
+        F.struct("held", "id", "n", F.row_number().over(own).alias("rank")).alias("x"),
+    )
+    others = ranked.where("component != main").select(
+        "key", F.col("component").alias("other"), F.col("x").alias("y")
     )
     meets = (F.col("component") != F.col("other")) & (
-        (F.col("component") == F.col("main")) | (F.col("id") < F.col("x"))
+        (F.col("component") == F.col("main")) | (F.col("x.id") < F.col("y.id"))
     )
-    alike = F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT
+    n, m = F.col("x.n"), F.col("y.n")
+    alike = F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT
+    fewer = F.least("x", "y")
+    needed = _least_shared(n, m)
+    probed = (fewer["held"] >= needed) & (fewer["rank"] > needed - _PROBES)
     return (
-        others.join(mixed, "key")
-        .where(meets & alike)
-        .groupBy(F.least("id", "x").alias("a"), F.greatest("id", "x").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("m").alias("m"))
-        .where(F.col("shared") >= _least_shared(F.col("n"), F.col("m")))
+        others.join(ranked, "key")
+        .where(meets & alike & probed)
+        .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+        .agg(F.count("*").alias("shared"), F.first(needed).alias("needed"))
+        .where(F.col("shared") >= F.least("needed", F.lit(_PROBES)))
         .select("a", "b")
     )
 
