@@ -1,7 +1,7 @@
 """Streaming forms of the daily tables: feed, messenger, active users, first seen, new users.
 
 Each job reads the event tables as Parquet file streams with their declared schemas, keeps its
-progress in one checkpoint per query and, batch by batch, merges the batch into a compact per-day
+progress in one checkpoint per query and, batch by batch, adds the batch to a compact per-day
 state and rewrites the output rows of the days the batch changes (see ``incremental``). Once
 every row has arrived, each output equals its batch counterpart over the whole table:
 ``feed_daily_history``, ``messenger_daily_history``, ``app_active_users_history``,
@@ -107,8 +107,6 @@ def feed_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
         _KEYED,
         _feed_contribution,
         bucket_by="key",
-        merge_keys=["kind", "key"],
-        sum_columns=["likes", "views"],
         summarize=_feed_summary,
         finish=_feed_finish,
         summary_schema=FEED_SUMMARY_SCHEMA,
@@ -170,8 +168,6 @@ def messenger_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
         _KEYED,
         _messenger_contribution,
         bucket_by="key",
-        merge_keys=["kind", "key"],
-        sum_columns=["likes", "views"],
         summarize=_messenger_summary,
         finish=_messenger_finish,
         summary_schema=MESSENGER_SUMMARY_SCHEMA,
@@ -222,8 +218,6 @@ def active_users_rollup(root: str, buckets: int = 16) -> DailyRollup:
         _USER_OS,
         _activity_contribution,
         bucket_by="user_id",
-        merge_keys=["user_id", "os"],
-        sum_columns=[],
         summarize=_activity_summary,
         finish=_activity_finish,
         summary_schema=ACTIVE_SUMMARY_SCHEMA,
@@ -258,15 +252,13 @@ def _first_seen_contribution(batch: DataFrame) -> DataFrame:
     )
 
 
-def first_seen_table(root: str, buckets: int = 64) -> KeyedMinTable:
+def first_seen_table(root: str) -> KeyedMinTable:
     return KeyedMinTable(
         root,
         FIRST_SEEN_SCHEMA,
         keys=["user_id", "source"],
         value="event_date",
         contribute=_first_seen_contribution,
-        bucket_of=["user_id"],
-        buckets=buckets,
     )
 
 
@@ -323,8 +315,6 @@ def new_users_rollup(root: str, lookback: int = LOOKBACK, buckets: int = 16) ->
         _PAIR,
         _pair_contribution,
         bucket_by="user_id",
-        merge_keys=["user_id", "source"],
-        sum_columns=[],
         summarize=summarize,
         finish=finish,
         summary_schema=NEW_SUMMARY_SCHEMA,
@@ -365,7 +355,15 @@ def _buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKETS_KEY, None) or 1)
 
 
+# Spark conf key naming a shared folder for progress and state. With it, a job called again goes on
+# where it stopped; without it, each call starts anew. Use one folder for one set of tables.
+STATE_KEY = "dailypulse.stream.state"
+
+
 def _run_root(spark: SparkSession, name: str) -> str:
+    configured = spark.conf.get(STATE_KEY, None)
+    if configured:
+        return os.path.join(configured, name)
     return os.path.join(shared_dir(spark), f"dailypulse-stream-{uuid.uuid4().hex}", name)
 
 

@@ -1,20 +1,18 @@
 """Exact daily tables maintained from event streams, late rows of any age included.
 
 Exact distinct counts cannot be kept as running numbers when a row may arrive weeks late: the
-distinct keys of every day have to be kept. Each rollup therefore keeps a *state* table
-partitioned by ``(event_date, bucket)``: per day and hash bucket of the key, the distinct keys
-seen so far and the summed row counts, compacted (one row per key). A micro-batch merges its
-contribution into the day-buckets it touches, recomputes the summaries (per-bucket counts) of
-the day-buckets whose result can change, and rewrites the output rows of those days by adding
-their bucket summaries up. Keys of different buckets are disjoint, so per-bucket distinct counts
-add up exactly.
+distinct keys of every day have to be kept. Each micro-batch therefore writes its distinct keys
+and row counts to a folder of its own within the *state*, partitioned by ``(event_date, bucket)``,
+recomputes the summaries (per-bucket counts) of the day-buckets whose result can change, and
+rewrites the output rows of those days by adding their bucket summaries up. Keys of different
+buckets are disjoint, so per-bucket distinct counts add up exactly.
 
 Exactly once: Structured Streaming records each batch's input files in the checkpoint before
-running it and replays the same files under the same ``batch_id`` after a failure. Every state
-row carries the id of the last batch merged into its day-bucket; a replayed batch skips the
-day-buckets that already hold its id, so counts are never added twice, while key sets are
-idempotent anyway. Summaries and output rows are pure functions of the state, so recomputing
-them is harmless. The result does not depend on how the rows were cut into batches.
+running it and replays the same files under the same ``batch_id`` after a failure. The replay
+replaces that batch's folder and no other, so a stop at any moment neither loses nor recounts
+rows. Summaries and output rows are pure functions of the state, and the replay recomputes all
+that the stopped batch may have left half written. The result does not depend on how the rows
+were cut into batches. A checkpoint and its state belong together: start both anew, or neither.
 """
 
 from __future__ import annotations
@@ -94,6 +92,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> DataFrame:
+    """Write what a batch adds to the table at ``path``, in place of an earlier try of the batch."""
+    folder = os.path.join(path, f"batch={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 Part = tuple[dt.date, int]
 
 
@@ -101,26 +106,25 @@ Part = tuple[dt.date, int]
 class DailyRollup:
     """A daily table kept from a compact per-day state, split into buckets by key.
 
-    ``contribute`` maps a batch of events to state rows carrying ``event_date``; ``merge_keys``
-    identify a state row within its day and ``sum_columns`` are added up when rows meet. Rows are
-    spread over ``buckets`` by a hash of ``bucket_by`` (a user or post id), so the distinct keys
+    ``contribute`` maps a batch of events to state rows carrying ``event_date``, each key once.
+    Rows are spread over ``buckets`` by a hash of ``bucket_by`` (a user or post id), so the distinct keys
     of one bucket are disjoint from every other bucket's and per-bucket distinct counts add up to
     the day's.
 
-    ``summarize`` maps the state of the day-buckets it needs to one summary row per target
-    ``(event_date, bucket)``; ``finish`` adds a day's bucket summaries up into its output row.
+    The first batch records ``buckets`` beside the state; later ones keep to that number.
+
+    ``summarize`` maps the state of the day-buckets it needs, where a key may come once from each
+    batch, to one summary row per target ``(event_date, bucket)``; ``finish`` adds a day's bucket summaries up into its output row.
     ``affected`` maps a touched day to the days whose output it can change (the day itself,
     unless a row changes later days too) and ``needed`` maps a target day to the days of state
-    its summary reads. A batch therefore rewrites only the day-buckets it touches and reads only
-    the day-buckets it needs, not whole days.
+    its summary reads. A batch therefore writes only its own keys and reads only the day-buckets
+    it needs, not whole days.
     """
 
     root: str
     state_schema: T.StructType
     contribute: Callable[[DataFrame], DataFrame]
     bucket_by: str
-    merge_keys: list[str]
-    sum_columns: list[str]
     summarize: Callable[[DataFrame, DataFrame], DataFrame]
     finish: Callable[[DataFrame], DataFrame]
     summary_schema: T.StructType
@@ -151,8 +155,17 @@ class DailyRollup:
 
     @property
     def stored_schema(self) -> T.StructType:
-        fields = list(self.state_schema.fields) + [T.StructField("applied_batch", T.LongType())]
-        return self._with_parts(fields)
+        return self._with_parts(list(self.state_schema.fields))
+
+    def _recorded_buckets(self, spark: SparkSession) -> int:
+        """The number of buckets the state was begun with; a new state begins with ``buckets``."""
+        path = os.path.join(self.root, "buckets")
+        schema = T.StructType([T.StructField("buckets", T.IntegerType())])
+        recorded = read_or_empty(spark, path, schema).first()
+        if recorded is None:
+            spark.createDataFrame([(self.buckets,)], schema).write.mode("overwrite").parquet(path)
+            return self.buckets
+        return recorded.buckets
 
     def _parts_frame(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
         # At most one row per touched day and bucket: a bounded set, broadcast to filter.
@@ -165,43 +178,22 @@ class DailyRollup:
         stored = read_or_empty(spark, path, schema).where(F.col("event_date").isin(days))
         return stored.join(self._parts_frame(spark, parts), ["event_date", "bucket"], "left_semi")
 
-    def _merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        aggs = [F.sum(c).alias(c) for c in self.sum_columns] or [F.count("*").alias("_n")]
-        merged = rows.groupBy("event_date", "bucket", *self.merge_keys).agg(*aggs)
-        cols = [F.col(f.name) for f in self.state_schema.fields]
-        applied = F.lit(batch_id).cast("long").alias("applied_batch")
-        return merged.select(*cols, applied, "event_date", "bucket")
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(self.buckets)).cast("int")
-        contrib = self.contribute(batch).withColumn("bucket", bucket).checkpoint(eager=True)
-        # Touched day-buckets: bounded by the days in the batch times ``buckets``.
-        touched = sorted(
-            (r.event_date, r.bucket)
-            for r in contrib.select("event_date", "bucket").distinct().collect()
+        buckets = self._recorded_buckets(spark)
+        bucket = F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(buckets)).cast("int")
+        parts = ["event_date", "bucket"]
+        contrib = self.contribute(batch).withColumn("bucket", bucket)
+        added = write_batch(
+            contrib.select(*self.stored_schema.names).repartition(*parts),
+            self.state_path,
+            batch_id,
+            parts,
         )
+        # Touched day-buckets: bounded by the days in the batch times ``buckets``.
+        touched = sorted((r.event_date, r.bucket) for r in added.select(*parts).distinct().collect())
         if not touched:
             return
-        state = self._read_parts(spark, self.state_path, self.stored_schema, touched)
-        applied = {
-            (r.event_date, r.bucket): r.last
-            for r in state.groupBy("event_date", "bucket")
-            .agg(F.max("applied_batch").alias("last"))
-            .collect()
-        }
-        pending = [p for p in touched if applied.get(p, -1) < batch_id]
-        if pending:
-            names = [f.name for f in self.state_schema.fields] + ["event_date", "bucket"]
-            keep = self._parts_frame(spark, pending)
-            rows = (
-                state.select(*names)
-                .unionByName(contrib.select(*names))
-                .join(keep, ["event_date", "bucket"], "left_semi")
-            )
-            # The merge reads the partitions it replaces, so its lineage is cut first.
-            merged = self._merge(rows, batch_id).checkpoint(eager=True)
-            replace_partitions(merged, self.state_path, ["event_date", "bucket"])
         targets = sorted({(a, b) for d, b in touched for a in self.affected(d)})
         reads = sorted({(n, b) for d, b in targets for n in self.needed(d)})
         needed_state = self._read_parts(spark, self.state_path, self.stored_schema, reads)
@@ -234,11 +226,11 @@ class DailyRollup:
 
 @dataclass
 class KeyedMinTable:
-    """A table of the least ``value`` per key, upserted from each batch.
+    """A table of the least ``value`` per key.
 
-    Rows are spread over ``buckets`` partitions by a hash of ``bucket_of`` columns; a batch
-    rewrites only the buckets in which it adds a key or lowers a value, merging its minima with
-    the stored ones. The merge is a minimum, so replaying a batch changes nothing.
+    Each batch writes its own minima to a folder of its own, so its work grows with its own keys
+    and not with the table; reading takes the least value over all batches. A replayed batch
+    replaces its folder.
     """
 
     root: str
@@ -246,55 +238,17 @@ class KeyedMinTable:
     keys: list[str]
     value: str
     contribute: Callable[[DataFrame], DataFrame]
-    bucket_of: list[str]
-    buckets: int = 64
 
     @property
     def table_path(self) -> str:
         return os.path.join(self.root, "table")
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*self.bucket_of), F.lit(self.buckets)).cast("int")
+    def _least(self, rows: DataFrame) -> DataFrame:
+        least = rows.groupBy(*self.keys).agg(F.min(self.value).alias(self.value))
+        return least.select(*self.schema.names)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        mins = (
-            self.contribute(batch)
-            .groupBy(*self.keys)
-            .agg(F.min(self.value).alias(self.value))
-            .withColumn("bucket", self._bucket())
-            .checkpoint(eager=True)
-        )
-        stored_schema = T.StructType(
-            list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())]
-        )
-        stored = read_or_empty(spark, self.table_path, stored_schema)
-        # Only buckets where the batch adds a key or lowers a value are rewritten; in steady
-        # state most rows belong to keys already seen earlier and change nothing.
-        old = stored.select(
-            *[F.col(k).alias(f"old_{k}") for k in self.keys],
-            F.col(self.value).alias("old_value"),
-        )
-        same_key = [mins[k].eqNullSafe(old[f"old_{k}"]) for k in self.keys]
-        cond = same_key[0]
-        for c in same_key[1:]:
-            cond = cond & c
-        compared = mins.join(old, cond, "left")
-        improves = F.col("old_value").isNull() | (F.col(self.value) < F.col("old_value"))
-        # Bucket numbers are bounded by ``buckets``.
-        changed = [r.bucket for r in compared.where(improves).select("bucket").distinct().collect()]
-        if not changed:
-            return
-        merged = (
-            stored.where(F.col("bucket").isin(changed))
-            .select(*mins.columns)
-            .unionByName(mins.where(F.col("bucket").isin(changed)))
-            .groupBy("bucket", *self.keys)
-            .agg(F.min(self.value).alias(self.value))
-            # The merge reads the partitions it replaces, so its lineage is cut first.
-            .checkpoint(eager=True)
-        )
-        replace_partitions(merged, self.table_path, ["bucket"])
+        write_batch(self._least(self.contribute(batch)), self.table_path, batch_id, [])
 
     def start(
         self,
@@ -307,9 +261,4 @@ class KeyedMinTable:
         return start_batches(stream, self.process_batch, checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        stored_schema = T.StructType(
-            list(self.schema.fields) + [T.StructField("bucket", T.IntegerType())]
-        )
-        return read_or_empty(spark, self.table_path, stored_schema).select(
-            *self.schema.fieldNames()
-        )
+        return self._least(read_or_empty(spark, self.table_path, self.schema))

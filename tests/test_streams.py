@@ -7,11 +7,13 @@ the whole table.
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dailypulse.operators import acquisition, activity
 from dailypulse.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, SchemaMismatch, table_path
@@ -98,7 +100,7 @@ def test_messenger_stream_with_replayed_batch(spark, folders):
 
 def test_first_seen_and_new_users_streams(spark, folders):
     f = folders
-    table = ds.first_seen_table(os.path.join(f["root"], "fs"), buckets=8)
+    table = ds.first_seen_table(os.path.join(f["root"], "fs"))
     rollup = ds.new_users_rollup(os.path.join(f["root"], "nu"), buckets=2)
     f_fs = dict(f, root=os.path.join(f["root"], "fs"))
     _two_phases(spark, f_fs, table, lambda: ds.pairs_stream(_feed(spark, f), _messages(spark, f)))
@@ -133,19 +135,49 @@ def test_continuous_query_picks_up_new_files(spark, folders):
     _same(ds.read_messenger_daily(spark, rollup), expected)
 
 
-def test_first_seen_rewrites_only_changed_buckets(spark, folders):
-    import glob
-
+def test_first_seen_leaves_earlier_files(spark, folders):
     f = folders
     _write_chunks(f["feed_src"], f["feed"], range(CHUNKS))
-    table = ds.first_seen_table(os.path.join(f["root"], "fs"), buckets=8)
+    table = ds.first_seen_table(os.path.join(f["root"], "fs"))
     batches = [spark.read.parquet(os.path.join(f["feed"], f"chunk-{i}.parquet")) for i in range(CHUNKS)]
     for i, b in enumerate(batches):
         table.process_batch(b, i)
-    files = sorted(glob.glob(os.path.join(table.table_path, "bucket=*", "*.parquet")))
+    files = set(glob.glob(os.path.join(table.table_path, "batch=*", "*.parquet")))
     table.process_batch(batches[0], CHUNKS)  # old rows again: nothing is lower, nothing is new
-    assert sorted(glob.glob(os.path.join(table.table_path, "bucket=*", "*.parquet"))) == files
+    assert files and files < set(glob.glob(os.path.join(table.table_path, "batch=*", "*.parquet")))
     expected = acquisition.first_seen_ever(
         spark.read.parquet(f["feed_src"]), spark.read.parquet(f["mess_src"]).limit(0)
     )
     _same(table.read(spark), expected)
+
+
+def _messages_of(spark, users):
+    rows = [(user, "2024-03-01 10:00:00") for user in users]
+    return spark.createDataFrame(rows, "user_id long, time string").withColumn(
+        "time", F.col("time").cast("timestamp_ntz")
+    )
+
+
+def test_state_survives_a_stopped_write_and_a_changed_bucket_setting(spark, folders):
+    root = folders["root"]
+    ds.messenger_daily_rollup(root, buckets=1).process_batch(_messages_of(spark, range(10)), 0)
+    rollup = ds.messenger_daily_rollup(root, buckets=4)
+    rollup.process_batch(_messages_of(spark, range(12)), 1)
+    # As a stop leaves it: the batch's part of the state and the day's results are incomplete.
+    for table in ("state/batch=1", "summary", "daily"):
+        for path in glob.glob(os.path.join(root, table, "**", "*.parquet"), recursive=True):
+            os.remove(path)
+    rollup.process_batch(_messages_of(spark, range(12)), 1)
+    (row,) = ds.read_messenger_daily(spark, rollup).collect()
+    assert (row.dau_mess, row.count_mess) == (12, 22)
+
+
+def test_a_job_called_again_goes_on_in_its_folder(spark, folders, sf001):
+    spark.conf.set(ds.STATE_KEY, folders["root"])
+    try:
+        first = ds.messenger_daily_stream_query(spark, sf001).collect()
+        again = ds.messenger_daily_stream_query(spark, sf001).collect()
+    finally:
+        spark.conf.unset(ds.STATE_KEY)
+    assert first and sorted(first) == sorted(again)
+    assert os.listdir(os.path.join(folders["root"], "messenger_daily", "_checkpoint", "commits"))
