@@ -55,15 +55,21 @@ def time_between(start: dt.date, end_exclusive: dt.date, col: str = "time") -> C
     return (F.col(col) >= midnight(start)) & (F.col(col) < midnight(end_exclusive))
 
 
-def trailing_window(df: DataFrame, as_of: dt.date, days: int, col: str = "time") -> DataFrame:
-    """Rows whose day lies in ``[as_of - days, as_of - 1]``: the last ``days`` complete days.
+def between_days(
+    df: DataFrame, start: dt.date, end_exclusive: dt.date, col: str = "time"
+) -> DataFrame:
+    """Rows whose day lies in ``[start, end_exclusive)``.
 
     When the input is laid out by an ``event_date`` partition column, the same bounds are put on
-    it as well, so whole partitions outside the window are never listed or opened.
+    it as well, so whole partitions outside the range are never listed or opened.
     """
-    as_of = as_date(as_of)
-    start = days_before(as_of, days)
-    cond = time_between(start, as_of, col)
+    cond = time_between(start, end_exclusive, col)
     if "event_date" in df.columns:
-        cond = cond & F.col("event_date").between(F.lit(start), F.lit(days_before(as_of, 1)))
+        day = F.col("event_date")
+        cond = cond & (day >= F.lit(start)) & (day < F.lit(end_exclusive))
     return df.where(cond)
+
+
+def trailing_window(df: DataFrame, as_of: dt.date, days: int, col: str = "time") -> DataFrame:
+    """Rows whose day lies in ``[as_of - days, as_of - 1]``: the last ``days`` complete days."""
+    return between_days(df, days_before(as_of, days), as_date(as_of), col)

@@ -23,7 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.functions.dates import as_date, days_before, time_between
+from dailypulse.functions.dates import as_date, between_days, days_before
 from dailypulse.operators import activity, compare, reports
 from dailypulse.operators import requests as req
 from dailypulse.plans import catalog
@@ -43,8 +43,6 @@ class ReportDateMissing(RuntimeError):
     """The run's report date has no row to report; nothing was written."""
 
 
-
-
 def _text_rows(store: ReportStore, report: str, report_date: dt.date) -> DataFrame:
     return (
         store.read_text()
@@ -155,8 +153,7 @@ def _requested_span(runs: DataFrame, before: int) -> tuple[dt.date, dt.date] | N
 def _events_in(df: DataFrame, span: tuple[dt.date, dt.date] | None) -> DataFrame:
     if span is None:
         return df.limit(0)
-    lo, hi_as_of = span
-    return df.where(time_between(lo, hi_as_of))
+    return between_days(df, *span)
 
 
 def feed_report_backfill(

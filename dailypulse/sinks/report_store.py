@@ -1,42 +1,24 @@
 """The published-report store: a text table and a chart table, both keyed by report and date.
 
-Both tables are Parquet datasets partitioned by ``(report, report_date)`` and written with
-dynamic partition overwrite, so publishing replaces exactly the partitions of the keys it writes:
-a rerun leaves one copy and every other report and date is untouched. Spark stages the new files
-and swaps each partition directory at job commit, so a stopped write never leaves old and new
-rows of a key side by side.
-
-The chart is written before the text; a text row is therefore the marker that a report is
-complete.
+Each publication is written into a folder of its own, beside the earlier ones, and a one-row
+record of it comes last. Readers see recorded publications only, and of each report and date the
+newest. So a stopped write changes nothing, and a rerun leaves one copy while all other reports
+and dates stay as they were.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-TEXT_SCHEMA = T.StructType(
-    [
-        T.StructField("body", T.StringType()),
-        T.StructField("published_at", T.TimestampNTZType()),
-        T.StructField("report", T.StringType()),
-        T.StructField("report_date", T.DateType()),
-    ]
-)
 
-CHART_SCHEMA = T.StructType(
-    [
-        T.StructField("event_date", T.DateType()),
-        T.StructField("panel", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-        T.StructField("report", T.StringType()),
-        T.StructField("report_date", T.DateType()),
-    ]
+TEXT_SCHEMA = "report string, report_date date, body string, published_at timestamp_ntz"
+CHART_SCHEMA = (
+    "report string, report_date date, event_date date, panel string, metric string, value double"
 )
 
 KEYS = ["report", "report_date"]
@@ -51,7 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint directory, the cluster's shared scratch folder.
 
     Read from the running context, else from ``spark.checkpoint.dir``. When the session has
-    neither (a local run), one is set under the warehouse directory.
+    neither, a local run gets one under the warehouse directory; on a cluster that folder may lie
+    on one machine only, so the run fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -64,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured
     current = sc.getCheckpointDir()
     if current is None:
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines share")
         default = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "dailypulse-checkpoints")
         sc.setCheckpointDir(configured or default)
         current = sc.getCheckpointDir()
@@ -76,8 +61,6 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.text_path = os.path.join(root, "report_text")
-        self.chart_path = os.path.join(root, "report_chart")
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "ReportStore":
@@ -87,47 +70,61 @@ class ReportStore:
             root = os.path.join(shared_dir(spark), f"dailypulse-store-{uuid.uuid4().hex}")
         return cls(spark, root)
 
-    def _read(self, path: str, schema: T.StructType, cols: list[str]) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            df = self.spark.createDataFrame([], schema)
-        return df.select(*cols)
+    def _folder(self, table: str, publication: str = "") -> str:
+        return os.path.join(self.root, table, publication and f"publication={publication}")
+
+    def _recorded(self, table: str, schema: str) -> DataFrame:
+        """Rows of ``table`` from complete publications, with the column ``publication``.
+
+        The names of these, a few a day, are looked up at once and pick the folders to read.
+        """
+
+        def read(name: str, columns: str) -> DataFrame:
+            columns = f"{columns}, publication string"
+            try:
+                return self.spark.read.schema(columns).parquet(self._folder(name))
+            except AnalysisException as missing:
+                if missing.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return self.spark.createDataFrame([], columns)
+
+        complete = read("complete", "completed_at timestamp_ntz").select("publication").collect()
+        names = [row.publication for row in complete]
+        return read(table, schema).where(F.col("publication").isin(names))
+
+    def _newest_text(self) -> DataFrame:
+        newest = F.max("publication").over(Window.partitionBy(*KEYS))
+        text = self._recorded("text", TEXT_SCHEMA).withColumn("newest", newest)
+        return text.where(F.col("publication") == F.col("newest"))
 
     def read_text(self) -> DataFrame:
         """Every published text row: ``report, report_date, body, published_at``."""
-        return self._read(self.text_path, TEXT_SCHEMA, TEXT_COLUMNS)
+        return self._newest_text().select(*TEXT_COLUMNS)
 
     def read_chart(self) -> DataFrame:
-        """Every published chart row: ``report, report_date, event_date, panel, metric, value``."""
-        return self._read(self.chart_path, CHART_SCHEMA, CHART_COLUMNS)
-
-    @staticmethod
-    def _replace(df: DataFrame, path: str) -> None:
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*KEYS)
-            .parquet(path)
+        """The chart rows published with the texts: ``report, report_date, event_date, panel,
+        metric, value``."""
+        chart = self._recorded("chart", CHART_SCHEMA)
+        return chart.join(self._newest_text(), [*KEYS, "publication"], "left_semi").select(
+            *CHART_COLUMNS
         )
 
-    def write_chart(self, chart: DataFrame) -> None:
-        """Replace the chart rows of every ``(report, report_date)`` present in ``chart``."""
-        self._replace(chart.select(*CHART_COLUMNS), self.chart_path)
+    def publish(self, text: DataFrame, chart: DataFrame | None = None) -> None:
+        """Replace the text and chart of every ``(report, report_date)`` in ``text``.
 
-    def write_text(self, text: DataFrame) -> None:
-        """Replace the text rows of every key in ``text``; ``published_at`` is set if absent."""
+        ``published_at`` is set if absent.
+        """
+        publication = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # sorts by time
         if "published_at" not in text.columns:
             text = text.withColumn("published_at", F.localtimestamp())
-        self._replace(text.select(*TEXT_COLUMNS), self.text_path)
-
-    def publish(self, text: DataFrame, chart: DataFrame) -> None:
-        """Chart first, then text, each replacing only its own keys."""
-        self.write_chart(chart)
-        self.write_text(text)
+        if chart is not None:
+            chart.select(*CHART_COLUMNS).write.parquet(self._folder("chart", publication))
+        text.select(*TEXT_COLUMNS).write.parquet(self._folder("text", publication))
+        record = self.spark.range(1, numPartitions=1).select(
+            F.localtimestamp().alias("completed_at")
+        )
+        record.write.parquet(self._folder("complete", publication))
 
     def import_archive(self, archive: DataFrame) -> None:
         """Load previously published rows as they are, repeats and bodies byte for byte."""
-        self.write_text(archive.select(*TEXT_COLUMNS))
+        self.publish(archive)

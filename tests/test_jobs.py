@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from dailypulse.operators import activity, compare, reports
 from dailypulse.plans import jobs
-from dailypulse.sinks.report_store import ReportStore
+from dailypulse.sinks.layout import write_by_day
+from dailypulse.sinks.report_store import ReportStore, shared_dir
 from dailypulse.sources.tables import EventTables, read_archive, read_requests, table_path
 from tests import fixtures
 
@@ -50,6 +52,66 @@ def test_rerun_keeps_other_reports_and_dates(spark, events, scratch_dir):
     }
 
 
+@pytest.mark.parametrize("stopped_at", ["chart", "text", "complete"])
+def test_stopped_publication_leaves_the_earlier_one(spark, scratch_dir, monkeypatch, stopped_at):
+    store = ReportStore(spark, scratch_dir)
+    text = "SELECT 'feed' report, DATE'2026-05-31' report_date, '{0}' body"
+    chart = (
+        "SELECT 'feed' report, DATE'2026-05-31' report_date, DATE'2026-05-30' event_date, "
+        "'views' panel, 'views' metric, {0}D value"
+    )
+    store.publish(spark.sql(text.format("1")), spark.sql(chart.format("1")))
+    folder = ReportStore._folder
+
+    def stop(self, table, publication=""):
+        if publication and table == stopped_at:
+            raise KeyboardInterrupt
+        return folder(self, table, publication)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(ReportStore, "_folder", stop)
+        with pytest.raises(KeyboardInterrupt):
+            store.publish(spark.sql(text.format("2")), spark.sql(chart.format("2")))
+    assert [r.body for r in store.read_text().collect()] == ["1"]
+    assert [r.value for r in store.read_chart().collect()] == [1.0]
+    store.publish(spark.sql(text.format("3")), spark.sql(chart.format("3")))
+    assert [r.body for r in store.read_text().collect()] == ["3"]
+    assert [r.value for r in store.read_chart().collect()] == [3.0]
+
+
+def test_daily_runs_into_one_store_keep_each_others_reports(spark, sf001, scratch_dir):
+    archived = read_archive(spark, table_path(sf001, "report_archive"))
+    old = {r.body for r in archived.where(F.col("report_date") == F.lit(D)).collect()}
+    spark.conf.set("dailypulse.store", scratch_dir)
+    try:
+        jobs.publish_report_query(spark, sf001)
+        spark.conf.set("dailypulse.as_of", "2026-05-31")
+        rows = jobs.publish_report_query(spark, sf001).collect()
+    finally:
+        spark.conf.unset("dailypulse.store")
+        spark.conf.unset("dailypulse.as_of")
+    for day in (D, dt.date(2026, 5, 30)):
+        found = [r for r in rows if r.report_date == day]
+        assert sorted(r.report for r in found) == ["app", "feed"]
+        assert not old & {r.body for r in found}
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = SimpleNamespace(get=lambda key, default=None: default)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_dir(SimpleNamespace(conf=conf, sparkContext=context))
+
+
+def test_backfill_opens_only_the_days_it_needs(spark, sf001, scratch_dir):
+    write_by_day(EventTables.load(spark, sf001).feed, scratch_dir)
+    feed = spark.read.parquet(scratch_dir)
+    rows = jobs._events_in(feed, (dt.date(2026, 5, 1), dt.date(2026, 5, 4)))
+    assert rows.select("event_date").distinct().count() == 3
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
 def test_job_fails_before_writing_when_the_day_is_missing(spark, events, scratch_dir):
     store = ReportStore(spark, scratch_dir)
     with pytest.raises(jobs.ReportDateMissing):
