@@ -36,16 +36,16 @@ _PROBES = 2  # shared lists that a pair must show before its texts are compared
 
 
 class WordHashes(dict):
-    """Remembers the 64-bit hash of each word, of at most ``remember`` words."""
+    """Remembers the 64-bit hash of each word, as bytes, of at most ``remember`` words."""
 
     def __init__(self, remember: int = 400_000):
         super().__init__()
         self.remember = remember
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= self.remember:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
+        self[word] = value = xxhash.xxh64_digest(word)
         return value
 
 
@@ -60,13 +60,14 @@ def shingles(text: str | None) -> np.ndarray:
     words = (text or "").encode().lower().split()
     if not words:
         return np.empty(0, dtype=np.uint64)
-    hashed = np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashed = np.frombuffer(b"".join(map(_hashes.__getitem__, words)), np.uint64)
     size = min(SHINGLE_WORDS, len(words))
     joined = np.full(len(words) - size + 1, size, dtype=np.uint64)
     for i in range(size):
         joined = (joined ^ hashed[i : i + len(joined)]) * _PRIME
         joined ^= joined >> np.uint64(29)
-    return np.unique(joined)
+    joined.sort()
+    return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
 def least_overlap(n: int, m: int) -> int:
