@@ -17,13 +17,19 @@ _NOTICE = (
 )
 
 
+def _mostly_capitals(line: Column) -> Column:
+    """Whether capitals are over half of the letters: many scripts have none, but quote acronyms."""
+    capitals, letters = (F.regexp_count(line, F.lit(x)) for x in (r"\p{Lu}", r"\p{L}"))
+    return (capitals * 2 > letters) & line.rlike(r"\p{L}{2}.*\p{L}{2}")
+
+
 def line_fails(line: Column) -> Column:
     """Whether a line is junk: symbols, navigation, shouting, boilerplate or unpunctuated text."""
     size = F.length(line)
     return (
         (F.regexp_count(line, F.lit(_SYMBOL)) * 15 > size)
         | line.rlike(r"\|[^|]*\|[^|]*\|")
-        | ((size >= 20) & (line == F.upper(line)) & line.rlike(r"\p{L}{2}.*\p{L}{2}"))
+        | ((size >= 20) & (line == F.upper(line)) & _mostly_capitals(line))
         | ((size < 200) & line.rlike(_NOTICE))
         | ((size > 400) & ~line.rlike("[.!?,;:。，।؟]"))
     )

@@ -78,6 +78,24 @@ def test_junk_lines_go_and_junk_texts_are_rejected(spark):
     assert verdicts[1].cleaned == story
 
 
+def test_scripts_without_capitals_are_not_shouting(spark):
+    """Sentences made up for this test, the first with an acronym in Latin capitals."""
+    sentences = [
+        "أعلنت وكالة NASA اليوم أن المركبة وصلت إلى القمر بعد رحلة طويلة.",
+        "הנהר זורם ליד הטחנה הישנה והטוחן סופר את השקים בכל ערב.",
+        "नदी पुरानी चक्की के पास बहती है और चक्कीवाला हर शाम बोरियाँ गिनता है।",
+        "강은 오래된 방앗간 옆을 흐르고 주인은 매일 저녁 자루를 세어 봅니다.",
+    ]
+    shouts = ["BUY NOW AND SAVE A LOT OF MONEY", "КУПИТЕ СЕЙЧАС И СЭКОНОМЬТЕ"]
+    docs = spark.createDataFrame([(x,) for x in sentences + shouts], "text string")
+    rows = quality_rules.apply_quality_rules(docs, min_words=5).collect()
+    assert {row.text: row.verdict.cleaned for row in rows} == {
+        **{x: x for x in sentences},
+        **{x: "" for x in shouts},
+    }
+    assert {row.text for row in rows if row.verdict.kept} == set(sentences)
+
+
 def test_urls(spark):
     pages = spark.createDataFrame(
         [
