@@ -15,6 +15,8 @@ _NOTICE = (
     r"(?i)\b(?:accept (?:all )?cookies|enable javascript|privacy policy|terms of (?:use|service)"
     r"|click here|sign (?:in|up)|log ?in|subscribe (?:now|to)|back to top|all rights reserved)\b"
 )
+# With one letter a line (e: like a menu's entry, _: blank), those with two more such lines close by.
+_MENU = "e(?=_{0,2}e_{0,2}e)|(?<=e_{0,2})e(?=_{0,2}e)|(?<=e_{0,2}e_{0,2})e"
 
 
 def _mostly_capitals(line: Column) -> Column:
@@ -35,6 +37,25 @@ def line_fails(line: Column) -> Column:
     )
 
 
+def without_junk(lines: Column) -> Column:
+    """``lines`` but those that fail alone and menus with an entry a line.
+
+    An entry is short, starts with a letter and has no closing punctuation. So do headings, hence
+    it takes three together, with at most two blank lines between them.
+    """
+
+    def kind(line: Column) -> Column:
+        entry = line.rlike(r"^[^\p{L}\p{N}]*\p{L}") & ~line.rlike(r"\p{Po}[\p{Pe}\p{Pf}\s]*$")
+        blank = ~line.rlike("[^ \t-\r]")
+        return F.when(blank, "_").when((F.length(line) <= 30) & entry, "e").otherwise("x")
+
+    kinds = F.regexp_replace(F.array_join(F.transform(lines, kind), ""), _MENU, "m")
+    good = F.zip_with(
+        lines, F.split(kinds, ""), lambda line, k: F.when((k != "m") & ~line_fails(line), line)
+    )
+    return F.array_compact(good)
+
+
 def apply_quality_rules(
     docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, max_lost_percent: int = 40
 ) -> DataFrame:
@@ -73,7 +94,7 @@ def apply_quality_rules(
     )
     n_repeat_words = F.coalesce(F.aggregate(covered, F.lit(0), lambda a, b: a + b), F.lit(0))
 
-    rows = rows.withColumn("good", F.filter("lines", lambda line: ~line_fails(line)))
+    rows = rows.withColumn("good", without_junk(F.col("lines")))
     with_word = F.filter("lines", lambda line: line.rlike("[^ \t-\r]"))
     counts = {
         "n_words": F.col("n"),

@@ -96,6 +96,22 @@ def test_scripts_without_capitals_are_not_shouting(spark):
     assert {row.text for row in rows if row.verdict.kept} == set(sentences)
 
 
+def test_menus_with_an_entry_a_line_go_but_headings_stay(spark):
+    """Pages made up for this test."""
+    menu = [f"{a} {b}" for a in ("Our", "All", "New", "Top") for b in "news shops jobs films".split()]
+    story = "The mill\n\nBy the river\n" + "\n".join(
+        f"Day{i} brought rain{i * i}, and wind{i + 40} came later{i}." for i in range(30)
+    )
+    texts = ["\n".join(menu * 2), "\n\n".join(menu), story, "\n".join([*menu[:3], story[10:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality_rules.apply_quality_rules(docs, min_words=20, max_repeat_percent=100).collect()
+    verdicts = {row.doc_id: row.verdict for row in rows}
+    assert [verdicts[i].kept for i in range(4)] == [False, False, True, True]
+    assert verdicts[0].cleaned == "" and verdicts[1].cleaned.strip() == ""
+    assert verdicts[2].cleaned == story
+    assert not any(entry in verdicts[3].cleaned for entry in menu)
+
+
 def test_urls(spark):
     pages = spark.createDataFrame(
         [
