@@ -1,8 +1,9 @@
 """Format conversations as training texts that fit a token budget; DataFrame functions only.
 
 Prefix sums of the turns' tokens place each turn in a window, so that a conversation of any length
-is split without being gathered. Each window opens with the conversation's system turn and the last
-turns before it, as context that carries no loss: every answer is learned exactly once.
+is split without being gathered. One that fits the budget stays whole. Otherwise, each window opens
+with the conversation's system turn and the last turns before it, at least one, as context that
+carries no loss: every answer is learned exactly once, and after the turn that it answers.
 """
 
 from __future__ import annotations
@@ -31,6 +32,24 @@ def estimated_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{M}]{1,5}|\p{N}{1,3}|[^\s\p{L}\p{M}\p{N}]"))
 
 
+def _within(turns: Column, budget: int) -> Column:
+    """A window's ``turns`` as one list or, beyond ``budget``, two: the last turn goes to the second.
+
+    There it follows the system turn and the turn before it, both as context.
+    """
+    system = F.filter(turns, lambda t: t["opens"])
+    rest = F.filter(turns, lambda t: ~t["opens"])
+    n = F.size(rest)
+    tokens = F.aggregate(rest, F.lit(0).cast("long"), lambda total, t: total + t["tokens"])
+    context = F.transform(
+        F.concat(system, F.slice(rest, -2, 1)), lambda t: t.withField("context", F.lit(True))
+    )
+    split = F.array(
+        F.concat(system, F.slice(rest, F.lit(1), n - 1)), F.concat(context, F.slice(rest, -1, 1))
+    )
+    return F.when((n > 1) & (tokens > budget), split).otherwise(F.array(turns))
+
+
 def format_conversations(
     conversations: DataFrame, budget: int = 4096, history: int = 512
 ) -> DataFrame:
@@ -81,33 +100,42 @@ def format_conversations(
         "answer_at",
         "answer_length",
         "total",
+        "tokens",
         (F.col("tokens_before") + F.coalesce(F.sum("tokens").over(before), F.lit(0))).alias("at"),
         (F.col("chars_before") + F.coalesce(F.sum("chars").over(before), F.lit(0))).alias("place"),
     )
 
-    stride = (budget - history) // 2
+    # A stride beyond its end keeps a conversation that fits in one window.
+    fits = F.col("total") <= budget
+    stride = F.when(fits, budget + history + 1).otherwise((budget - history) // 2)
     own = F.floor(F.col("at") / stride)
+    following = F.floor((F.col("at") + F.col("tokens")) / stride)  # the next turn's own window
     opens = (F.col("place") == 0) & (F.col("role") == "system")
     near_next = F.col("at") >= (own + 1) * stride - history
     windows = (
         F.when(opens, F.sequence(F.lit(0).cast("long"), F.floor(F.col("total") / stride)))
+        .when(following > own, F.array(own, following))
         .when(near_next, F.array(own, own + 1))
         .otherwise(F.array(own))
     )
     spread = placed.withColumn("own", own).withColumn("window", F.explode(windows))
     turn = F.struct("place", "piece", (F.col("own") < F.col("window")).alias("context"), "answer_at",
-                    "answer_length")
+                    "answer_length", "tokens", opens.alias("opens"))
     grouped = (
         spread.groupBy("conv_id", "window")
-        .agg(
-            F.sort_array(F.collect_list(turn)).alias("turns"),
-            # Turns but a repeated system turn stand in the text as they stood next to each other.
-            F.min(F.when(~opens | (F.col("window") == 0), F.col("place"))).alias("first"),
-            F.max(F.when(opens & (F.col("window") > 0), F.length("piece"))).alias("system"),
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+        .select("conv_id", "window", F.posexplode(_within(F.col("turns"), budget)))
+        .select(
+            "conv_id",
+            (F.col("window") * 2 + F.col("pos")).alias("window"),
+            F.col("col").alias("turns"),
         )
         .where(F.exists("turns", lambda t: ~t["context"]))
     )
-    shift = F.coalesce("system", F.lit(0)) - F.col("first") + 1
+    # Turns but a repeated system turn stand in the text as they stood next to each other.
+    system = F.get(F.filter("turns", lambda t: t["opens"] & t["context"]), F.lit(0))["piece"]
+    first = F.get(F.filter("turns", lambda t: ~(t["opens"] & t["context"])), F.lit(0))["place"]
+    shift = F.coalesce(F.length(system), F.lit(0)) - first + 1
     answers = F.filter("turns", lambda t: ~t["context"] & t["answer_at"].isNotNull())
     return grouped.select(
         "conv_id",

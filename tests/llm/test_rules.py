@@ -197,6 +197,31 @@ def test_chat_windows_teach_each_answer_once(spark):
     assert all(row.n_context >= 2 for row in first[1:])
 
 
+def test_chat_windows_keep_what_an_answer_needs(spark):
+    """Made-up conversations: one just fits the budget, one is a token longer, one has long turns."""
+    talk = [("user", "assistant")[i % 2] for i in range(10)]
+    rows = [(1, i, role, "a " * 95) for i, role in enumerate(talk)]
+    rows += [(2, i, role, "a " * (95 + (i == 9))) for i, role in enumerate(talk)]
+    rows += [(3, i, role, f"{i} " * (20, 240, 490, 480, 30)[i % 5]) for i, role in enumerate(talk * 9)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = chat_format.format_conversations(table, 1000, 100).collect()
+    assert [row.n_context for row in windows if row.conv_id == 1] == [0]
+    for conv_id in (2, 3):
+        own = sorted((row for row in windows if row.conv_id == conv_id), key=lambda r: r.window)
+        assert len(own) > 1 and own[0].n_context == 0
+        assert all(row.n_context >= 1 for row in own[1:])
+        said = [text for conv, _, _, text in rows if conv == conv_id]
+        done = 0
+        for row in own:
+            shown = re.findall(r"<\|im_start\|>\w+\n(.*?)<\|im_end\|>", row.text)
+            assert shown == said[done - row.n_context : done - row.n_context + len(shown)]
+            assert sum(len(text.split()) + 5 for text in shown) <= 1000
+            done += len(shown) - row.n_context
+            for answer in row.loss:
+                assert row.text[answer.start - 1 :][: answer.length] in said
+        assert done == len(said)
+
+
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert queries.conversation_digests(empty).collect() == []
