@@ -1,8 +1,8 @@
 """Find licence notices in whole texts by ordered signature rules.
 
 Texts are reduced to lower-case words with one space between them. Each rule is a regular
-expression over such words with a keyword that every match holds, and runs only on texts with its
-keyword. Where findings overlap, rules of higher priority win, and a finding that lies within a
+expression over such words with a keyword that every match holds, alone or with a version, and runs
+only on texts with its keyword. Where findings overlap, rules of higher priority win, and a finding that lies within a
 kept one is dropped: the name within a grant, or "gpl" within "lgpl".
 """
 
@@ -144,8 +144,14 @@ def _rules() -> dict[bytes, list[Rule]]:
 
 
 RULES = _rules()
+# Words that hold a keyword with a version, as in "gplv3".
+_VERSIONED = {
+    f"{keyword}v{i}".encode(): keyword.encode()
+    for keyword in ("gpl", "lgpl", "agpl")
+    for i in range(10)
+}
 _PHRASES = [(phrase.split()[0].encode(), f" {phrase} ".encode(), x) for phrase, x in PHRASES.items()]
-_KEYWORDS = frozenset(RULES) | {first for first, _, _ in _PHRASES}
+_KEYWORDS = frozenset(RULES) | frozenset(_VERSIONED) | {first for first, _, _ in _PHRASES}
 # Lower-cases A-Z; every other ASCII character but digits and a-z separates words.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -159,6 +165,7 @@ def find_licenses(text: str | None) -> Findings:
     present = _KEYWORDS.intersection(words)
     if not present:
         return Findings(len(words), 0, None, None, [], [], 0.0)
+    present = {_VERSIONED.get(word, word) for word in present}
     joined = b" " + b" ".join(words) + b" "
 
     starts, phrase_labels = [], set()

@@ -22,6 +22,8 @@ from tests.llm.conftest import ODD_TEXTS
         ("ALL RIGHTS\nRESERVED", ["reserved"], ["reserved"]),
         ("all rights are reserved; bcc by post", [], []),
         ("Released under the MIT License.", [], ["mit"]),
+        ("Licensed under GPLv3", [], ["gpl"]),
+        ("LGPLv2.1 or AGPLv3", [], ["agpl", "lgpl"]),
     ],
 )
 def test_license_labels(text, phrases, labels):
