@@ -80,11 +80,76 @@ NAMES = [
     ("public-domain", "domain", r"public domain"),
 ]
 
+# label, keyword in every match, the licence's SPDX identifiers as words
+IDENTIFIERS = [
+    ("apache", "apache", r"apache \d \d"),
+    ("mit", "mit", r"mit(?: cmu| feh| modern variant)?"),
+    ("mit-0", "mit", r"mit 0"),
+    ("bsd", "bsd", r"bsd (?:1|4) clause"),
+    ("bsd", "0bsd", r"0bsd"),
+    ("bsd-2-clause", "bsd", r"bsd 2 clause(?: patent| views)?"),
+    ("bsd-3-clause", "bsd", r"bsd 3 clause(?: clear| lbnl)?"),
+    ("isc", "isc", r"isc"),
+    ("boost", "bsl", r"bsl 1 0"),
+    ("unlicense", "unlicense", r"unlicense"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("gpl", "gpl", r"gpl \d \d(?: only| or later)?"),
+    ("lgpl", "lgpl", r"lgpl \d \d(?: only| or later)?"),
+    ("agpl", "agpl", r"agpl \d \d(?: only| or later)?"),
+    ("gfdl", "gfdl", r"gfdl \d \d(?: only| or later)?"),
+    ("mpl", "mpl", r"mpl \d \d"),
+    ("epl", "epl", r"epl \d \d"),
+    ("eupl", "eupl", r"eupl \d \d"),
+    ("cddl", "cddl", r"cddl \d \d"),
+    ("cpl", "cpl", r"cpl 1 0"),
+    ("ms-pl", "pl", r"ms pl"),
+    ("ms-rl", "rl", r"ms rl"),
+    ("artistic", "artistic", r"artistic \d \d"),
+    ("ofl", "ofl", r"ofl \d \d"),
+    ("odbl", "odbl", r"odbl 1 0"),
+    ("odc-by", "odc", r"odc by 1 0"),
+    ("cc0", "cc0", r"cc0 1 0"),
+    ("cc-by", "cc", r"cc by \d \d"),
+    ("cc-by-sa", "sa", r"cc by sa \d \d"),
+    ("cc-by-nd", "nd", r"cc by nd \d \d"),
+    ("cc-by-nc", "nc", r"cc by nc \d \d"),
+    ("cc-by-nc-sa", "nc", r"cc by nc sa \d \d"),
+    ("cc-by-nc-nd", "nc", r"cc by nc nd \d \d"),
+]
+# Those that mean something else in other texts: "available under X11", "distributed under Python".
+TAG_IDENTIFIERS = [
+    ("mit", "x11", r"x11"),
+    ("zlib", "zlib", r"zlib(?: acknowledgement)?"),
+    ("python", "python", r"python 2 0(?: 1)?"),
+    ("python", "psf", r"psf 2 0"),
+    ("php", "php", r"php 3 0\d?"),
+    ("ruby", "ruby", r"ruby"),
+    ("openssl", "openssl", r"openssl"),
+    ("postgresql", "postgresql", r"postgresql"),
+]
+# label, keyword in every match, short names that say a licence only where one is granted
+SHORT_NAMES = [
+    ("mpl", "mpl", r"mpl(?:v\d)?"),
+    ("epl", "epl", r"epl(?:v\d)?"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl"),
+    ("ofl", "ofl", r"(?:sil )?ofl"),
+    ("odbl", "odbl", r"odbl"),
+]
+
+GRANT = (
+    r"(?:licen[cs]ed|released|distributed|published|available|provided|offered) under "
+    r"(?:(?:a|an|the|terms|conditions|of|and) )*"
+)
+# An SPDX tag up to the identifier in question, which others can precede: "MIT OR Apache-2.0".
+_ANY = "|".join(pattern for _, _, pattern in IDENTIFIERS + TAG_IDENTIFIERS)
+TAG = (
+    r"spdx licen[cs]e identifier"
+    rf"(?: (?:{_ANY})(?: with(?: [a-z\d]+){{1,6}}?)? (?:and|or))*"
+)
+
 # How licence names are used: priority (smaller wins), how surely it licenses the text, pattern.
 FORMS = [
-    (0, 1.0, r"spdx licen[cs]e identifier {name}"),
-    (1, 0.95, r"(?:licen[cs]ed|released|distributed|published|available|provided|offered) under "
-              r"(?:(?:a|an|the|terms|conditions|of|and) )*{name}"),
+    (1, 0.95, GRANT + "{name}"),
     (2, 0.9, r"(?:dedicated|released|placed) (?:in|to|into) the {name}"),
     (3, 0.8, r"(?:subject to|governed by|covered by|see) (?:(?:the|terms|of) )*{name}"),
     (4, 0.5, r"{name}"),
@@ -95,7 +160,7 @@ NOTICES = [
     ("reserved", "reserved", 3, 0.8, r"all rights reserved"),
     ("reserved", "reproduced", 3, 0.8, r"(?:may not|not to) be (?:copied or )?reproduced"),
     ("reserved", "permission", 3, 0.8, r"without (?:the )?(?:prior )?(?:written )?permission of"),
-    ("copyright", "copyright", 5, 0.4, r"copyright (?:c )?(?:\d{4} )+"),
+    ("copyright", "copyright", 5, 0.4, r"copyright(?: c| ©)?(?: \d{4})+"),
     ("proprietary", "proprietary", 3, 0.8, r"proprietary and confidential"),
     ("mit", "permission", 1, 0.95, r"permission is hereby granted free of charge to any person"),
     ("bsd", "redistribution", 1, 0.95, r"redistribution and use in source and binary forms"),
@@ -107,7 +172,7 @@ class Rule(NamedTuple):
     label: str
     priority: int
     certainty: float
-    pattern: re.Pattern[bytes]
+    pattern: re.Pattern[bytes]  # with a group, only that is the finding
 
 
 class Findings(NamedTuple):
@@ -139,7 +204,11 @@ def _rules() -> dict[bytes, list[Rule]]:
         for priority, certainty, form in FORMS:
             add(keyword, label, priority, certainty, form.format(name=f"(?:{name})"))
     for label, keyword, priority, certainty, pattern in NOTICES:
-        add(keyword, label, priority, certainty, pattern.rstrip())
+        add(keyword, label, priority, certainty, pattern)
+    for label, keyword, name in IDENTIFIERS + TAG_IDENTIFIERS:
+        add(keyword, label, 0, 1.0, f"{TAG}( (?:{name}))")
+    for label, keyword, name in IDENTIFIERS + SHORT_NAMES:
+        add(keyword, label, 1, 0.95, f"{GRANT}(?:{name})")
     return dict(rules)
 
 
@@ -147,7 +216,7 @@ RULES = _rules()
 # Words that hold a keyword with a version, as in "gplv3".
 _VERSIONED = {
     f"{keyword}v{i}".encode(): keyword.encode()
-    for keyword in ("gpl", "lgpl", "agpl")
+    for keyword in ("gpl", "lgpl", "agpl", "mpl", "epl")
     for i in range(10)
 }
 _PHRASES = [(phrase.split()[0].encode(), f" {phrase} ".encode(), x) for phrase, x in PHRASES.items()]
@@ -177,9 +246,10 @@ def find_licenses(text: str | None) -> Findings:
             at = joined.find(phrase, at + 1)
 
     found = [
-        (rule.priority, match.start() - match.end(), match.start(), rule)
+        (rule.priority, match.start(group) - match.end(group), match.start(group), rule)
         for keyword in present & RULES.keys()
         for rule in RULES[keyword]
+        for group in [rule.pattern.groups]
         for match in rule.pattern.finditer(joined)
     ]
     kept: list[tuple[int, int, Rule]] = []

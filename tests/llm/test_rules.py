@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from re import _constants as sre
+from re._parser import parse as sre_parse
 
 import pytest
 from pyspark.sql import functions as F
 
-from dailypulse.llm import chat_format, queries, quality_rules, url_filter
+from dailypulse.llm import chat_format, licenses, queries, quality_rules, url_filter
 from dailypulse.llm.licenses import find_licenses, license_findings
 from tests.llm.conftest import ODD_TEXTS
 
@@ -23,6 +25,23 @@ from tests.llm.conftest import ODD_TEXTS
         ("all rights are reserved; bcc by post", [], []),
         ("Released under the MIT License.", [], ["mit"]),
         ("Licensed under GPLv3", [], ["gpl"]),
+        ("Copyright (c) 2020 Acme", [], ["copyright"]),
+        ("Copyright © 2019-2021 Acme", [], ["copyright"]),
+        ("Licensed under MIT", [], ["mit"]),
+        ("Licensed under the MPL", [], ["mpl"]),
+        ("SPDX-License-Identifier: MIT", [], ["mit"]),
+        ("SPDX-License-Identifier: MIT-0", [], ["mit-0"]),
+        ("SPDX-License-Identifier: ISC", [], ["isc"]),
+        ("SPDX-License-Identifier: MPL-2.0", [], ["mpl"]),
+        ("SPDX-License-Identifier: EPL-2.0", [], ["epl"]),
+        ("SPDX-License-Identifier: Unlicense", [], ["unlicense"]),
+        ("SPDX-License-Identifier: (Apache-2.0 OR MIT)", [], ["apache", "mit"]),
+        (
+            "SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note OR BSD-3-Clause AND Zlib",
+            [],
+            ["bsd-3-clause", "gpl", "zlib"],
+        ),
+        ("Available under X11, with a mit of wool", [], []),
         ("LGPLv2.1 or AGPLv3", [], ["agpl", "lgpl"]),
     ],
 )
@@ -32,6 +51,36 @@ def test_license_labels(text, phrases, labels):
     assert (found.score > 0) == bool(labels)
 
 
+def _forms(parsed) -> list[str]:
+    """Texts that a parsed pattern matches: each choice is taken, repeated parts occur 0 to 2 times."""
+    texts = [""]
+    for kind, value in parsed:
+        if kind is sre.LITERAL:
+            more = [chr(value)]
+        elif kind is sre.IN:
+            more = ["3"] if value[0][0] is sre.CATEGORY else [chr(x) for _, x in value]
+        elif kind is sre.BRANCH:
+            more = [text for branch in value[1] for text in _forms(branch)]
+        elif kind is sre.SUBPATTERN:
+            more = _forms(value[3])
+        elif kind in (sre.MAX_REPEAT, sre.MIN_REPEAT):
+            low, high, part = value
+            more = [text * n for n in {low, min(high, max(low, 1))} for text in set(_forms(part))]
+        else:
+            assert kind is sre.ASSERT, kind
+            more = [""]
+        texts = [a + b for a in texts for b in more]
+    return texts
+
+
+def test_every_license_rule_fires_on_each_of_its_forms():
+    rules = {rule for rules in licenses.RULES.values() for rule in rules}
+    for rule in rules:
+        pattern = rule.pattern.pattern.decode().replace(licenses.TAG, "spdx license identifier")
+        for text in _forms(sre_parse(pattern)):
+            assert rule.label in find_licenses(text).labels, (rule, text)
+
+
 def test_license_positions_and_odd_rows(odd_docs):
     found = find_licenses("Cc by, then CC-BY and all rights reserved")
     assert (found.n_words, found.n_phrases, found.first_word, found.last_word) == (9, 3, 0, 6)
