@@ -2,7 +2,9 @@
 
 Site names are words run together. A unigram model of the pages' own words splits them at the most
 likely places (Viterbi), and naive Bayes scores the parts. It learns from the pages that a rule
-decides, and judges the others.
+decides, and judges the others. What only tells which pages the rules cover is left out, so that
+names decide: the words that rules test, numbers, codes of languages and countries, and the share
+of blocked pages.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PARTS = re.compile(r"[^\W\d_]+|\d+")
+_NO_NAME = re.compile(r"[a-z]{1,2}|\d+")  # codes, as of languages, and numbers
 _LONGEST = 20  # letters of a word
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,12 +77,19 @@ def word_costs(texts: DataFrame, column: str, max_words: int = 50_000) -> dict[s
     return {row["word"]: -log(row["count"] / total) for row in rows}
 
 
+def url_parts(host: str, path: str) -> list[tuple[str, str]]:
+    """Runs of letters or digits, each with "host" or "path" before it."""
+    texts = (("host", host), ("path", path.lower()))
+    return [(kind, part) for kind, text in texts for part in _PARTS.findall(text)]
+
+
 @dataclass
 class Splitter:
     """Splits run-together words by the least total cost; letters outside any word stand alone."""
 
     costs: dict[str, float]
     letter_cost: float = 25.0
+    left_out: frozenset[tuple[str, str]] = frozenset()  # "host" or "path", and a whole part of it
 
     def split(self, name: str) -> list[str]:
         best, back = [0.0], [0]
@@ -98,12 +108,11 @@ class Splitter:
         return words[::-1]
 
     def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path, told apart by a prefix; numbers count by their length."""
+        """Words of host and path, told apart by a prefix; codes and numbers are left out."""
         out = []
-        for kind, text in (("host", host), ("path", path.lower())):
-            for part in _PARTS.findall(text):
-                words = [f"#{min(len(part), 9)}"] if part[0].isdigit() else self.split(part)
-                out += [f"{kind}:{word}" for word in words]
+        for kind, part in url_parts(host, path):
+            if (kind, part) not in self.left_out and not _NO_NAME.fullmatch(part):
+                out += [f"{kind}:{word}" for word in self.split(part)]
         return out
 
 
@@ -132,7 +141,7 @@ class NaiveBayes:
 def _fit(judged: DataFrame, splitter: Splitter) -> NaiveBayes:
     """Learn from the URLs that a rule decides, all of them.
 
-    Tokens are dictionary words, single letters and number lengths, so their counts stay small.
+    Tokens are dictionary words and single letters, so their counts stay small.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +165,8 @@ def _fit(judged: DataFrame, splitter: Splitter) -> NaiveBayes:
         .collect()
     )
     counts = {row.token: (row.blocked, row.allowed) for row in rows}
-    return NaiveBayes.of(counts, *counts.pop("", (0, 0)))  # the empty token stands for each URL
+    blocked, allowed = counts.pop("", (0, 0))  # the empty token stands for each URL
+    return NaiveBayes.of(counts, *((0, 0) if blocked and allowed else (blocked, allowed)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -169,7 +179,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     judged = parsed.select("*", name.alias("rule"), verdict.alias("verdict"))
-    splitter = Splitter(word_costs(pages, "html"))
+    tested = frozenset(part for rule in rules for part in url_parts(rule.host, rule.path))
+    splitter = Splitter(word_costs(pages, "html"), left_out=tested)
     model = _fit(judged, splitter)
 
     @F.arrow_udf("double")

@@ -195,6 +195,22 @@ def test_urls(spark):
     assert url_filter.judge_urls(pages.limit(0), queries.URL_RULES).collect() == []
 
 
+def test_names_decide_where_no_rule_does(spark):
+    """Made-up pages: rules block some Spanish .net pages, which says nothing of English ones."""
+    pages = [("redriver.com/en", 30), ("bluelake.net/es", 20), ("redriver.net/en", 1)]
+    pages += [("bluelake.org/en", 1)]
+    urls = [f"http://{page}/{i}" for page, n in pages for i in range(n)]
+    table = spark.createDataFrame(
+        [(i, url, "red river blue lake") for i, url in enumerate(urls)],
+        "page_id long, url string, html string",
+    )
+    judged = url_filter.judge_urls(table, queries.URL_RULES).where("rule is null").collect()
+    assert {row.host: row.verdict for row in judged} == {
+        "redriver.net": "allow",
+        "bluelake.org": "block",
+    }
+
+
 def test_names_split_at_likely_words():
     splitter = url_filter.Splitter({"red": 3.0, "river": 4.0, "drive": 5.0, "re": 4.0})
     assert splitter.split("redriver") == ["red", "river"]
