@@ -15,6 +15,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Two spaces in one run of white space: there a cut before each space would change the split.
 _WIDE_GAP = re.compile(r" \s* ")
 
+# A very long run of white space, up to the character that the split leaves to the next word. The
+# split pattern tracks back over such a run, and its stack overflows.
+_LONG = 100_000
+_LONG_GAP = re.compile(rf"([^\S\x1c-\x1f]{{{_LONG},}}(?:(?=[^\S\x1c-\x1f](?:\S|[\x1c-\x1f]))|\Z))")
+
 
 def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary file, with its byte.
@@ -32,7 +37,7 @@ class ByteTokens(dict):
     """Maps a piece of text to its ids as little-endian unsigned 32-bit integers.
 
     Texts are cut before each space, where no token crosses, and each distinct piece is encoded
-    once. At most ``remember`` pieces are kept.
+    once. At most ``remember`` pieces of up to 100 characters are kept.
     """
 
     def __init__(self, vocabulary: str, remember: int = 300_000):
@@ -42,17 +47,21 @@ class ByteTokens(dict):
         ranks = {
             bytes(letters[c] for c in token): i for token, i in described["model"]["vocab"].items()
         }
+        self.ids = list(ranks.values())
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        self.encoding = tiktoken.Encoding(
-            "vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special
+        self.has_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        self.encoding, self.unsplit = (
+            tiktoken.Encoding(name, pat_str=split, mergeable_ranks=ranks, special_tokens={})
+            for name, split in (("split", SPLIT), ("unsplit", r"(?s).+"))
         )
         self.remember = remember
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.remember:
-            self.clear()
-        ids = self.encoding.encode_ordinary(piece)
-        self[piece] = packed = np.array(ids, dtype="<u4").tobytes()
+        packed = _packed(self.encoding.encode_ordinary(piece))
+        if len(piece) <= 100:
+            if len(self) >= self.remember:
+                self.clear()
+            self[piece] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
@@ -60,14 +69,30 @@ class ByteTokens(dict):
         if not text:
             return b""
         if any(token in text for token in self.special):
-            ids = self.encoding.encode(text, allowed_special="all")
-            return np.array(ids, dtype="<u4").tobytes()
-        if _WIDE_GAP.search(text):
-            return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
+            return b"".join(
+                _packed([self.special[part]]) if part in self.special else self.encode_plain(part)
+                for part in self.has_special.split(text)
+            )
+        return self.encode_plain(text)
+
+    def encode_plain(self, text: str) -> bytes:
+        """Ids of one whole text in which the names of special tokens are ordinary text."""
+        if _WIDE_GAP.search(text) or len(text) >= _LONG:
+            if len(text) < _LONG:
+                return _packed(self.encoding.encode_ordinary(text))
+            parts = _LONG_GAP.split(text)  # every second one is a gap
+            encodings = (self.encoding, self.unsplit)
+            return b"".join(
+                _packed(encodings[i % 2].encode_ordinary(part)) for i, part in enumerate(parts)
+            )
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + piece] for piece in rest])
 
 
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, dtype="<u4").tobytes()
+
+
 @lru_cache(maxsize=2)
 def byte_tokens(vocabulary: str) -> ByteTokens:
     """One encoder per vocabulary in each Python process, so that tasks share what it remembers."""

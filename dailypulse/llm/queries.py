@@ -6,7 +6,9 @@ come from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +21,16 @@ from dailypulse.llm import (
     packing,
     quality_model,
     quality_rules,
+    record_files,
+    token_alignment,
     toxicity,
     url_filter,
+    vector_codes,
     word_bpe,
 )
+from dailypulse.llm.intermediate import written
 from dailypulse.llm.labelled import fold
+from dailypulse.sinks.report_store import shared_dir
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -166,3 +173,68 @@ def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, and how usual its links are."""
+    aligned = token_alignment.alignments(
+        _table(spark, data_dir, "documents"),
+        _vocabulary("byte_bpe_50k.json"),
+        _vocabulary("piece_bpe_32k.model"),
+    )
+    scores = token_alignment.link_scores(aligned, token_alignment.pair_counts(aligned))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return (
+        aligned.select(
+            "row",
+            "doc_id",
+            F.col("n_left").alias("n_a"),
+            F.col("n_right").alias("n_b"),
+            "n_groups",
+            "n_links",
+            digest.alias("groups_sha256"),
+        )
+        .join(scores, "row")
+        .select(
+            "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+        )
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as four bytes, with its error and the error of all vectors of its label."""
+    vectors = written(
+        vector_codes.whole_components(_table(spark, data_dir, "embeddings"), "embedding").select(
+            "vec_id", "label", "whole"
+        ),
+        "whole-vectors",
+    )
+    codebooks = vector_codes.fit_codebooks(vectors, "vec_id")
+    listed = ",".join(map(str, codebooks.ravel().tolist()))
+    codes = written(
+        vectors.select("vec_id", "label", vector_codes.coded(F.col("whole"), codebooks).alias("c")),
+        "vector-codes",
+    )
+    by_label = codes.groupBy(F.col("label").alias("of_label")).agg(
+        F.sum("c.error").alias("label_error")
+    )
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("c.code")).alias("code"),
+        "c.error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def recorded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, written to record files and read back from them."""
+    folder = f"{shared_dir(spark)}/records-{uuid.uuid4().hex}"
+    docs = _table(spark, data_dir, "documents")
+    record_files.write_records(docs, folder, _vocabulary("word_bpe_49k.json"), end_id=2)
+    return record_files.read_records(spark, folder).select(
+        "doc_id",
+        "start",
+        F.floor(F.length("ids") / 4).alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
