@@ -77,17 +77,21 @@ class ByteTokens(dict):
 
     def encode_plain(self, text: str) -> bytes:
         """Ids of one whole text in which the names of special tokens are ordinary text."""
-        if _WIDE_GAP.search(text) or len(text) >= _LONG:
-            if len(text) < _LONG:
-                return _packed(self.encoding.encode_ordinary(text))
-            parts = _LONG_GAP.split(text)  # every second one is a gap
-            encodings = (self.encoding, self.unsplit)
-            return b"".join(
-                _packed(encodings[i % 2].encode_ordinary(part)) for i, part in enumerate(parts)
-            )
+        if len(text) >= _LONG or _WIDE_GAP.search(text):
+            return self.encode_at_once(text)
         first, *rest = text.split(" ")
         return self[first] + b"".join([self[" " + piece] for piece in rest])
 
+    def encode_at_once(self, text: str) -> bytes:
+        """As ``encode_plain``, without remembering pieces."""
+        if len(text) < _LONG:
+            return _packed(self.encoding.encode_ordinary(text))
+        parts = _LONG_GAP.split(text)  # every second one is a gap
+        encodings = (self.encoding, self.unsplit)
+        return b"".join(
+            _packed(encodings[i % 2].encode_ordinary(part)) for i, part in enumerate(parts)
+        )
+
 
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()

@@ -8,7 +8,6 @@ counted in one vector as long as the vocabulary. Only the other links are counte
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -28,92 +27,76 @@ _BATCH_BYTES = 16 << 20
 _FREQUENT = 100_000
 _PAIR = 32  # a pair of ids is one integer: the left id, shifted by so many bits, and the right id
 
-# Spaces that don't simply open a word: there words can't be encoded one by one.
-_UNEVEN = re.compile(r"(?:^| )\s* | $")
-
 
 class Aligned(NamedTuple):
-    """Two rows of tokens for one text: their groups as text, and all links as packed pairs."""
+    """Two rows of tokens for one text: their groups as text, and all linked pairs of ids."""
 
     n_left: int
     n_right: int
     n_groups: int
     groups: str
-    links: bytes
+    links: np.ndarray
 
 
-NOTHING = Aligned(0, 0, 0, "", b"")
+NOTHING = Aligned(0, 0, 0, "", np.zeros(0, np.int64))
 
 
-class Aligner(dict):
-    """Maps a word that follows a space to its aligned tokens, or to None where bytes differ.
+class Aligner:
+    """Both tokenizers, and the bytes of all their tokens.
 
-    No token of either side crosses the start of such a word. At most ``remember`` words of up to
-    100 characters are kept.
+    ``same`` is the right id with the same bytes for each left id, or -1.
     """
 
-    def __init__(self, byte_vocabulary: str, piece_model: bytes, remember: int = 200_000):
-        super().__init__()
-        self.remember = remember
+    def __init__(self, byte_vocabulary: str, piece_model: bytes):
         self.left = byte_tokens(byte_vocabulary)
         self.right = SentencePieceProcessor(model_proto=piece_model)
-        names = self.left.encoding
-        self.left_bytes = {i: names.decode_single_token_bytes(i) for i in self.left.ids}
+        spell = self.left.encoding.decode_single_token_bytes
+        known = {i: spell(i) for i in self.left.ids}
+        self.left_bytes = [known.get(i, b"") for i in range(max(known) + 1)]
         self.right_bytes = [_piece_bytes(self.right, i) for i in range(len(self.right))]
+        self.left_lengths = np.array([*map(len, self.left_bytes)])
+        self.right_lengths = np.array([*map(len, self.right_bytes)])
         # Single bytes come first, so that a letter's own piece replaces them.
         order = sorted(range(len(self.right)), key=lambda i: not self.right.is_byte(i))
         by_bytes = {self.right_bytes[i]: i for i in order}
-        self.same = np.full(max(self.left_bytes) + 1, -1)
-        for i, spelled in self.left_bytes.items():
-            self.same[i] = by_bytes.get(spelled, -1)
-
-    def __missing__(self, word: str) -> Aligned | None:
-        aligned = self._tokens(self.left.encoding.encode_ordinary(" " + word), word)
-        if len(word) <= 100:
-            if len(self) >= self.remember:
-                self.clear()
-            self[word] = aligned
-        return aligned
+        self.same = np.array([by_bytes.get(spelled, -1) for spelled in self.left_bytes])
+        # Each id as it stands within its side of a group, then as it ends that side.
+        self.names = [f"{i}{mark}" for i in range(len(self.left_bytes)) for mark in ",|"]
+        self.names += [f"{i}{mark}" for i in range(len(self.right_bytes)) for mark in ",;"]
 
     def align(self, text: str | None) -> Aligned:
         """Alignment of one whole text, with a space before it on both sides."""
         if not text:
             return NOTHING
-        if _UNEVEN.search(text):
-            left = np.frombuffer(self.left.encode_plain(" " + text), "<u4").tolist()
-            return self._tokens(left, text) or NOTHING
-        words = [self[word] for word in text.split(" ")]
-        if None in words:
-            return NOTHING
-        n_left, n_right, n_groups, groups, links = zip(*words)
-        return Aligned(sum(n_left), sum(n_right), sum(n_groups), ";".join(groups), b"".join(links))
-
-    def _tokens(self, left: list[int], text: str) -> Aligned | None:
-        right = self.right.encode(text)
-        left_bytes = [self.left_bytes[i] for i in left]
-        right_bytes = [self.right_bytes[i] for i in right]
-        if not b"".join(left_bytes) == b"".join(right_bytes) == b" " + text.encode():
-            return None
-        groups, links = [], []
-        i = j = first_left = first_right = 0
-        left_end, right_end = len(left_bytes[0]), len(right_bytes[0])
-        while True:
-            links.append(left[i] << _PAIR | right[j])
-            order = left_end - right_end
-            if not order:
-                ids = left[first_left : i + 1], right[first_right : j + 1]
-                groups.append("|".join(",".join(map(str, side)) for side in ids))
-                first_left, first_right = i + 1, j + 1
-                if first_left == len(left):
-                    break
-            if order <= 0:
-                i += 1
-                left_end += len(left_bytes[i])
-            if order >= 0:
-                j += 1
-                right_end += len(right_bytes[j])
-        packed = np.array(links, "<i8").tobytes()
-        return Aligned(len(left), len(right), len(groups), ";".join(groups), packed)
+        left = np.frombuffer(self.left.encode_at_once(" " + text), "<u4").astype(np.int64)
+        right = np.array(self.right.encode(text))
+        spelled = b" " + text.encode()
+        for ids, names in ((left, self.left_bytes), (right, self.right_bytes)):
+            if b"".join([names[i] for i in ids.tolist()]) != spelled:
+                return NOTHING
+
+        left_ends, right_ends = self.left_lengths[left].cumsum(), self.right_lengths[right].cumsum()
+        left_at, right_at = np.zeros((2, len(spelled) + 1), np.int64)  # where tokens end
+        left_at[left_ends] = right_at[right_ends] = 1
+        left_closes, right_closes = right_at[left_ends] == 1, left_at[right_ends] == 1
+        # Between two neighbouring ends of either side, one token of each side overlaps.
+        ends = np.flatnonzero(left_at | right_at)
+        before = ends - 1
+        links = left[left_at.cumsum()[before]] << _PAIR | right[right_at.cumsum()[before]]
+
+        # Each token comes after the other side's tokens of the groups before, or up to its own.
+        left_counts = np.append(0, np.flatnonzero(left_closes) + 1)
+        right_counts = np.append(0, np.flatnonzero(right_closes) + 1)
+        left_group, right_group = (
+            closes.cumsum() - closes for closes in (left_closes, right_closes)
+        )
+        names = np.empty(len(left) + len(right), np.int64)
+        names[np.arange(len(left)) + right_counts[left_group]] = 2 * left + left_closes
+        names[np.arange(len(right)) + left_counts[right_group + 1]] = (
+            2 * (len(self.left_bytes) + right) + right_closes
+        )
+        groups = "".join([self.names[i] for i in names.tolist()])[:-1]
+        return Aligned(len(left), len(right), len(left_counts) - 1, groups, links)
 
 
 def _piece_bytes(model: SentencePieceProcessor, i: int) -> bytes:
@@ -125,7 +108,7 @@ def _piece_bytes(model: SentencePieceProcessor, i: int) -> bytes:
 
 @lru_cache(maxsize=1)
 def aligner(byte_vocabulary: str, piece_model: bytes) -> Aligner:
-    """One aligner in each Python process, so that tasks share what it remembers."""
+    """One aligner in each Python process."""
     return Aligner(byte_vocabulary, piece_model)
 
 
@@ -164,9 +147,9 @@ def alignments(docs: DataFrame, byte_vocabulary_file: str, piece_model_file: str
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 found = both.align(text.as_py())
-                pairs, links = np.unique(np.frombuffer(found.links, "<i8"), return_counts=True)
+                pairs, links = np.unique(found.links, return_counts=True)
                 same = both.same[pairs >> _PAIR] == pairs & ((1 << _PAIR) - 1)
-                counts = found.n_left, found.n_right, found.n_groups, len(found.links) // 8
+                counts = found.n_left, found.n_right, found.n_groups, len(found.links)
                 lists = pairs[same], links[same], pairs[~same], links[~same]
                 rows.append((row, doc_id, *counts, found.groups, *lists))
                 row, held = row + 1, held + len(found.groups) + 16 * len(pairs) + 100
