@@ -7,8 +7,8 @@
     python -m dailypulse.cli layout --data DIR --out OUT
 
 ``daily`` is the scheduled entry (both reports, retried independently); ``backfill`` runs every
-requested run date of ``report_requests``; ``query`` prints any query, whether report, job, step or stream; ``sql`` runs SQL
-text over ``feed_actions`` and ``message_actions`` with the run date bound as ``:as_of``;
+requested run date of ``report_requests``; ``query`` prints any query, whether report, job, step or
+stream; ``sql`` runs SQL text over ``feed_actions`` and ``message_actions`` with the run date bound as ``:as_of``;
 ``layout`` rewrites both event tables into ``OUT`` partitioned by day
 (``OUT/<table>.parquet/event_date=...``), which the readers then prune, and copies the two small
 tables as they are. On a cluster, pass
@@ -34,8 +34,9 @@ def _query(name: str) -> Callable[[SparkSession, str], DataFrame]:
     for module in (catalog, jobs, primitives, daily_streams):
         # Where a job and its runnable form share a name, the latter ends in ``_query``.
         for found in (f"{name}_query", f"{name}_rows", name):
-            if hasattr(module, found):
-                return getattr(module, found)
+            function = getattr(module, found, None)
+            if getattr(function, "__module__", None) == module.__name__:  # not a helper's import
+                return function
     raise SystemExit(f"no query is called {name}")
 
 

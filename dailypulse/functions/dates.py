@@ -55,21 +55,24 @@ def time_between(start: dt.date, end_exclusive: dt.date, col: str = "time") -> C
     return (F.col(col) >= midnight(start)) & (F.col(col) < midnight(end_exclusive))
 
 
-def between_days(
-    df: DataFrame, start: dt.date, end_exclusive: dt.date, col: str = "time"
+def in_stretches(
+    df: DataFrame, stretches: list[tuple[dt.date, dt.date]], col: str = "time"
 ) -> DataFrame:
-    """Rows whose day lies in ``[start, end_exclusive)``.
+    """Rows whose day lies in any of the stretches ``[start, end_exclusive)``.
 
     When the input is laid out by an ``event_date`` partition column, the same bounds are put on
     it as well, so whole partitions outside the range are never listed or opened.
     """
-    cond = time_between(start, end_exclusive, col)
-    if "event_date" in df.columns:
-        day = F.col("event_date")
-        cond = cond & (day >= F.lit(start)) & (day < F.lit(end_exclusive))
-    return df.where(cond)
+    wanted = F.lit(False)
+    for start, end_exclusive in stretches:
+        inside = time_between(start, end_exclusive, col)
+        if "event_date" in df.columns:
+            day = F.col("event_date")
+            inside = inside & (day >= F.lit(start)) & (day < F.lit(end_exclusive))
+        wanted = inside if len(stretches) == 1 else wanted | inside
+    return df.where(wanted)
 
 
 def trailing_window(df: DataFrame, as_of: dt.date, days: int, col: str = "time") -> DataFrame:
     """Rows whose day lies in ``[as_of - days, as_of - 1]``: the last ``days`` complete days."""
-    return between_days(df, days_before(as_of, days), as_date(as_of), col)
+    return in_stretches(df, [(days_before(as_of, days), as_date(as_of))], col)

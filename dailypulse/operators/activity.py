@@ -128,3 +128,50 @@ def app_active_users(
     return app_active_users_history(
         trailing_window(feed, as_of, days), trailing_window(messages, as_of, days)
     ).orderBy("event_date")
+
+
+def daily_activity(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Feed, messenger and active-user figures of every day with a row in either table.
+
+    They all come from one aggregation per user and day over both tables; only posts need one of
+    their own (``posts_daily``). ``feed_rows`` and ``message_rows`` tell which products the day has
+    rows of.
+    """
+    cols = [to_day("time").alias("event_date"), "user_id", "os"]
+    rows = feed.select(*cols, "action", F.lit(True).alias("in_feed")).unionByName(
+        messages.select(
+            *cols, F.lit(None).cast("string").alias("action"), F.lit(False).alias("in_feed")
+        )
+    )
+    per_user = rows.groupBy("event_date", "user_id").agg(
+        F.count_if(equals("action", "like")).alias("likes"),
+        F.count_if(equals("action", "view")).alias("views"),
+        F.count_if("in_feed").alias("feed_rows"),
+        F.count_if(~F.col("in_feed")).alias("message_rows"),
+        F.bool_or(equals("os", "Android")).alias("android"),
+        F.bool_or(equals("os", "iOS")).alias("ios"),
+    )
+    known = F.col("user_id").isNotNull()
+    return (
+        per_user.groupBy("event_date")
+        .agg(
+            F.sum("likes").alias("likes"),
+            F.sum("views").alias("views"),
+            F.count_if(known & (F.col("feed_rows") > 0)).alias("dau_feed"),
+            F.count_if(known & (F.col("message_rows") > 0)).alias("dau_mess"),
+            F.sum(F.when(known, F.col("message_rows")).otherwise(0)).alias("count_mess"),
+            F.count("user_id").alias("users"),
+            F.count_if(known & F.col("android")).alias("u_android"),
+            F.count_if(known & F.col("ios")).alias("u_ios"),
+            F.sum("feed_rows").alias("feed_rows"),
+            F.sum("message_rows").alias("message_rows"),
+        )
+        .withColumn("ctr", ratio("likes", "views"))
+    )
+
+
+def posts_daily(feed: DataFrame) -> DataFrame:
+    """Distinct non-null posts that received any action, for every day with a feed row."""
+    return feed.groupBy(to_day("time").alias("event_date")).agg(
+        F.count_distinct("post_id").alias("posts")
+    )

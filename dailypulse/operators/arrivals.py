@@ -90,11 +90,10 @@ def app_snapshot_as_reported(
     as_of: dt.date,
     days: int = 8,
     lookback: int = 30,
-    materialize: compare.Materialize | None = None,
 ) -> DataFrame:
     """The app snapshot for ``as_of`` over only the rows that had arrived by its run time."""
     cutoff = arrived_by(as_of)
     daily = compare.app_daily(
-        feed.where(cutoff), messages.where(cutoff), as_of, days, lookback, materialize
+        feed.where(cutoff), messages.where(cutoff), as_of, days, lookback
     )
     return compare.app_snapshot(daily, as_of)

@@ -12,14 +12,13 @@ nearest present day.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dailypulse.functions.dates import as_date, days_before, trailing_window
 from dailypulse.functions.metrics import equals, relative_change
-from dailypulse.operators import acquisition, activity, rollup
+from dailypulse.operators import acquisition, activity
 
 APP_METRICS = [
     "likes",
@@ -55,125 +54,67 @@ def join_daily(frames: list[DataFrame], keys: list[str] | None = None) -> DataFr
     return out
 
 
-Materialize = Callable[[DataFrame], DataFrame]
-
-
 def app_daily(
     feed: DataFrame,
     messages: DataFrame,
     as_of: dt.date,
     days: int = 8,
     lookback: int = 30,
-    materialize: Materialize | None = None,
     ordered: bool = True,
 ) -> DataFrame:
-    """Whole-app series of the last ``days`` days: one row per day present in all four parts.
+    """Whole-app series of the last ``days`` days: one row per day present in all its parts.
 
     A day with no feed rows, no messages or no new users disappears from the whole series,
-    with no zero-filling.
-
-    Without ``materialize`` each part is its own lazy plan over the raw tables (three scans of
-    each). With it (for example a reliable checkpoint), both tables are scanned once over the
-    lookback into the user-day rollup, which is materialized and then serves every part but
-    posts; posts take one narrow scan of the window.
+    with no zero-filling. The window is aggregated once for all users' figures and once for posts;
+    only the search for first days reads the whole lookback, and three columns of it.
     """
-    as_of = as_date(as_of)
-    lo, hi = days_before(as_of, days), days_before(as_of, 1)
-    if materialize is None:
-        parts = [
-            activity.feed_daily(feed, as_of, days),
-            activity.messenger_daily(messages, as_of, days),
-            activity.app_active_users(feed, messages, as_of, days),
-            acquisition.new_users(feed, messages, as_of, days, lookback),
-        ]
-    else:
-        span = max(days, lookback)
-        base = materialize(
-            rollup.user_day_rollup(
-                trailing_window(feed, as_of, span), trailing_window(messages, as_of, span)
-            )
-        )
-        window = base.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-        posts = rollup.posts_daily(trailing_window(feed, as_of, days))
-        in_lookback = base.where(F.col("event_date") >= F.lit(days_before(as_of, lookback)))
-        seen = acquisition.first_seen_from(rollup.pair_rows(in_lookback))
-        seen = seen.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
-        parts = [
-            rollup.feed_daily_from(window, posts),
-            rollup.messenger_daily_from(window),
-            rollup.active_users_from(window),
-            acquisition.count_new_users(seen, ["event_date"]),
-        ]
-    out = join_daily(parts).select(*APP_DAILY_COLUMNS)
+    window = trailing_window(feed, as_of, days), trailing_window(messages, as_of, days)
+    new = acquisition.new_users(feed, messages, as_of, days, lookback)
+    out = join_daily([complete_days(*window), new]).select(*APP_DAILY_COLUMNS)
     return out.orderBy("event_date") if ordered else out
 
 
-def run_independent_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """Feed, messenger and active-user metrics of every day present in all three."""
-    return join_daily(
-        [
-            activity.feed_daily_history(feed),
-            activity.messenger_daily_history(messages),
-            activity.app_active_users_history(feed, messages),
-        ]
-    )
-
-
-def history_inputs(
-    feed: DataFrame, messages: DataFrame, materialize: Materialize | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The run-independent daily metrics of every day, and every pair-day with its gap.
-
-    With ``materialize`` both come from one materialized user-day rollup (plus a narrow posts
-    scan) instead of separate scans of the raw tables.
-    """
-    if materialize is None:
-        return run_independent_daily(feed, messages), acquisition.pair_days(feed, messages)
-    base = materialize(rollup.user_day_rollup(feed, messages))
-    daily = join_daily(
-        [
-            rollup.feed_daily_from(base, rollup.posts_daily(feed)),
-            rollup.messenger_daily_from(base),
-            rollup.active_users_from(base),
-        ]
-    )
-    return daily, acquisition.pair_days_from(rollup.pair_rows(base))
+def complete_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """All figures but new users, of every day with rows of both products."""
+    both = activity.daily_activity(feed, messages).where("feed_rows > 0 AND message_rows > 0")
+    return join_daily([both, activity.posts_daily(feed)])
 
 
-def _daily_with_newness(
-    feed: DataFrame, messages: DataFrame, lookback: int, materialize: Materialize | None
-) -> DataFrame:
-    """Every day's run-independent metrics, rolling new-user counts and largest pair gap.
+def all_days(feed: DataFrame, messages: DataFrame, lookback: int = 30) -> DataFrame:
+    """All figures of every day with any row, new users as the next day's run counts them.
 
+    ``complete`` days have rows of both products and a known user; only these can be reported.
     ``max_gap`` answers, for every run at once, whether the day shows new users there: the run
     whose report date is ``k`` days later shows it when ``max_gap >= lookback - k``.
     """
-    daily, pair_day_rows = history_inputs(feed, messages, materialize)
     new = acquisition.is_new(lookback)
-    per_user = pair_day_rows.groupBy("event_date", "user_id").agg(
-        F.bool_or(new).alias("new"),
-        F.bool_or(new & equals("source", "organic")).alias("organic"),
-        F.bool_or(new & equals("source", "ads")).alias("ads"),
-        F.max(F.coalesce("gap", F.lit(lookback))).alias("max_gap"),
+    per_user = (
+        acquisition.pair_days(feed, messages)
+        .groupBy("event_date", "user_id")
+        .agg(
+            F.bool_or(new).alias("new"),
+            F.bool_or(new & equals("source", "organic")).alias("organic"),
+            F.bool_or(new & equals("source", "ads")).alias("ads"),
+            F.max(F.coalesce("gap", F.lit(lookback))).alias("max_gap"),
+        )
     )
-    per_day = per_user.groupBy("event_date").agg(
+    newness = per_user.groupBy("event_date").agg(
         F.count_if("new").alias("new_users"),
         F.count_if("organic").alias("org_users"),
         F.count_if("ads").alias("ads_users"),
         F.max("max_gap").alias("max_gap"),
     )
-    return join_daily([daily, per_day])
+    complete = (F.col("feed_rows") > 0) & (F.col("message_rows") > 0) & (F.col("new_users") > 0)
+    out = activity.daily_activity(feed, messages)
+    for part in (activity.posts_daily(feed), newness):
+        out = out.join(F.broadcast(part), "event_date", "left")
+    return out.withColumn("complete", F.coalesce(complete, F.lit(False)))
 
 
-def app_daily_history(
-    feed: DataFrame,
-    messages: DataFrame,
-    lookback: int = 30,
-    materialize: Materialize | None = None,
-) -> DataFrame:
+def app_daily_history(feed: DataFrame, messages: DataFrame, lookback: int = 30) -> DataFrame:
     """For every day ``d``, the ``d`` row of ``app_daily`` under ``as_of = d + 1``."""
-    full = _daily_with_newness(feed, messages, lookback, materialize)
-    return full.where(F.col("new_users") > 0).select(*APP_DAILY_COLUMNS).orderBy("event_date")
+    full = all_days(feed, messages, lookback).where("complete")
+    return full.select(*APP_DAILY_COLUMNS).orderBy("event_date")
 
 
 def app_daily_runs(
@@ -182,15 +123,14 @@ def app_daily_runs(
     days: int = 8,
     lookback: int = 30,
     run_dates: DataFrame | None = None,
-    materialize: Materialize | None = None,
 ) -> DataFrame:
     """``app_daily`` of many runs at once: ``as_of`` plus the app-daily columns.
 
     New-user counts depend on the run (each has its own lookback); the other metrics of a day do
     not, so they are computed once and joined to every run that shows the day.
     """
-    daily, pair_day_rows = history_inputs(feed, messages, materialize)
-    new = acquisition.new_users_by_run_from(pair_day_rows, days, lookback, run_dates)
+    new = acquisition.new_users_by_run(feed, messages, days, lookback, run_dates)
+    daily = complete_days(feed, messages)
     return new.join(F.broadcast(daily), "event_date", "inner").select("as_of", *APP_DAILY_COLUMNS)
 
 
@@ -229,11 +169,7 @@ def app_snapshot(daily: DataFrame, as_of: dt.date) -> DataFrame:
 
 
 def app_snapshot_history(
-    feed: DataFrame,
-    messages: DataFrame,
-    days: int = 8,
-    lookback: int = 30,
-    materialize: Materialize | None = None,
+    feed: DataFrame, messages: DataFrame, days: int = 8, lookback: int = 30
 ) -> DataFrame:
     """``app_snapshot`` for every report date of the data, each under its own run's rules.
 
@@ -242,7 +178,7 @@ def app_snapshot_history(
     previous day is at least ``lookback - k``. Each day's largest gap answers that for every run
     in one pass, and the comparisons are range-window lookups over the one-row-per-day series.
     """
-    full = _daily_with_newness(feed, messages, lookback, materialize)
+    full = all_days(feed, messages, lookback).where("feed_rows > 0 AND message_rows > 0")
     w = Window.orderBy(F.unix_date("event_date"))
     out = full
     for k, suffix in ((1, "dod"), (7, "wow")):
@@ -252,7 +188,7 @@ def app_snapshot_history(
             prev = F.max(F.when(in_run, F.col(x))).over(w.rangeBetween(-k, -k))
             change = relative_change(x, prev) if shown else F.lit(None).cast("double")
             out = out.withColumn(f"{x}_{suffix}", change)
-    return out.where(F.col("new_users") > 0).select(
+    return out.where("complete").select(
         F.col("event_date").alias("report_date"), *APP_METRICS, *CHANGE_COLUMNS
     )
 
@@ -271,11 +207,11 @@ def active_users_changes(feed: DataFrame, messages: DataFrame) -> DataFrame:
     Unlike the app snapshot, a day lacking new users keeps its comparisons: each metric comes
     from its own daily series and is NULL only where that series has no row.
     """
-    users = activity.app_active_users_history(feed, messages).select("event_date", "users")
-    feed_dau = activity.feed_daily_history(feed).select("event_date", "dau_feed")
-    mess_dau = activity.messenger_daily_history(messages).select("event_date", "dau_mess")
-    daily = users.join(F.broadcast(feed_dau), "event_date", "left").join(
-        F.broadcast(mess_dau), "event_date", "left"
+    daily = activity.daily_activity(feed, messages).select(
+        "event_date",
+        "users",
+        F.when(F.col("feed_rows") > 0, F.col("dau_feed")).alias("dau_feed"),
+        F.when(F.col("message_rows") > 0, F.col("dau_mess")).alias("dau_mess"),
     )
     return with_changes(daily, CHANGED_METRICS).select(
         "event_date", *CHANGED_METRICS, *CHANGE_COLUMNS

@@ -91,23 +91,25 @@ def published_reports_latest(archive: DataFrame) -> DataFrame:
     )
 
 
-def _day_range(days: DataFrame, report: str) -> DataFrame:
-    bounds = days.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    return bounds.select(
-        F.lit(report).alias("report"),
-        F.explode(F.sequence("lo", "hi")).alias("report_date"),
-    ).where(F.col("report_date").isNotNull())
-
-
 def missing_report_dates(feed: DataFrame, messages: DataFrame, archive: DataFrame) -> DataFrame:
     """Report dates inside the data's range with no published report.
 
     The range of ``'feed'`` spans the feed's first to last day; that of ``'app'`` spans either
     table. Days inside a range without events are candidates too.
     """
-    feed_days = feed.select(to_day("time").alias("d"))
-    app_days = feed_days.unionByName(messages.select(to_day("time").alias("d")))
-    candidates = _day_range(feed_days, "feed").unionByName(_day_range(app_days, "app"))
+
+    def span(events: DataFrame, reports: list[str]) -> DataFrame:
+        bounds = events.agg(F.min("time").alias("first"), F.max("time").alias("last"))
+        return bounds.select(F.explode(F.array(*map(F.lit, reports))).alias("report"), "*")
+
+    spans = span(feed, ["feed", "app"]).unionByName(span(messages, ["app"]))
+    days = F.sequence(to_day(F.min("first")), to_day(F.max("last")))
+    candidates = (
+        spans.where(F.col("first").isNotNull())
+        .groupBy("report")
+        .agg(days.alias("days"))
+        .select("report", F.explode("days").alias("report_date"))
+    )
     published = archive.select("report", "report_date").distinct()
     return candidates.join(published, ["report", "report_date"], "left_anti").select(
         "report", "report_date", F.date_add("report_date", 1).alias("as_of")

@@ -1,14 +1,8 @@
-"""The user-day rollup: the compact daily base of every activity metric except posts.
+"""The user-day rollup: a compact daily table to keep beside the raw events.
 
-One row per ``(event_date, user_id, os, source)`` and product side, with the feed's like, view
-and row counts and the messenger's row count. Everything the reports need about users (feed and
-messenger active users, active users by platform, first-seen days per source) is a function of
-these rows, so a job that needs several of those metrics scans each raw table once into the
-rollup, materializes it, and reads the much smaller rollup from then on. Posts are the exception:
-they need ``post_id`` and come from their own narrow scan.
-
-NULL users, platforms and sources are kept as their own groups, so days whose rows all lack a
-user still appear and counts over rows stay exact.
+One row per ``(event_date, user_id, os, source)`` and product, with the feed's like, view and row
+counts and the messenger's row count. NULL users, platforms and sources are kept as their own
+groups, so days whose rows all lack a user still appear and counts over rows stay exact.
 """
 
 from __future__ import annotations
@@ -17,8 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dailypulse.functions.dates import to_day
-from dailypulse.functions.metrics import equals, ratio
-from dailypulse.operators.activity import active_users_from_rows
+from dailypulse.functions.metrics import equals
 
 ROLLUP_COLUMNS = [
     "event_date", "user_id", "os", "source", "likes", "views", "feed_rows", "message_rows",
@@ -45,41 +38,3 @@ def user_day_rollup(feed: DataFrame, messages: DataFrame) -> DataFrame:
         "message_rows",
     )
     return feed_side.select(*ROLLUP_COLUMNS).unionByName(message_side.select(*ROLLUP_COLUMNS))
-
-
-def posts_daily(feed: DataFrame) -> DataFrame:
-    """Distinct non-null posts that received any action, per day."""
-    return feed.groupBy(to_day("time").alias("event_date")).agg(
-        F.count_distinct("post_id").alias("posts")
-    )
-
-
-def feed_daily_from(rollup: DataFrame, posts: DataFrame) -> DataFrame:
-    """``feed_daily_history`` columns from the rollup and the per-day posts."""
-    side = rollup.where(F.col("feed_rows") > 0).groupBy("event_date").agg(
-        F.sum("likes").alias("likes"),
-        F.sum("views").alias("views"),
-        F.count_distinct("user_id").alias("dau_feed"),
-    )
-    return side.join(F.broadcast(posts), "event_date").select(
-        "event_date", "likes", "views", ratio("likes", "views").alias("ctr"), "dau_feed", "posts"
-    )
-
-
-def messenger_daily_from(rollup: DataFrame) -> DataFrame:
-    """``messenger_daily_history`` columns from the rollup."""
-    known = F.col("user_id").isNotNull()
-    return rollup.where(F.col("message_rows") > 0).groupBy("event_date").agg(
-        F.count_distinct("user_id").alias("dau_mess"),
-        F.sum(F.when(known, F.col("message_rows")).otherwise(F.lit(0))).alias("count_mess"),
-    )
-
-
-def active_users_from(rollup: DataFrame) -> DataFrame:
-    """``app_active_users_history`` columns from the rollup."""
-    return active_users_from_rows(rollup.select("event_date", "user_id", "os"))
-
-
-def pair_rows(rollup: DataFrame) -> DataFrame:
-    """``(user_id, source, event_date)`` of every active pair-day with a known user."""
-    return rollup.where(F.col("user_id").isNotNull()).select("user_id", "source", "event_date")

@@ -5,9 +5,7 @@
 complete day of the bundled sample tables. Window lengths are the reports' own: seven days for
 the feed report, eight days and a thirty-day lookback for the app report.
 
-Queries over the whole-app series materialize the user-day rollup once (a reliable checkpoint in
-the session's shared checkpoint folder) so the raw tables are scanned once instead of once per
-part. Jobs that publish write into a report store under ``dailypulse.store`` (a shared folder) or,
+Jobs that publish write into a report store under ``dailypulse.store`` (a shared folder) or,
 when that is unset, a fresh folder under the session's checkpoint directory.
 """
 
@@ -23,13 +21,15 @@ from dailypulse.operators import (
     activity,
     approx,
     arrivals,
+    audience,
+    audit,
     compare,
+    engagement,
     quality,
     reports,
     requests,
     rollup,
 )
-from dailypulse.plans.reuse import checkpointed
 from dailypulse.sources import sql as sql_source
 from dailypulse.sources.tables import (
     FEED_SCHEMA,
@@ -109,9 +109,7 @@ def new_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_daily(
-        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, materialize=checkpointed
-    )
+    return compare.app_daily(ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK)
 
 
 def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +122,7 @@ def feed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def _app_daily_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     return compare.app_daily(
-        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, checkpointed, ordered=False
+        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, ordered=False
     )
 
 
@@ -181,14 +179,12 @@ def new_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def app_daily_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_daily_history(ev.feed, ev.messages, LOOKBACK, materialize=checkpointed)
+    return compare.app_daily_history(ev.feed, ev.messages, LOOKBACK)
 
 
 def app_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
-    return compare.app_snapshot_history(
-        ev.feed, ev.messages, APP_DAYS, LOOKBACK, materialize=checkpointed
-    )
+    return compare.app_snapshot_history(ev.feed, ev.messages, APP_DAYS, LOOKBACK)
 
 
 def user_day_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +197,38 @@ def active_users_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.active_users_changes(ev.feed, ev.messages)
 
 
+# Audience and engagement -----------------------------------------------------------------
+
+
+def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return audience.active_users_rolling(ev.feed, ev.messages)
+
+
+def audience_flow_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return audience.audience_flow_weekly(ev.feed, ev.messages)
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users who are active again 1, 7 and 28 days later."""
+    ev = _events(spark, data_dir)
+    return audience.new_user_retention(ev.feed, ev.messages, (1, 7, 28), LOOKBACK)
+
+
+def app_sessions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return engagement.app_sessions_daily(ev.feed, ev.messages)
+
+
+def messenger_pairs_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.messenger_pairs_daily(_events(spark, data_dir).messages)
+
+
+def post_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return engagement.post_engagement_daily(_events(spark, data_dir).feed)
+
+
 # Late arrivals and data quality ----------------------------------------------------------
 
 
@@ -219,7 +247,7 @@ def messenger_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_snapshot_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     return arrivals.app_snapshot_as_reported(
-        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK, materialize=checkpointed
+        ev.feed, ev.messages, run_date(spark), APP_DAYS, LOOKBACK
     )
 
 
@@ -270,3 +298,8 @@ def published_reports_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = _events(spark, data_dir)
     return requests.missing_report_dates(ev.feed, ev.messages, _archive(spark, data_dir))
+
+
+def published_reports_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return audit.published_reports_audit(_archive(spark, data_dir), ev.feed, ev.messages, LOOKBACK)

@@ -2,8 +2,7 @@
 
 Each job plans its whole computation lazily, materializes the small daily frame it needs once
 (``checkpoint`` into the session's shared checkpoint folder, so the text, the chart and the
-presence check reuse it instead of rescanning the events; the app report also materializes the
-user-day rollup its parts share), fails before writing anything when the
+presence check reuse it instead of rescanning the events), fails before writing anything when the
 report date is missing, and then publishes through the report store, replacing only its own
 ``(report, report_date)``.
 
@@ -23,7 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.functions.dates import as_date, between_days, days_before
+from dailypulse.functions.dates import as_date, days_before, in_stretches
 from dailypulse.operators import activity, compare, reports
 from dailypulse.operators import requests as req
 from dailypulse.plans import catalog
@@ -80,7 +79,7 @@ def app_report_job(
     as_of = as_date(as_of)
     d = days_before(as_of, 1)
     daily = checkpointed(
-        compare.app_daily(feed, messages, as_of, days, lookback, materialize=checkpointed)
+        compare.app_daily(feed, messages, as_of, days, lookback)
     )
     text = reports.app_report_text(compare.app_snapshot(daily, as_of))
     if text.isEmpty():
@@ -138,22 +137,20 @@ def daily_reports_entry(
     return out
 
 
-def _requested_span(runs: DataFrame, before: int) -> tuple[dt.date, dt.date] | None:
-    """The event days any requested run can read: ``[min(as_of) - before, max(as_of) - 1]``.
+def _requested_days(runs: DataFrame, before: int) -> list[tuple[dt.date, dt.date]]:
+    """The stretches of event days that any requested run reads, each ``[start, end)``.
 
-    Two dates collected from the distinct run dates; they bound the scans like a partition
-    filter, so a backfill of last week does not read years of events.
+    A run reads the ``before`` days up to its date. Run dates are few (requests don't grow with the
+    events), so they are collected, and runs whose days touch share a stretch. A backfill of last
+    week opens only these days, even if a stray request names a date years ago.
     """
-    row = runs.agg(F.min("as_of").alias("lo"), F.max("as_of").alias("hi")).first()
-    if row is None or row.lo is None:
-        return None
-    return days_before(row.lo, before), row.hi
-
-
-def _events_in(df: DataFrame, span: tuple[dt.date, dt.date] | None) -> DataFrame:
-    if span is None:
-        return df.limit(0)
-    return between_days(df, *span)
+    stretches: list[tuple[dt.date, dt.date]] = []
+    for (as_of,) in runs.orderBy("as_of").collect():
+        start = days_before(as_of, before)
+        if stretches and start <= stretches[-1][1]:
+            start = stretches.pop()[0]
+        stretches.append((start, as_of))
+    return stretches
 
 
 def feed_report_backfill(
@@ -165,7 +162,7 @@ def feed_report_backfill(
     Runs without data write nothing and do not stop the others.
     """
     runs = checkpointed(req.requested_run_dates(requests, "feed"))
-    feed = _events_in(feed, _requested_span(runs, days))
+    feed = in_stretches(feed, _requested_days(runs, days))
     history = checkpointed(
         activity.feed_daily_history(feed).drop("posts").withColumnRenamed("dau_feed", "dau")
     )
@@ -199,10 +196,10 @@ def app_report_backfill(
     Returns one row per run whose snapshot exists: ``as_of`` and every snapshot column.
     """
     runs = checkpointed(req.requested_run_dates(requests, "app"))
-    span = _requested_span(runs, max(days, lookback))
-    feed, messages = _events_in(feed, span), _events_in(messages, span)
+    needed = _requested_days(runs, max(days, lookback))
+    feed, messages = in_stretches(feed, needed), in_stretches(messages, needed)
     daily_runs = checkpointed(
-        compare.app_daily_runs(feed, messages, days, lookback, runs, materialize=checkpointed)
+        compare.app_daily_runs(feed, messages, days, lookback, runs)
     )
     snaps = compare.snapshots_from_runs(daily_runs)
     published = snaps.select("as_of", "report_date")
@@ -271,9 +268,8 @@ def app_report_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the run's reports; an empty store first takes over the archive of earlier ones."""
+    """Publish the run's reports into a store that also holds the archive of earlier ones."""
     store = ReportStore.configured(spark)
-    if store.read_text().isEmpty():
-        store.import_archive(read_archive(spark, table_path(data_dir, "report_archive")))
+    store.import_archive(read_archive(spark, table_path(data_dir, "report_archive")))
     ev = EventTables.load(spark, data_dir)
     return publish_report(ev, catalog.run_date(spark), store)

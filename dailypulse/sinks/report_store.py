@@ -109,12 +109,15 @@ class ReportStore:
             *CHART_COLUMNS
         )
 
-    def publish(self, text: DataFrame, chart: DataFrame | None = None) -> None:
+    def publish(
+        self, text: DataFrame, chart: DataFrame | None = None, time_ns: int | None = None
+    ) -> None:
         """Replace the text and chart of every ``(report, report_date)`` in ``text``.
 
-        ``published_at`` is set if absent.
+        ``published_at`` is set if absent. Publications made later, by ``time_ns``, win.
         """
-        publication = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"  # sorts by time
+        made = time.time_ns() if time_ns is None else time_ns
+        publication = f"{made:020d}-{uuid.uuid4().hex[:8]}"  # sorts by time
         if "published_at" not in text.columns:
             text = text.withColumn("published_at", F.localtimestamp())
         if chart is not None:
@@ -126,5 +129,11 @@ class ReportStore:
         record.write.parquet(self._folder("complete", publication))
 
     def import_archive(self, archive: DataFrame) -> None:
-        """Load previously published rows as they are, repeats and bodies byte for byte."""
-        self.publish(archive)
+        """Load rows published elsewhere as they are, repeats and bodies byte for byte.
+
+        They count as the oldest publication, whatever the store holds already. Once they are
+        loaded, further calls change nothing.
+        """
+        imported = F.col("publication").startswith(f"{0:020d}-")
+        if self._recorded("text", TEXT_SCHEMA).where(imported).isEmpty():
+            self.publish(archive, time_ns=0)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from dailypulse.functions.dates import in_stretches
 from dailypulse.operators import activity, compare, reports
 from dailypulse.plans import jobs
 from dailypulse.sinks.layout import write_by_day
@@ -96,6 +97,19 @@ def test_daily_runs_into_one_store_keep_each_others_reports(spark, sf001, scratc
         assert not old & {r.body for r in found}
 
 
+def test_archive_joins_a_store_that_reports_came_to_first(spark, sf001, scratch_dir):
+    spark.conf.set("dailypulse.store", scratch_dir)
+    try:
+        jobs.feed_report_job_query(spark, sf001)
+        rows = jobs.publish_report_query(spark, sf001)
+    finally:
+        spark.conf.unset("dailypulse.store")
+    archive = read_archive(spark, table_path(sf001, "report_archive")).select(*rows.columns)
+    kept = archive.where(F.col("report_date") != F.lit(D))  # the run replaces both of that day
+    assert kept.exceptAll(rows).isEmpty()
+    assert rows.count() == kept.count() + 2
+
+
 def test_cluster_needs_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     conf = SimpleNamespace(get=lambda key, default=None: default)
@@ -106,7 +120,7 @@ def test_cluster_needs_a_shared_folder():
 def test_backfill_opens_only_the_days_it_needs(spark, sf001, scratch_dir):
     write_by_day(EventTables.load(spark, sf001).feed, scratch_dir)
     feed = spark.read.parquet(scratch_dir)
-    rows = jobs._events_in(feed, (dt.date(2026, 5, 1), dt.date(2026, 5, 4)))
+    rows = in_stretches(feed, [(dt.date(2026, 5, 1), dt.date(2026, 5, 4))])
     assert rows.select("event_date").distinct().count() == 3
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan

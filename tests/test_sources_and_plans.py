@@ -152,24 +152,46 @@ def test_approximate_counts_within_bounds(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rollup_plans_equal_direct_plans(spark, data_root, folder):
-    from dailypulse.plans.reuse import checkpointed
-
+@pytest.mark.parametrize("as_of, days, lookback", [(AS_OF, 8, 30), (dt.date(2026, 4, 9), 8, 9)])
+def test_app_series_equals_its_parts(spark, data_root, folder, as_of, days, lookback):
     ev = EventTables.load(spark, os.path.join(data_root, folder))
-    pairs = [
-        (compare.app_daily(ev.feed, ev.messages, AS_OF), compare.app_daily(ev.feed, ev.messages, AS_OF, materialize=checkpointed)),
-        (compare.app_daily(ev.feed, ev.messages, dt.date(2026, 4, 9), 8, 9), compare.app_daily(ev.feed, ev.messages, dt.date(2026, 4, 9), 8, 9, materialize=checkpointed)),
-        (compare.app_snapshot_history(ev.feed, ev.messages), compare.app_snapshot_history(ev.feed, ev.messages, materialize=checkpointed)),
-        (compare.app_daily_runs(ev.feed, ev.messages), compare.app_daily_runs(ev.feed, ev.messages, materialize=checkpointed)),
+    parts = [
+        activity.feed_daily(ev.feed, as_of, days),
+        activity.messenger_daily(ev.messages, as_of, days),
+        activity.app_active_users(ev.feed, ev.messages, as_of, days),
+        acquisition.new_users(ev.feed, ev.messages, as_of, days, lookback),
     ]
-    for direct, shared in pairs:
-        assert sorted(map(tuple, direct.collect()), key=str) == sorted(map(tuple, shared.collect()), key=str)
-
-
-def test_rollup_plan_scans_each_table_once(events):
-    from dailypulse.plans.reuse import checkpointed
-
-    df = compare.app_daily(events.feed, events.messages, AS_OF, materialize=checkpointed)
-    plan = _plan(df)
-    assert plan.count("feed_actions.parquet") == 1  # the narrow posts scan
-    assert "message_actions.parquet" not in plan
+    expected = compare.join_daily(parts).select(*compare.APP_DAILY_COLUMNS)
+    series = compare.app_daily(ev.feed, ev.messages, as_of, days, lookback)
+    assert series.collect() == expected.orderBy("event_date").collect()
+    runs = compare.app_daily_runs(ev.feed, ev.messages, days, lookback)
+    of_run = runs.where(F.col("as_of") == F.lit(as_of)).drop("as_of").orderBy("event_date")
+    assert of_run.collect() == expected.orderBy("event_date").collect()
+
+
+def test_app_series_shuffles_each_event_once_per_key(events):
+    """One aggregation by user for all users' figures, one by post, one by user and source."""
+    plan = _plan(compare.app_daily(events.feed, events.messages, AS_OF))
+    assert plan.count("feed_actions.parquet") == 3
+    assert plan.count("message_actions.parquet") == 2
+    assert plan.count("Exchange hashpartitioning") == 7  # four of events, the rest by day
+    changes = _plan(compare.active_users_changes(events.feed, events.messages))
+    assert changes.count("feed_actions.parquet") == changes.count("message_actions.parquet") == 1
+
+
+def test_a_stray_run_date_opens_only_its_own_days(spark, events):
+    from dailypulse.functions.dates import in_stretches
+    from dailypulse.plans.jobs import _requested_days
+
+    dates = [dt.date(2001, 1, 31), dt.date(2026, 5, 3), dt.date(2026, 5, 9), dt.date(2026, 5, 17)]
+    needed = _requested_days(spark.createDataFrame([(d,) for d in dates], "as_of date"), 7)
+    assert needed == [
+        (dt.date(2001, 1, 24), dt.date(2001, 1, 31)),
+        (dt.date(2026, 4, 26), dt.date(2026, 5, 9)),
+        (dt.date(2026, 5, 10), dt.date(2026, 5, 17)),
+    ]
+    read = in_stretches(events.feed, needed)
+    days = {row[0] for row in read.select(F.to_date("time")).distinct().collect()}
+    assert days == {dt.date(2026, 4, 26) + dt.timedelta(n) for n in range(21)} - {dates[2]}
+    assert "Or(" in _plan(read).split("PushedFilters")[1]
+    assert in_stretches(events.feed, []).isEmpty()
