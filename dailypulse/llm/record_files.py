@@ -10,6 +10,7 @@ or run twice are in no index, so they are never read.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -91,16 +92,20 @@ def unframed(record: bytes) -> bytes:
 class WordIds(dict):
     """Maps a text without white space to its packed ids, found by the tokenizers library.
 
-    For vocabularies that drop white space. Words are kept up to ``remember`` characters in all.
+    For vocabularies that drop white space and mark word ends. Words are kept up to ``remember`` characters in all.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 3_000_000):
+    def __init__(self, vocabulary: str, remember: int = 10_000_000):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark shares out the cores
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
         self.type = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
+        suffix = json.loads(vocabulary)["model"]["end_of_word_suffix"]
+        self.closes = np.zeros(self.library.get_vocab_size(), bool)
+        for token, i in self.library.get_vocab().items():
+            self.closes[i] = token.endswith(suffix)
         self.remember, self.held = remember, 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -112,12 +117,23 @@ class WordIds(dict):
         if self.held > self.remember:
             self.clear()
             self.held = 0
-        new = list({word for row in words for word in row if word not in self})
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self[word] = np.array(encoding.ids, self.type).tobytes()
-            self.held += len(word)
-        return [b"".join([self[word] for word in row]) for row in words]
+        new = set().union(*words).difference(self)
+        self.held += sum(map(len, new))
+        self._learn_plain([word for word in new if word.isalpha()])
+        rest = list(new.difference(self))
+        for word, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
+            self[word] = np.array(found.ids, self.type).tobytes()
+        return [b"".join(map(self.__getitem__, row)) for row in words]
+
+
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode words of letters as one text: each ends with the next token that closes a word."""
+        (found,) = self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(found.ids, self.type)
+        ends = (np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize
+        if len(ends) == len(words):
+            packed, ends = ids.tobytes(), ends.tolist()
+            self.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
 
 
 @lru_cache(maxsize=1)
