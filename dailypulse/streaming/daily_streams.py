@@ -1,243 +1,142 @@
 """Streaming forms of the daily tables: feed, messenger, active users, first seen, new users.
 
-Each job reads the event tables as Parquet file streams with their declared schemas, keeps its
-progress in one checkpoint per query and, batch by batch, adds the batch to a compact per-day
-state and rewrites the output rows of the days the batch changes (see ``incremental``). Once
-every row has arrived, each output equals its batch counterpart over the whole table:
+Each job reads the event tables as Parquet file streams with their declared schemas. Once every
+row has arrived, each output equals its batch counterpart over the whole table:
 ``feed_daily_history``, ``messenger_daily_history``, ``app_active_users_history``,
 ``first_seen_ever`` and ``new_users_rolling``.
 
-Two event streams feeding one table are unioned into one query, so a single writer owns the
-output and the streams may run ahead of each other freely.
+Distinct users and posts are streaming deduplications followed by a count per day, so Spark's keyed
+state holds each key of a day once, and a batch's work grows with its own rows. Row counts need no
+keys and are a query of their own. A row may be weeks late, so state is kept for all days; on large
+streams let it live on disk (see the README).
+
+Two event streams feeding one table are unioned into one query, so the streams may run ahead of
+each other freely.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from dailypulse.functions.dates import to_day
 from dailypulse.functions.metrics import equals, ratio
-from dailypulse.operators.acquisition import count_new_users
-from dailypulse.operators.activity import active_users_from_rows
+from dailypulse.operators.acquisition import count_new_users, is_new, pair_days_from
 from dailypulse.sinks.report_store import shared_dir
 from dailypulse.sources.tables import FEED_SCHEMA, MESSAGE_SCHEMA, table_path
-from dailypulse.streaming.incremental import DailyRollup, KeyedMinTable, read_stream
-
-LOOKBACK = 30
-
-_KEYED = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("key", T.LongType()),
-        T.StructField("likes", T.LongType()),
-        T.StructField("views", T.LongType()),
-    ]
+from dailypulse.streaming.incremental import (
+    DailyTable,
+    KeyedMinTable,
+    read_or_empty,
+    read_stream,
 )
 
-
-def _null_long() -> F.Column:
-    return F.lit(None).cast("long")
-
-
-# Feed daily -------------------------------------------------------------------------------
-
-
-def _feed_contribution(batch: DataFrame) -> DataFrame:
-    base = batch.select(to_day("time").alias("event_date"), "user_id", "post_id", "action")
-    users = base.select(
-        "event_date", F.lit("u").alias("kind"), F.col("user_id").alias("key"),
-        _null_long().alias("likes"), _null_long().alias("views"),
-    ).distinct()
-    posts = base.select(
-        "event_date", F.lit("p").alias("kind"), F.col("post_id").alias("key"),
-        _null_long().alias("likes"), _null_long().alias("views"),
-    ).distinct()
-    counts = base.groupBy("event_date").agg(
-        F.count_if(equals("action", "like")).alias("likes"),
-        F.count_if(equals("action", "view")).alias("views"),
-    ).select("event_date", F.lit("c").alias("kind"), _null_long().alias("key"), "likes", "views")
-    return users.unionByName(posts).unionByName(counts)
+LOOKBACK = 30
 
 
-def _feed_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    return state.groupBy("event_date", "bucket").agg(
-        F.sum(F.when(kind == "c", F.col("likes"))).alias("likes"),
-        F.sum(F.when(kind == "c", F.col("views"))).alias("views"),
-        F.count_distinct(F.when(kind == "u", F.col("key"))).alias("dau_feed"),
-        F.count_distinct(F.when(kind == "p", F.col("key"))).alias("posts"),
+def distinct_per_day(stream: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Exact distinct counts per day, one column for each of ``keys``; null keys don't count."""
+    named = [F.struct(F.lit(name).alias("name"), key.alias("key")) for name, key in keys.items()]
+    return (
+        stream.select(to_day("time").alias("event_date"), F.inline(F.array(*named)))
+        .dropDuplicates(["event_date", "name", "key"])
+        .groupBy("event_date")
+        .agg(*[F.count(F.when(F.col("name") == name, F.col("key"))).alias(name) for name in keys])
     )
 
 
-def _feed_finish(summaries: DataFrame) -> DataFrame:
-    sums = [F.sum(c).cast("long").alias(c) for c in ("likes", "views", "dau_feed", "posts")]
-    return summaries.groupBy("event_date").agg(*sums).withColumn("ctr", ratio("likes", "views"))
+def counts_per_day(stream: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """Row counts per day, one column for each aggregate of ``counts``."""
+    day = to_day("time").alias("event_date")
+    return stream.groupBy(day).agg(*[count.alias(name) for name, count in counts.items()])
 
 
-def _summary_schema(*columns: str) -> T.StructType:
-    return T.StructType(
-        [T.StructField(c, T.LongType()) for c in columns]
-        + [T.StructField("event_date", T.DateType()), T.StructField("bucket", T.IntegerType())]
-    )
-
+class DailyJob:
+    """One or two streaming aggregations over the same rows, read as one table by day."""
 
-FEED_SUMMARY_SCHEMA = _summary_schema("likes", "views", "dau_feed", "posts")
+    def __init__(self, root: str, distinct: dict[str, Column], counts: dict[str, Column]):
+        self.root, self.distinct, self.counts = root, distinct, counts
 
-FEED_DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("likes", T.LongType()),
-        T.StructField("views", T.LongType()),
-        T.StructField("ctr", T.DoubleType()),
-        T.StructField("dau_feed", T.LongType()),
-        T.StructField("posts", T.LongType()),
-        T.StructField("event_date", T.DateType()),
-    ]
-)
+    def _tables(self) -> list[tuple[DailyTable, dict[str, Column]]]:
+        named = [("distinct", self.distinct), ("counts", self.counts)]
+        return [(DailyTable(os.path.join(self.root, name)), cols) for name, cols in named if cols]
 
+    def start(
+        self, stream: DataFrame, available_now: bool = True, interval: str | None = None
+    ) -> list[StreamingQuery]:
+        """Start the queries; see ``DailyTable.start``. A later start goes on where they stopped."""
+        return [
+            table.start(
+                distinct_per_day(stream, cols)
+                if cols is self.distinct
+                else counts_per_day(stream, cols),
+                available_now,
+                interval,
+            )
+            for table, cols in self._tables()
+        ]
 
-def feed_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
-    return DailyRollup(
-        root,
-        _KEYED,
-        _feed_contribution,
-        bucket_by="key",
-        summarize=_feed_summary,
-        finish=_feed_finish,
-        summary_schema=FEED_SUMMARY_SCHEMA,
-        buckets=buckets,
-    )
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``event_date`` and all counts, for the days that every query has reached."""
+        out = None
+        for table, cols in self._tables():
+            fields = [T.StructField("event_date", T.DateType())]
+            fields += [T.StructField(name, T.LongType()) for name in cols]
+            part = table.read(spark, T.StructType(fields))
+            out = part if out is None else out.join(F.broadcast(part), "event_date")
+        return out
 
 
-def read_feed_daily(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
-    return rollup.read(spark, FEED_DAILY_SCHEMA).select(
-        "event_date", "likes", "views", "ctr", "dau_feed", "posts"
+def feed_daily_job(root: str) -> DailyJob:
+    return DailyJob(
+        root,
+        distinct={"dau_feed": F.col("user_id"), "posts": F.col("post_id")},
+        counts={
+            "likes": F.count_if(equals("action", "like")),
+            "views": F.count_if(equals("action", "view")),
+        },
     )
 
 
-# Messenger daily --------------------------------------------------------------------------
-
-
-def _messenger_contribution(batch: DataFrame) -> DataFrame:
-    base = batch.select(to_day("time").alias("event_date"), "user_id")
-    users = base.select(
-        "event_date", F.lit("u").alias("kind"), F.col("user_id").alias("key"),
-        _null_long().alias("likes"), _null_long().alias("views"),
-    ).distinct()
-    counts = base.groupBy("event_date").agg(F.count("user_id").alias("likes")).select(
-        "event_date", F.lit("c").alias("kind"), _null_long().alias("key"), "likes",
-        _null_long().alias("views"),
+def read_feed_daily(spark: SparkSession, job: DailyJob) -> DataFrame:
+    return job.read(spark).select(
+        "event_date", "likes", "views", ratio("likes", "views").alias("ctr"), "dau_feed", "posts"
     )
-    return users.unionByName(counts)
 
 
-def _messenger_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
-    kind = F.col("kind")
-    return state.groupBy("event_date", "bucket").agg(
-        F.count_distinct(F.when(kind == "u", F.col("key"))).alias("dau_mess"),
-        F.sum(F.when(kind == "c", F.col("likes"))).alias("count_mess"),
+def messenger_daily_job(root: str) -> DailyJob:
+    return DailyJob(
+        root, distinct={"dau_mess": F.col("user_id")}, counts={"count_mess": F.count("user_id")}
     )
 
 
-def _messenger_finish(summaries: DataFrame) -> DataFrame:
-    sums = [
-        F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("dau_mess", "count_mess")
-    ]
-    return summaries.groupBy("event_date").agg(*sums)
-
-
-MESSENGER_SUMMARY_SCHEMA = _summary_schema("dau_mess", "count_mess")
-
-MESSENGER_DAILY_SCHEMA = T.StructType(
-    [
-        T.StructField("dau_mess", T.LongType()),
-        T.StructField("count_mess", T.LongType()),
-        T.StructField("event_date", T.DateType()),
-    ]
-)
-
-
-def messenger_daily_rollup(root: str, buckets: int = 16) -> DailyRollup:
-    return DailyRollup(
+def active_users_job(root: str) -> DailyJob:
+    """Over the rows of both tables; see ``activity_stream``."""
+    user = F.col("user_id")
+    return DailyJob(
         root,
-        _KEYED,
-        _messenger_contribution,
-        bucket_by="key",
-        summarize=_messenger_summary,
-        finish=_messenger_finish,
-        summary_schema=MESSENGER_SUMMARY_SCHEMA,
-        buckets=buckets,
+        distinct={
+            "users": user,
+            "u_android": F.when(equals("os", "Android"), user),
+            "u_ios": F.when(equals("os", "iOS"), user),
+        },
+        counts={},
     )
 
 
-def read_messenger_daily(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
-    return rollup.read(spark, MESSENGER_DAILY_SCHEMA).select("event_date", "dau_mess", "count_mess")
-
-
-# Active users across both products ---------------------------------------------------------
-
-_USER_OS = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("os", T.StringType())]
-)
-
-
-def _activity_contribution(batch: DataFrame) -> DataFrame:
-    return batch.select(to_day("time").alias("event_date"), "user_id", "os").distinct()
-
-
-def _activity_summary(state: DataFrame, targets: DataFrame) -> DataFrame:
-    rows = state.select("event_date", "bucket", "user_id", "os")
-    return active_users_from_rows(rows, ["event_date", "bucket"])
-
-
-def _activity_finish(summaries: DataFrame) -> DataFrame:
-    sums = [F.sum(c).cast("long").alias(c) for c in ("users", "u_android", "u_ios")]
-    return summaries.groupBy("event_date").agg(*sums)
-
-
-ACTIVE_SUMMARY_SCHEMA = _summary_schema("users", "u_android", "u_ios")
-
-ACTIVE_USERS_SCHEMA = T.StructType(
-    [
-        T.StructField("users", T.LongType()),
-        T.StructField("u_android", T.LongType()),
-        T.StructField("u_ios", T.LongType()),
-        T.StructField("event_date", T.DateType()),
-    ]
-)
-
-
-def active_users_rollup(root: str, buckets: int = 16) -> DailyRollup:
-    return DailyRollup(
-        root,
-        _USER_OS,
-        _activity_contribution,
-        bucket_by="user_id",
-        summarize=_activity_summary,
-        finish=_activity_finish,
-        summary_schema=ACTIVE_SUMMARY_SCHEMA,
-        buckets=buckets,
-    )
-
-
-def read_active_users(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
-    out = rollup.read(spark, ACTIVE_USERS_SCHEMA)
-    return out.select("event_date", "users", "u_android", "u_ios")
-
-
 def activity_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
     cols = ["time", "user_id", "os"]
     return feed.select(*cols).unionByName(messages.select(*cols))
 
 
-# First seen per user and source ------------------------------------------------------------
+# First seen per user and source, and new users ---------------------------------------------
 
-FIRST_SEEN_SCHEMA = T.StructType(
+PAIR_DAY_SCHEMA = T.StructType(
     [
         T.StructField("user_id", T.LongType()),
         T.StructField("source", T.StringType()),
@@ -246,8 +145,13 @@ FIRST_SEEN_SCHEMA = T.StructType(
 )
 
 
-def _first_seen_contribution(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("user_id").isNotNull()).select(
+def pairs_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    cols = ["time", "user_id", "source"]
+    return feed.select(*cols).unionByName(messages.select(*cols))
+
+
+def _pair_days(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("user_id").isNotNull()).select(
         "user_id", "source", to_day("time").alias("event_date")
     )
 
@@ -255,106 +159,48 @@ def _first_seen_contribution(batch: DataFrame) -> DataFrame:
 def first_seen_table(root: str) -> KeyedMinTable:
     return KeyedMinTable(
         root,
-        FIRST_SEEN_SCHEMA,
+        PAIR_DAY_SCHEMA,
         keys=["user_id", "source"],
         value="event_date",
-        contribute=_first_seen_contribution,
+        contribute=_pair_days,
     )
 
 
-def pairs_stream(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    cols = ["time", "user_id", "source"]
-    return feed.select(*cols).unionByName(messages.select(*cols))
-
-
-# New users with the rolling lookback -------------------------------------------------------
-
-_PAIR = T.StructType(
-    [T.StructField("user_id", T.LongType()), T.StructField("source", T.StringType())]
-)
-
-
-def _pair_contribution(batch: DataFrame) -> DataFrame:
-    return _first_seen_contribution(batch).distinct()
-
-
-NEW_SUMMARY_SCHEMA = _summary_schema("new_users", "org_users", "ads_users")
+class NewUsersJob:
+    """New users per day from a stream of both tables' rows.
 
-
-def new_users_rollup(root: str, lookback: int = LOOKBACK, buckets: int = 16) -> DailyRollup:
-    """A pair-day can make its own day new and end the newness of the next ``lookback - 1``.
-
-    Pairs are bucketed by user, so all pairs of a user share a bucket and per-bucket distinct
-    user counts add up.
+    A late row can make its own day new and end the newness of a day up to ``lookback - 1`` later.
+    So the stream keeps what that depends on, each user's active days by source, each once; the
+    counts are taken from this compact table when it is read.
     """
 
-    def summarize(state: DataFrame, targets: DataFrame) -> DataFrame:
-        pair_days = state.select("bucket", "user_id", "source", "event_date").distinct()
-        w = Window.partitionBy("bucket", "user_id", "source").orderBy("event_date")
-        gap = F.datediff("event_date", F.lag("event_date").over(w))
-        new = pair_days.withColumn("gap", gap).where(
-            F.col("gap").isNull() | (F.col("gap") >= lookback)
-        )
-        new = new.join(targets, ["event_date", "bucket"], "left_semi")
-        counts = count_new_users(new, ["event_date", "bucket"])
-        filled = [
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ("new_users", "org_users", "ads_users")
-        ]
-        # Every target day-bucket gets a row, so one that lost all its new pairs is reset to 0.
-        return targets.join(counts, ["event_date", "bucket"], "left").select(
-            *filled, "event_date", "bucket"
+    def __init__(self, root: str, lookback: int = LOOKBACK):
+        self.root, self.lookback = root, lookback
+
+    def start(
+        self, stream: DataFrame, available_now: bool = True, interval: str | None = None
+    ) -> list[StreamingQuery]:
+        writer = (
+            _pair_days(stream)
+            .dropDuplicates(PAIR_DAY_SCHEMA.names)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", os.path.join(self.root, "_checkpoint"))
         )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif interval:
+            writer = writer.trigger(processingTime=interval)
+        return [writer.start(os.path.join(self.root, "pair-days"))]
 
-    def finish(summaries: DataFrame) -> DataFrame:
-        sums = [F.sum(c).cast("long").alias(c) for c in ("new_users", "org_users", "ads_users")]
-        return summaries.groupBy("event_date").agg(*sums)
-
-    return DailyRollup(
-        root,
-        _PAIR,
-        _pair_contribution,
-        bucket_by="user_id",
-        summarize=summarize,
-        finish=finish,
-        summary_schema=NEW_SUMMARY_SCHEMA,
-        buckets=buckets,
-        affected=lambda day: [day + dt.timedelta(days=k) for k in range(lookback)],
-        needed=lambda day: [day - dt.timedelta(days=k) for k in range(lookback)],
-    )
-
-
-NEW_USERS_SCHEMA = T.StructType(
-    [
-        T.StructField("new_users", T.LongType()),
-        T.StructField("org_users", T.LongType()),
-        T.StructField("ads_users", T.LongType()),
-        T.StructField("event_date", T.DateType()),
-    ]
-)
-
-
-def read_new_users(spark: SparkSession, rollup: DailyRollup) -> DataFrame:
-    """Days with at least one new pair; rebuilt days that lost all new pairs are skipped."""
-    return (
-        rollup.read(spark, NEW_USERS_SCHEMA)
-        .where(F.col("new_users") > 0)
-        .select("event_date", "new_users", "org_users", "ads_users")
-    )
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``event_date, new_users, org_users, ads_users`` of every day with a new user."""
+        kept = read_or_empty(spark, os.path.join(self.root, "pair-days"), PAIR_DAY_SCHEMA)
+        return count_new_users(pair_days_from(kept).where(is_new(self.lookback)), ["event_date"])
 
 
 # Runnable forms over a data folder ---------------------------------------------------------
 
 
-# Spark conf key for the number of key buckets per day of stream state. Size it so one
-# day-bucket holds a few million keys: 1 for small tables, hundreds for billions of keys a day.
-BUCKETS_KEY = "dailypulse.stream.buckets"
-
-
-def _buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get(BUCKETS_KEY, None) or 1)
-
-
 # Spark conf key naming a shared folder for progress and state. With it, a job called again goes on
 # where it stopped; without it, each call starts anew. Use one folder for one set of tables.
 STATE_KEY = "dailypulse.stream.state"
@@ -377,43 +223,41 @@ def _message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _run(job, stream: DataFrame, root: str) -> None:
-    job.start(stream, os.path.join(root, "_checkpoint")).awaitTermination()
+def run_to_end(queries: list[StreamingQuery]) -> None:
+    """Wait for queries that stop by themselves; raises what stopped one before its end."""
+    for query in queries:
+        query.awaitTermination()
 
 
 def feed_daily_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_root(spark, "feed_daily")
-    rollup = feed_daily_rollup(root, _buckets(spark))
-    _run(rollup, _feed_stream(spark, data_dir), root)
-    return read_feed_daily(spark, rollup)
+    job = feed_daily_job(_run_root(spark, "feed_daily"))
+    run_to_end(job.start(_feed_stream(spark, data_dir)))
+    return read_feed_daily(spark, job)
 
 
 def messenger_daily_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_root(spark, "messenger_daily")
-    rollup = messenger_daily_rollup(root, _buckets(spark))
-    _run(rollup, _message_stream(spark, data_dir), root)
-    return read_messenger_daily(spark, rollup)
+    job = messenger_daily_job(_run_root(spark, "messenger_daily"))
+    run_to_end(job.start(_message_stream(spark, data_dir)))
+    return job.read(spark)
 
 
 def app_active_users_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_root(spark, "app_active_users")
-    rollup = active_users_rollup(root, _buckets(spark))
+    job = active_users_job(_run_root(spark, "app_active_users"))
     stream = activity_stream(_feed_stream(spark, data_dir), _message_stream(spark, data_dir))
-    _run(rollup, stream, root)
-    return read_active_users(spark, rollup)
+    run_to_end(job.start(stream))
+    return job.read(spark)
 
 
 def first_seen_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _run_root(spark, "first_seen")
     table = first_seen_table(root)
     stream = pairs_stream(_feed_stream(spark, data_dir), _message_stream(spark, data_dir))
-    _run(table, stream, root)
+    run_to_end([table.start(stream, os.path.join(root, "_checkpoint"))])
     return table.read(spark)
 
 
 def new_users_rolling_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _run_root(spark, "new_users_rolling")
-    rollup = new_users_rollup(root, buckets=_buckets(spark))
+    job = NewUsersJob(_run_root(spark, "new_users_rolling"))
     stream = pairs_stream(_feed_stream(spark, data_dir), _message_stream(spark, data_dir))
-    _run(rollup, stream, root)
-    return read_new_users(spark, rollup)
+    run_to_end(job.start(stream))
+    return job.read(spark)

@@ -1,28 +1,19 @@
-"""Exact daily tables maintained from event streams, late rows of any age included.
+"""Tables kept current from event streams, late rows of any age included.
 
-Exact distinct counts cannot be kept as running numbers when a row may arrive weeks late: the
-distinct keys of every day have to be kept. Each micro-batch therefore writes its distinct keys
-and row counts to a folder of its own within the *state*, partitioned by ``(event_date, bucket)``,
-recomputes the summaries (per-bucket counts) of the day-buckets whose result can change, and
-rewrites the output rows of those days by adding their bucket summaries up. Keys of different
-buckets are disjoint, so per-bucket distinct counts add up exactly.
-
-Exactly once: Structured Streaming records each batch's input files in the checkpoint before
-running it and replays the same files under the same ``batch_id`` after a failure. The replay
-replaces that batch's folder and no other, so a stop at any moment neither loses nor recounts
-rows. Summaries and output rows are pure functions of the state, and the replay recomputes all
-that the stopped batch may have left half written. The result does not depend on how the rows
-were cut into batches. A checkpoint and its state belong together: start both anew, or neither.
+Structured Streaming records each batch's input files in the checkpoint before running it, and
+replays the same files under the same ``batch_id`` after a stop. What a batch writes lies in a
+place of its own, and the replay replaces just that. So no row is lost or counted twice, and the
+result does not depend on how the rows were cut into batches. A checkpoint and its tables belong
+together: start both anew, or neither.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -57,25 +48,17 @@ def read_stream(
     return reader.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Overwrite exactly the partitions of ``keys`` present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
-
-
 def start_batches(
     stream: DataFrame,
     process: Callable[[DataFrame, int], None],
     checkpoint: str,
     available_now: bool,
     interval: str | None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``process`` on every micro-batch of ``stream`` with progress kept in ``checkpoint``."""
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.outputMode(output_mode)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif interval:
@@ -99,129 +82,44 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-Part = tuple[dt.date, int]
-
-
-@dataclass
-class DailyRollup:
-    """A daily table kept from a compact per-day state, split into buckets by key.
-
-    ``contribute`` maps a batch of events to state rows carrying ``event_date``, each key once.
-    Rows are spread over ``buckets`` by a hash of ``bucket_by`` (a user or post id), so the distinct keys
-    of one bucket are disjoint from every other bucket's and per-bucket distinct counts add up to
-    the day's.
-
-    The first batch records ``buckets`` beside the state; later ones keep to that number.
+@dataclass(frozen=True)
+class DailyTable:
+    """A table with one row per day, kept by a streaming aggregation.
 
-    ``summarize`` maps the state of the day-buckets it needs, where a key may come once from each
-    batch, to one summary row per target ``(event_date, bucket)``; ``finish`` adds a day's bucket summaries up into its output row.
-    ``affected`` maps a touched day to the days whose output it can change (the day itself,
-    unless a row changes later days too) and ``needed`` maps a target day to the days of state
-    its summary reads. A batch therefore writes only its own keys and reads only the day-buckets
-    it needs, not whole days.
+    Spark's own state holds the counts. Each batch writes the whole table, a few rows, into one of
+    two folders in turn, so the last complete one stays readable while the next is written. A batch
+    that is run again after a stop writes the same rows to the same place.
     """
 
     root: str
-    state_schema: T.StructType
-    contribute: Callable[[DataFrame], DataFrame]
-    bucket_by: str
-    summarize: Callable[[DataFrame, DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame]
-    summary_schema: T.StructType
-    buckets: int = 16
-    affected: Callable[[dt.date], list[dt.date]] = lambda day: [day]
-    needed: Callable[[dt.date], list[dt.date]] = lambda day: [day]
-
-    @property
-    def state_path(self) -> str:
-        return os.path.join(self.root, "state")
-
-    @property
-    def summary_path(self) -> str:
-        return os.path.join(self.root, "summary")
 
-    @property
-    def output_path(self) -> str:
-        return os.path.join(self.root, "daily")
+    def _folder(self, turn: int) -> str:
+        return os.path.join(self.root, f"table-{turn}")
 
-    def _with_parts(self, fields: list[T.StructField]) -> T.StructType:
-        return T.StructType(
-            fields
-            + [
-                T.StructField("event_date", T.DateType()),
-                T.StructField("bucket", T.IntegerType()),
-            ]
-        )
-
-    @property
-    def stored_schema(self) -> T.StructType:
-        return self._with_parts(list(self.state_schema.fields))
-
-    def _recorded_buckets(self, spark: SparkSession) -> int:
-        """The number of buckets the state was begun with; a new state begins with ``buckets``."""
-        path = os.path.join(self.root, "buckets")
-        schema = T.StructType([T.StructField("buckets", T.IntegerType())])
-        recorded = read_or_empty(spark, path, schema).first()
-        if recorded is None:
-            spark.createDataFrame([(self.buckets,)], schema).write.mode("overwrite").parquet(path)
-            return self.buckets
-        return recorded.buckets
-
-    def _parts_frame(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
-        # At most one row per touched day and bucket: a bounded set, broadcast to filter.
-        return F.broadcast(spark.createDataFrame(parts, "event_date date, bucket int"))
-
-    def _read_parts(
-        self, spark: SparkSession, path: str, schema: T.StructType, parts: list[Part]
-    ) -> DataFrame:
-        days = sorted({d for d, _ in parts})
-        stored = read_or_empty(spark, path, schema).where(F.col("event_date").isin(days))
-        return stored.join(self._parts_frame(spark, parts), ["event_date", "bucket"], "left_semi")
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        buckets = self._recorded_buckets(spark)
-        bucket = F.pmod(F.xxhash64(F.col(self.bucket_by)), F.lit(buckets)).cast("int")
-        parts = ["event_date", "bucket"]
-        contrib = self.contribute(batch).withColumn("bucket", bucket)
-        added = write_batch(
-            contrib.select(*self.stored_schema.names).repartition(*parts),
-            self.state_path,
-            batch_id,
-            parts,
-        )
-        # Touched day-buckets: bounded by the days in the batch times ``buckets``.
-        touched = sorted((r.event_date, r.bucket) for r in added.select(*parts).distinct().collect())
-        if not touched:
-            return
-        targets = sorted({(a, b) for d, b in touched for a in self.affected(d)})
-        reads = sorted({(n, b) for d, b in targets for n in self.needed(d)})
-        needed_state = self._read_parts(spark, self.state_path, self.stored_schema, reads)
-        summary = self.summarize(needed_state, self._parts_frame(spark, targets))
-        replace_partitions(summary, self.summary_path, ["event_date", "bucket"])
-        days = sorted({d for d, _ in targets})
-        summaries = read_or_empty(spark, self.summary_path, self.summary_schema).where(
-            F.col("event_date").isin(days)
-        )
-        replace_partitions(self.finish(summaries), self.output_path, ["event_date"])
+    def process_batch(self, daily: DataFrame, batch_id: int) -> None:
+        one_file = daily.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
+        one_file.write.mode("overwrite").parquet(self._folder(batch_id % 2))
 
     def start(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        available_now: bool = True,
-        interval: str | None = None,
+        self, daily: DataFrame, available_now: bool = True, interval: str | None = None
     ) -> StreamingQuery:
-        """Start the query.
+        """Keep the table of the aggregated stream ``daily``; progress lies beside it.
 
-        With ``available_now`` it processes what is there and stops; otherwise it keeps running,
-        one batch every ``interval`` (for example ``"5 minutes"``) or as soon as files arrive.
+        ``available_now`` stops after the rows that are there; otherwise the query goes on, every
+        ``interval`` if given.
         """
-        return start_batches(stream, self.process_batch, checkpoint, available_now, interval)
+        checkpoint = os.path.join(self.root, "_checkpoint")
+        return start_batches(
+            daily, self.process_batch, checkpoint, available_now, interval, "complete"
+        )
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
-        """The output table as of the last completed batch."""
-        return read_or_empty(spark, self.output_path, schema)
+        """The table as of the last complete batch."""
+        stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        both = [read_or_empty(spark, self._folder(turn), stored) for turn in range(2)]
+        rows = both[0].unionByName(both[1])
+        last = F.max("batch").over(Window.partitionBy(F.lit(0)))  # two rows per day at most
+        return rows.withColumn("last", last).where("batch = last").select(*schema.names)
 
 
 @dataclass
@@ -257,7 +155,7 @@ class KeyedMinTable:
         available_now: bool = True,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Start the query; see ``DailyRollup.start``."""
+        """Start the query, with its progress in ``checkpoint``; see ``DailyTable.start``."""
         return start_batches(stream, self.process_batch, checkpoint, available_now, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:

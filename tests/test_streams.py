@@ -51,15 +51,14 @@ def folders(sf001, scratch_dir):
     }
 
 
-def _two_phases(spark, f, job, make_stream):
-    checkpoint = os.path.join(f["root"], "_checkpoint")
+def _two_phases(spark, f, start):
+    """``start`` begins the job's queries; the second time they see only the later files."""
     _write_chunks(f["feed_src"], f["feed"], range(0, 2))
     _write_chunks(f["mess_src"], f["messages"], range(0, 1))
-    job.start(make_stream(), checkpoint).awaitTermination()
-    # A new query on the same checkpoint picks up only the files it has not seen.
+    ds.run_to_end(start())
     _write_chunks(f["feed_src"], f["feed"], range(2, CHUNKS))
     _write_chunks(f["mess_src"], f["messages"], range(1, CHUNKS))
-    job.start(make_stream(), checkpoint).awaitTermination()
+    ds.run_to_end(start())
 
 
 def _feed(spark, f):
@@ -72,44 +71,52 @@ def _messages(spark, f):
 
 def test_feed_daily_stream(spark, folders, sf001):
     f = folders
-    rollup = ds.feed_daily_rollup(f["root"], buckets=2)
-    _two_phases(spark, f, rollup, lambda: _feed(spark, f))
+    job = ds.feed_daily_job(f["root"])
+    _two_phases(spark, f, lambda: job.start(_feed(spark, f)))
     expected = activity.feed_daily_history(spark.read.parquet(f["feed_src"]))
-    _same(ds.read_feed_daily(spark, rollup), expected)
+    _same(ds.read_feed_daily(spark, job), expected)
 
 
 def test_messenger_and_active_users_streams(spark, folders):
     f = folders
-    rollup = ds.active_users_rollup(f["root"], buckets=2)
-    _two_phases(spark, f, rollup, lambda: ds.activity_stream(_feed(spark, f), _messages(spark, f)))
+    job = ds.active_users_job(f["root"])
+    _two_phases(
+        spark, f, lambda: job.start(ds.activity_stream(_feed(spark, f), _messages(spark, f)))
+    )
     feed, messages = spark.read.parquet(f["feed_src"]), spark.read.parquet(f["mess_src"])
-    _same(ds.read_active_users(spark, rollup), activity.app_active_users_history(feed, messages))
+    _same(job.read(spark), activity.app_active_users_history(feed, messages))
 
 
-def test_messenger_stream_with_replayed_batch(spark, folders):
+def test_a_batch_stopped_before_its_end_is_counted_once(spark, folders):
     f = folders
-    _write_chunks(f["mess_src"], f["messages"], range(CHUNKS))
-    rollup = ds.messenger_daily_rollup(f["root"], buckets=2)
-    batches = [spark.read.parquet(os.path.join(f["messages"], f"chunk-{i}.parquet")) for i in range(CHUNKS)]
-    for i, b in enumerate(batches):
-        rollup.process_batch(b, i)
-    rollup.process_batch(batches[2], 2)  # the same batch again after a failure
+    job = ds.messenger_daily_job(f["root"])
+    _two_phases(spark, f, lambda: job.start(_messages(spark, f)))
+    # As a stop leaves it: the last batch isn't recorded as done, and its table is half written.
+    for part in ("distinct", "counts"):
+        commits = glob.glob(os.path.join(f["root"], part, "_checkpoint", "commits", "[0-9]*"))
+        last = max(int(os.path.basename(path)) for path in commits)
+        for name in (str(last), f".{last}.crc"):
+            os.remove(os.path.join(f["root"], part, "_checkpoint", "commits", name))
+        for path in glob.glob(os.path.join(f["root"], part, f"table-{last % 2}", "*.parquet")):
+            os.remove(path)
     expected = activity.messenger_daily_history(spark.read.parquet(f["mess_src"]))
-    _same(ds.read_messenger_daily(spark, rollup), expected)
+    before = {r.event_date: r.count_mess for r in job.read(spark).collect()}
+    assert 0 < sum(before.values()) < expected.agg(F.sum("count_mess")).first()[0]
+    ds.run_to_end(job.start(_messages(spark, f)))
+    _same(job.read(spark), expected)
 
 
 def test_first_seen_and_new_users_streams(spark, folders):
     f = folders
-    table = ds.first_seen_table(os.path.join(f["root"], "fs"))
-    rollup = ds.new_users_rollup(os.path.join(f["root"], "nu"), buckets=2)
-    f_fs = dict(f, root=os.path.join(f["root"], "fs"))
-    _two_phases(spark, f_fs, table, lambda: ds.pairs_stream(_feed(spark, f), _messages(spark, f)))
-    # The second job reads the files already in place, in two runs of its own.
-    checkpoint = os.path.join(f["root"], "nu", "_checkpoint")
-    rollup.start(ds.pairs_stream(_feed(spark, f), _messages(spark, f)), checkpoint).awaitTermination()
     feed, messages = spark.read.parquet(f["feed_src"]), spark.read.parquet(f["mess_src"])
+    job = ds.NewUsersJob(os.path.join(f["root"], "new"))
+    _two_phases(spark, f, lambda: job.start(ds.pairs_stream(_feed(spark, f), _messages(spark, f))))
+    _same(job.read(spark), acquisition.new_users_rolling(feed, messages))
+    # The second job reads the files already in place.
+    table = ds.first_seen_table(os.path.join(f["root"], "first"))
+    checkpoint = os.path.join(f["root"], "first", "_checkpoint")
+    ds.run_to_end([table.start(ds.pairs_stream(_feed(spark, f), _messages(spark, f)), checkpoint)])
     _same(table.read(spark), acquisition.first_seen_ever(feed, messages))
-    _same(ds.read_new_users(spark, rollup), acquisition.new_users_rolling(feed, messages))
 
 
 def test_schema_is_checked_before_the_first_batch(spark, folders):
@@ -122,17 +129,19 @@ def test_schema_is_checked_before_the_first_batch(spark, folders):
 def test_continuous_query_picks_up_new_files(spark, folders):
     f = folders
     _write_chunks(f["mess_src"], f["messages"], range(0, 2))
-    rollup = ds.messenger_daily_rollup(f["root"], buckets=2)
-    checkpoint = os.path.join(f["root"], "_checkpoint")
-    query = rollup.start(_messages(spark, f), checkpoint, available_now=False, interval="1 second")
+    job = ds.messenger_daily_job(f["root"])
+    queries = job.start(_messages(spark, f), available_now=False, interval="1 second")
     try:
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
         _write_chunks(f["mess_src"], f["messages"], range(2, CHUNKS))
-        query.processAllAvailable()
+        for query in queries:
+            query.processAllAvailable()
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
     expected = activity.messenger_daily_history(spark.read.parquet(f["mess_src"]))
-    _same(ds.read_messenger_daily(spark, rollup), expected)
+    _same(job.read(spark), expected)
 
 
 def test_first_seen_leaves_earlier_files(spark, folders):
@@ -151,27 +160,6 @@ def test_first_seen_leaves_earlier_files(spark, folders):
     _same(table.read(spark), expected)
 
 
-def _messages_of(spark, users):
-    rows = [(user, "2024-03-01 10:00:00") for user in users]
-    return spark.createDataFrame(rows, "user_id long, time string").withColumn(
-        "time", F.col("time").cast("timestamp_ntz")
-    )
-
-
-def test_state_survives_a_stopped_write_and_a_changed_bucket_setting(spark, folders):
-    root = folders["root"]
-    ds.messenger_daily_rollup(root, buckets=1).process_batch(_messages_of(spark, range(10)), 0)
-    rollup = ds.messenger_daily_rollup(root, buckets=4)
-    rollup.process_batch(_messages_of(spark, range(12)), 1)
-    # As a stop leaves it: the batch's part of the state and the day's results are incomplete.
-    for table in ("state/batch=1", "summary", "daily"):
-        for path in glob.glob(os.path.join(root, table, "**", "*.parquet"), recursive=True):
-            os.remove(path)
-    rollup.process_batch(_messages_of(spark, range(12)), 1)
-    (row,) = ds.read_messenger_daily(spark, rollup).collect()
-    assert (row.dau_mess, row.count_mess) == (12, 22)
-
-
 def test_a_job_called_again_goes_on_in_its_folder(spark, folders, sf001):
     spark.conf.set(ds.STATE_KEY, folders["root"])
     try:
@@ -180,4 +168,4 @@ def test_a_job_called_again_goes_on_in_its_folder(spark, folders, sf001):
     finally:
         spark.conf.unset(ds.STATE_KEY)
     assert first and sorted(first) == sorted(again)
-    assert os.listdir(os.path.join(folders["root"], "messenger_daily", "_checkpoint", "commits"))
+    assert os.listdir(os.path.join(folders["root"], "messenger_daily", "counts", "_checkpoint", "commits"))
