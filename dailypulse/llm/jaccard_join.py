@@ -43,9 +43,11 @@ class WordHashes(dict):
         self.remember = remember
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.remember:
-            self.clear()
-        self[word] = value = xxhash.xxh64_digest(word)
+        value = xxhash.xxh64_digest(word)
+        if len(word) <= 100:  # an unspaced text is one word
+            if len(self) >= self.remember:
+                self.clear()
+            self[word] = value
         return value
 
 

@@ -9,6 +9,7 @@ kept one is dropped: the name within a grant, or "gpl" within "lgpl".
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -140,12 +141,9 @@ GRANT = (
     r"(?:licen[cs]ed|released|distributed|published|available|provided|offered) under "
     r"(?:(?:a|an|the|terms|conditions|of|and) )*"
 )
-# An SPDX tag up to the identifier in question, which others can precede: "MIT OR Apache-2.0".
-_ANY = "|".join(pattern for _, _, pattern in IDENTIFIERS + TAG_IDENTIFIERS)
-TAG = (
-    r"spdx licen[cs]e identifier"
-    rf"(?: (?:{_ANY})(?: with(?: [a-z\d]+){{1,6}}?)? (?:and|or))*"
-)
+# An SPDX tag, and what stands between two of its identifiers: "GPL-2.0 WITH some exception OR MIT".
+_TAG = re.compile(rb" spdx licen[cs]e identifier(?= )")
+_NEXT = re.compile(rb"(?: with(?: [a-z\d]+){1,6}?)? (?:and|or)(?= )")
 
 # How licence names are used: priority (smaller wins), how surely it licenses the text, pattern.
 FORMS = [
@@ -172,7 +170,7 @@ class Rule(NamedTuple):
     label: str
     priority: int
     certainty: float
-    pattern: re.Pattern[bytes]  # with a group, only that is the finding
+    pattern: re.Pattern[bytes]
 
 
 class Findings(NamedTuple):
@@ -205,14 +203,16 @@ def _rules() -> dict[bytes, list[Rule]]:
             add(keyword, label, priority, certainty, form.format(name=f"(?:{name})"))
     for label, keyword, priority, certainty, pattern in NOTICES:
         add(keyword, label, priority, certainty, pattern)
-    for label, keyword, name in IDENTIFIERS + TAG_IDENTIFIERS:
-        add(keyword, label, 0, 1.0, f"{TAG}( (?:{name}))")
     for label, keyword, name in IDENTIFIERS + SHORT_NAMES:
         add(keyword, label, 1, 0.95, f"{GRANT}(?:{name})")
     return dict(rules)
 
 
 RULES = _rules()
+TAG_RULES = [
+    Rule(label, 0, 1.0, re.compile(rf" (?:{name})(?= )".encode()))
+    for label, _, name in IDENTIFIERS + TAG_IDENTIFIERS
+]
 # Words that hold a keyword with a version, as in "gplv3".
 _VERSIONED = {
     f"{keyword}v{i}".encode(): keyword.encode()
@@ -220,7 +220,7 @@ _VERSIONED = {
     for i in range(10)
 }
 _PHRASES = [(phrase.split()[0].encode(), f" {phrase} ".encode(), x) for phrase, x in PHRASES.items()]
-_KEYWORDS = frozenset(RULES) | frozenset(_VERSIONED) | {first for first, _, _ in _PHRASES}
+_KEYWORDS = frozenset(RULES) | {b"spdx", *_VERSIONED, *(first for first, _, _ in _PHRASES)}
 # Lower-cases A-Z; every other ASCII character but digits and a-z separates words.
 _TO_WORDS = bytes(
     b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
@@ -228,6 +228,37 @@ _TO_WORDS = bytes(
 )
 
 
+def _tagged(joined: bytes) -> Iterator[tuple[int, int, Rule]]:
+    """The identifiers of all SPDX tags, read one after the other; of several the longest counts."""
+    for tag in _TAG.finditer(joined):
+        at: int | None = tag.end()
+        while at is not None:
+            matches = [(m.end(), rule) for rule in TAG_RULES if (m := rule.pattern.match(joined, at))]
+            if not matches:
+                break
+            end, rule = max(matches, key=lambda match: match[0])
+            yield at, end, rule
+            following = _NEXT.match(joined, end)
+            at = following and following.end()
+
+
+class _Covered:
+    """Stretches of a text of which none lies within another, in order."""
+
+    def __init__(self) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Add a stretch unless one that is there contains it."""
+        after = bisect_right(self.starts, start)
+        if after and self.ends[after - 1] >= end:  # of those that start before, it ends last
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last], self.ends[first:last] = [start], [end]
+        return True
+
+
 def find_licenses(text: str | None) -> Findings:
     """Licence phrases and notices of one text; a null text counts as empty."""
     words = (text or "").encode().translate(_TO_WORDS).split()
@@ -240,25 +271,26 @@ def find_licenses(text: str | None) -> Findings:
     starts, phrase_labels = [], set()
     for first, phrase, label in _PHRASES:
         at = joined.find(phrase) if first in present else -1
+        word = counted = 0
         while at >= 0:
-            starts.append(joined.count(b" ", 0, at))
+            word, counted = word + joined.count(b" ", counted, at), at
+            starts.append(word)
             phrase_labels.add(label)
             at = joined.find(phrase, at + 1)
 
     found = [
-        (rule.priority, match.start(group) - match.end(group), match.start(group), rule)
+        (match.start(), match.end(), rule)
         for keyword in present & RULES.keys()
         for rule in RULES[keyword]
-        for group in [rule.pattern.groups]
         for match in rule.pattern.finditer(joined)
     ]
-    kept: list[tuple[int, int, Rule]] = []
-    for _, minus_length, start, rule in sorted(found, key=lambda x: x[:3] + (x[3].label,)):
-        end = start - minus_length
-        if not any(a <= start and end <= b for a, b, _ in kept):
-            kept.append((start, end, rule))
+    if b"spdx" in present:
+        found += _tagged(joined)
+    found.sort(key=lambda x: (x[2].priority, x[0] - x[1], x[0], x[2].label))
+    covered = _Covered()
+    kept = {rule for start, end, rule in found if covered.add(start, end)}
     doubt = 1.0 if kept or not starts else 0.5
-    for rule in {rule for _, _, rule in kept}:
+    for rule in kept:
         doubt *= 1 - rule.certainty
     return Findings(
         len(words),
@@ -266,7 +298,7 @@ def find_licenses(text: str | None) -> Findings:
         min(starts, default=None),
         max(starts, default=None),
         sorted(phrase_labels),
-        sorted(phrase_labels | {rule.label for _, _, rule in kept}),
+        sorted(phrase_labels | {rule.label for rule in kept}),
         1 - doubt,
     )
 

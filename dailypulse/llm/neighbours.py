@@ -80,22 +80,24 @@ def best_in_block(
 
 
 def nearest(
-    vectors: DataFrame, is_query: Column, k: int = 5, max_block_rows: int = 65_536
+    vectors: DataFrame, is_query: Column, k: int = 5, max_block_bytes: int = 32 << 20
 ) -> DataFrame:
     """The ``k`` nearest other vectors of each query: ``query_id, rank, vec_id, score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``is_query`` may use both. Equal cosines are
     ranked by id. Null ids take no part, nor do vectors that are null, zero, or hold anything but
     finite numbers. Of rows that repeat an id, the smallest vector counts. Only vectors of the same
-    length are compared.
+    length are compared. Blocks hold at most ``max_block_bytes`` of vectors; a task takes about six
+    times as much.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = vectors.where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     )
-    total = vectors.count()
+    total, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
     parallel = vectors.sparkSession.sparkContext.defaultParallelism
-    rows = min(max_block_rows, max(_TILE, total // (4 * parallel)))
+    fitting = max(1, max_block_bytes // (8 * max(1, longest or 0)))
+    rows = min(fitting, max(_TILE, total // (4 * parallel)))
     blocks, query_blocks = ceil(total / rows) or 1, ceil(usable.where(is_query).count() / rows) or 1
 
     def dealt(side: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):

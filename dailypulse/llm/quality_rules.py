@@ -15,6 +15,11 @@ _NOTICE = (
     r"(?i)\b(?:accept (?:all )?cookies|enable javascript|privacy policy|terms of (?:use|service)"
     r"|click here|sign (?:in|up)|log ?in|subscribe (?:now|to)|back to top|all rights reserved)\b"
 )
+# Marks that end or divide sentences, in any script, and scripts that do without them.
+_MARK = r"""[\p{Po}&&[^#%&*@/\\"']]"""
+_UNMARKED = r"[\p{IsThai}\p{IsLao}]"
+# Scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # With one letter a line (e: like a menu's entry, _: blank), those with two more such lines close by.
 _MENU = "e(?=_{0,2}e_{0,2}e)|(?<=e_{0,2})e(?=_{0,2}e)|(?<=e_{0,2}e_{0,2})e"
 
@@ -33,21 +38,24 @@ def line_fails(line: Column) -> Column:
         | line.rlike(r"\|[^|]*\|[^|]*\|")
         | ((size >= 20) & (line == F.upper(line)) & _mostly_capitals(line))
         | ((size < 200) & line.rlike(_NOTICE))
-        | ((size > 400) & ~line.rlike("[.!?,;:。，।؟]"))
+        | ((size > 400) & ~line.rlike(_MARK) & ~line.rlike(_UNMARKED))
     )
 
 
 def without_junk(lines: Column) -> Column:
     """``lines`` but those that fail alone and menus with an entry a line.
 
-    An entry is short, starts with a letter and has no closing punctuation. So do headings, hence
-    it takes three together, with at most two blank lines between them.
+    An entry has up to three words, starts with a letter and has no closing punctuation. So do
+    headings, hence it takes three together, with at most two blank lines between them. Lines of
+    verse are longer.
     """
 
     def kind(line: Column) -> Column:
         entry = line.rlike(r"^[^\p{L}\p{N}]*\p{L}") & ~line.rlike(r"\p{Po}[\p{Pe}\p{Pf}\s]*$")
         blank = ~line.rlike("[^ \t-\r]")
-        return F.when(blank, "_").when((F.length(line) <= 30) & entry, "e").otherwise("x")
+        long = line.rlike(r"\S\s+\S+\s+\S+\s+\S") | line.rlike(rf"(?:{_UNSPACED}.*){{10}}")
+        short = (F.length(line) <= 30) & ~long
+        return F.when(blank, "_").when(short & entry, "e").otherwise("x")
 
     kinds = F.regexp_replace(F.array_join(F.transform(lines, kind), ""), _MENU, "m")
     good = F.zip_with(

@@ -22,6 +22,8 @@ from dailypulse.llm.labelled import labelled_sample
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 _EDGES = re.compile(r"^[\W\d_]+|[\W\d_]+$")
 _STEMS = (4, 5)
+# Labels that no word explains must not condemn every text without a suspicious word.
+_LARGEST_LEAK = 0.1
 
 
 def word_features(word: str) -> list[str]:
@@ -39,10 +41,12 @@ class Lexicon(dict):
         self.remember = remember
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= self.remember:
-            self.clear()
         found = (self.numbers.get(x) for x in word_features(word))
-        self[word] = known = tuple(i for i in found if i is not None)
+        known = tuple(i for i in found if i is not None)
+        if len(word) <= 100:  # an unspaced text is one word
+            if len(self) >= self.remember:
+                self.clear()
+            self[word] = known
         return known
 
     def sentences(self, text: str | None) -> dict[str, list[int]]:
@@ -69,8 +73,11 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-scores))
 
 
-def _telling_features(sample: DataFrame, max_features: int, least: float) -> list[str]:
-    """Features found in toxic texts more often than chance explains, the clearest first."""
+def _telling_features(sample: DataFrame, least: float) -> list[str]:
+    """Features found in toxic texts more often than chance explains, the clearest first.
+
+    They are as many as the sample shows, so their number is bounded with the sample's.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = Counter(), Counter()
@@ -107,7 +114,6 @@ def _telling_features(sample: DataFrame, max_features: int, least: float) -> lis
         .select("feature", (surplus * surplus / spread).alias("evidence"))
         .where(F.col("evidence") >= least)
         .orderBy(F.desc("evidence"), "feature")
-        .limit(max_features)
         .collect()
     )
     return [row.feature for row in rows]
@@ -119,7 +125,6 @@ def fit_toxicity(
     folds: int = 4,
     held_out: int = 2,
     max_documents: int = 20_000,
-    max_features: int = 2_000,
     least_evidence: float = 20.0,
     steps: int = 300,
 ) -> ToxicityModel:
@@ -128,7 +133,7 @@ def fit_toxicity(
     Without toxic examples, the model knows no toxic sentence and every text scores near 0.
     """
     sample = labelled_sample(docs, labels, "toxic", folds, held_out, max_documents)
-    features = _telling_features(sample, max_features, least_evidence)
+    features = _telling_features(sample, least_evidence)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(features)
@@ -152,7 +157,7 @@ def _fit(
     feature = np.array([x for sentence in sentences for x in sentence], dtype=int)
     plain = np.ones(len(texts), dtype=bool)
     plain[sentence_text] = False
-    leak = (label[plain].sum() + 0.5) / (plain.sum() + 10)
+    leak = min((label[plain].sum() + 0.5) / (plain.sum() + 10), _LARGEST_LEAK)
 
     # The last two are the sentences' bias and a spare; features start as mild evidence.
     weights, bias = np.full(len(features), 1.0), -2.0

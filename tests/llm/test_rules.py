@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import time
 from collections import Counter
 from re import _constants as sre
 from re._parser import parse as sre_parse
@@ -75,10 +77,45 @@ def _forms(parsed) -> list[str]:
 
 def test_every_license_rule_fires_on_each_of_its_forms():
     rules = {rule for rules in licenses.RULES.values() for rule in rules}
-    for rule in rules:
-        pattern = rule.pattern.pattern.decode().replace(licenses.TAG, "spdx license identifier")
-        for text in _forms(sre_parse(pattern)):
-            assert rule.label in find_licenses(text).labels, (rule, text)
+    for rule in [*rules, *licenses.TAG_RULES]:
+        tag = "spdx license identifier" if rule in licenses.TAG_RULES else ""
+        for text in _forms(sre_parse(rule.pattern.pattern.decode())):
+            assert rule.label in find_licenses(tag + text).labels, (rule, text)
+
+
+def test_license_words_equal_a_plain_search():
+    pick = random.Random(4)
+    parts = ["cc", "by", "CC-BY", "general", "public", "license", "all", "rights", "reserved", "é", "7"]
+    phrases = [(["cc", "by"], "cc-by"), (["general", "public", "license"], "gpl")]
+    phrases += [(["all", "rights", "reserved"], "reserved")]
+    for _ in range(200):
+        text = "".join(word + pick.choice(" \n-,") for word in pick.choices(parts, k=60))
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        places = sorted(
+            (i, label)
+            for phrase, label in phrases
+            for i in range(len(words))
+            if words[i : i + len(phrase)] == phrase
+        )
+        found = find_licenses(text)
+        assert (found.n_words, found.n_phrases) == (len(words), len(places))
+        assert found.phrase_labels == sorted({label for _, label in places})
+        ends = (places[0][0], places[-1][0]) if places else (None, None)
+        assert (found.first_word, found.last_word) == ends
+
+
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("MIT License, Apache License 2.0, " * 60_000, ["apache", "mit"]),
+        ("SPDX-License-Identifier: " + "MIT WITH x OR MIT OR " * 500, ["mit"]),
+        ("SPDX-License-Identifier: MIT " * 50_000, ["mit"]),
+    ],
+)
+def test_long_lists_of_licenses_take_little_time(text, labels):
+    begin = time.process_time()
+    assert find_licenses(text).labels == labels
+    assert time.process_time() - begin < 10  # a second or two; it was minutes when compared pairwise
 
 
 def test_license_positions_and_odd_rows(odd_docs):
@@ -292,3 +329,21 @@ def test_chat_windows_keep_what_an_answer_needs(spark):
 def test_no_conversations(spark):
     empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert queries.conversation_digests(empty).collect() == []
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "ประเทศไทยมีภูมิประเทศที่หลากหลายและมีแม่น้ำหลายสายไหลผ่านที่ราบ " * 12,  # Thai has no full stops
+        "دریا پرانی چکی کے پاس سے گزرتا ہے اور لوگ ہر شام وہاں بیٹھتے ہیں۔ " * 12,
+        "မြစ်သည် စက်ဟောင်းကို ဖြတ်၍ စီးဆင်းသည်။ " * 20,
+        "ወንዙ ከአሮጌው ወፍጮ አጠገብ ያልፋል። " * 25,
+        "The river runs to the sea\nand never asks the way\nit takes the rain along\n"
+        "and gives it back one day\n\nThe miller counts his sacks\nwhile evening comes to stay",
+    ],
+)
+def test_clean_texts_of_many_scripts_and_forms_stay_whole(spark, text):
+    """Texts made up for the test."""
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    (row,) = quality_rules.apply_quality_rules(docs, min_words=1, max_repeat_percent=100).collect()
+    assert row.verdict.kept and row.verdict.cleaned == text
