@@ -10,9 +10,7 @@ of blocked pages.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from math import log
 from typing import NamedTuple
 
@@ -20,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dailypulse.llm.intermediate import written
+
 _PARTS = re.compile(r"[^\W\d_]+|\d+")
-_NO_NAME = re.compile(r"[a-z]{1,2}|\d+")  # codes, as of languages, and numbers
-_LONGEST = 20  # letters of a word
+_CODE = "^[a-z]{1,2}$"  # as of languages
+_LONGEST = 40  # letters of a word; longer runs are no words of any language
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,138 +58,155 @@ def longest_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Col
     )
 
 
-def word_costs(texts: DataFrame, column: str, max_words: int = 50_000) -> dict[str, float]:
-    """How unlikely each word is, for the ``max_words`` most frequent words of all texts.
+def url_parts(host: str, path: str) -> list[tuple[str, str]]:
+    """Runs of letters or digits, each with "host" or "path" before it."""
+    texts = (("host", host), ("path", path.lower()))
+    return [(kind, part) for kind, text in texts for part in _PARTS.findall(text)]
+
 
-    Markup between angle brackets is left out.
-    """
+def split_name(name: str, costs: dict[str, float], letter_cost: float = 25.0) -> list[str]:
+    """Split run-together words by the least total cost; letters outside any word stand alone."""
+    longest = max(map(len, costs), default=1)
+    best, back = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        options = [(best[end - 1] + letter_cost, end - 1)]
+        for start in range(max(0, end - longest), end):
+            if (cost := costs.get(name[start:end])) is not None:
+                options.append((best[start] + cost, start))
+        cost, start = min(options)
+        best.append(cost)
+        back.append(start)
+    words, end = [], len(name)
+    while end:
+        words.append(name[back[end] : end])
+        end = back[end]
+    return words[::-1]
+
+
+def _split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Splits each name by the words found in it, a list of structs ``word, cost`` or null."""
+    for names, words in batches:
+        costs = ({x["word"]: x["cost"] for x in found or ()} for found in words.to_pylist())
+        split = [split_name(*row) for row in zip(names.to_pylist(), costs)]
+        yield pa.array(split, pa.list_(pa.string()))
+
+
+def word_costs(texts: DataFrame, column: str) -> DataFrame:
+    """``word, cost``: how unlikely each word of all texts is. Markup is left out."""
     plain = F.lower(F.regexp_replace(column, "<[^>]*>", " "))
     words = texts.select(F.explode(F.split(plain, r"[^\p{L}]+")).alias("word"))
-    rows = (
-        words.where(F.length("word").between(2, _LONGEST))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(max_words)
-        .collect()
+    counts = written(
+        words.where(F.length("word").between(2, _LONGEST)).groupBy("word").count(), "words"
     )
-    total = sum(row["count"] for row in rows) or 1
-    return {row["word"]: -log(row["count"] / total) for row in rows}
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    return counts.select("word", (-F.log(F.col("count") / total)).alias("cost"))
 
 
-def url_parts(host: str, path: str) -> list[tuple[str, str]]:
-    """Runs of letters or digits, each with "host" or "path" before it."""
-    texts = (("host", host), ("path", path.lower()))
-    return [(kind, part) for kind, text in texts for part in _PARTS.findall(text)]
-
+def split_names(names: DataFrame, costs: DataFrame) -> DataFrame:
+    """``name, words`` for each distinct name: its parts by the unigram model ``costs``.
 
-@dataclass
-class Splitter:
-    """Splits run-together words by the least total cost; letters outside any word stand alone."""
-
-    costs: dict[str, float]
-    letter_cost: float = 25.0
-    left_out: frozenset[tuple[str, str]] = frozenset()  # "host" or "path", and a whole part of it
-
-    def split(self, name: str) -> list[str]:
-        best, back = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            options = [(best[end - 1] + self.letter_cost, end - 1)]
-            for start in range(max(0, end - _LONGEST), end):
-                if (cost := self.costs.get(name[start:end])) is not None:
-                    options.append((best[start] + cost, start))
-            cost, start = min(options)
-            best.append(cost)
-            back.append(start)
-        words, end = [], len(name)
-        while end:
-            words.append(name[back[end] : end])
-            end = back[end]
-        return words[::-1]
-
-    def tokens(self, host: str, path: str) -> list[str]:
-        """Words of host and path, told apart by a prefix; codes and numbers are left out."""
-        out = []
-        for kind, part in url_parts(host, path):
-            if (kind, part) not in self.left_out and not _NO_NAME.fullmatch(part):
-                out += [f"{kind}:{word}" for word in self.split(part)]
-        return out
-
-
-@dataclass
-class NaiveBayes:
-    """Multinomial naive Bayes: a prior and one weight per token, positive for blocking."""
-
-    prior: float
-    weights: dict[str, float]
-
-    @classmethod
-    def of(cls, counts: dict[str, tuple[int, int]], blocked: int, allowed: int) -> NaiveBayes:
-        """From each token's occurrences in blocked and allowed URLs, with one added to each."""
-        in_blocked = sum(x for x, _ in counts.values()) + len(counts)
-        in_allowed = sum(x for _, x in counts.values()) + len(counts)
-        weights = {
-            token: log((b + 1) / in_blocked) - log((a + 1) / in_allowed)
-            for token, (b, a) in counts.items()
-        }
-        return cls(log((blocked + 1) / (allowed + 1)), weights)
-
-    def score(self, tokens: list[str]) -> float:
-        return self.prior + sum(self.weights.get(token, 0.0) for token in tokens)
-
-
-def _fit(judged: DataFrame, splitter: Splitter) -> NaiveBayes:
-    """Learn from the URLs that a rule decides, all of them.
-
-    Tokens are dictionary words and single letters, so their counts stay small.
+    Each name meets just the words that occur in it, so no task needs the whole dictionary.
     """
+    distinct = names.select("name").distinct()
+    size = F.length("name")
+    pieces = F.transform(
+        F.sequence(F.lit(1), size),
+        lambda at: F.transform(
+            F.sequence(F.lit(1), F.least(F.lit(_LONGEST), size - at + 1)),
+            lambda n: F.substring(F.col("name"), at, n),
+        ),
+    )
+    found = (
+        distinct.select("name", F.explode(F.array_distinct(F.flatten(pieces))).alias("word"))
+        .join(costs, "word")
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("word", "cost")).alias("found"))
+    )
+    split = F.arrow_udf(_split, "array<string>")
+    return distinct.join(found, "name", "left").select(
+        "name", split("name", "found").alias("words")
+    )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[str, Counter] = {"block": Counter(), "allow": Counter()}
-        for batch in batches:
-            columns = (batch[x].to_pylist() for x in ("host", "path", "verdict", "count"))
-            for host, path, verdict, times in zip(*columns):
-                for token in ["", *splitter.tokens(host, path)]:
-                    seen[verdict][token] += times
-        tokens = [*(seen["block"] | seen["allow"])]
-        sides = [pa.array([seen[v][t] for t in tokens], pa.int64()) for v in ("block", "allow")]
-        yield pa.record_batch(
-            [pa.array(tokens, pa.string()), *sides], ["token", "blocked", "allowed"]
+
+def _names(judged: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """``row, kind, name`` for each run of letters in a host or path that can tell sites apart."""
+    tested = [f"{kind}:{part}" for rule in rules for kind, part in url_parts(rule.host, rule.path)]
+    texts = F.array(
+        F.struct(F.lit("host").alias("kind"), F.col("host").alias("text")),
+        F.struct(F.lit("path").alias("kind"), F.lower("path").alias("text")),
+    )
+    return (
+        judged.select("row", "verdict", F.inline(texts))
+        .select(
+            "row",
+            "verdict",
+            "kind",
+            F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), F.lit(0))).alias("name"),
         )
+        .where(~F.col("name").rlike(_CODE) & ~F.concat_ws(":", "kind", "name").isin(tested))
+    )
 
-    urls = judged.where(F.col("verdict").isNotNull()).groupBy("host", "path", "verdict").count()
-    rows = (
-        urls.mapInArrow(count, "token string, blocked long, allowed long")
-        .groupBy("token")
-        .agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
-        .collect()
+
+def name_scores(names: DataFrame, splits: DataFrame) -> DataFrame:
+    """``kind, name, score``: how much each name speaks for blocking, by multinomial naive Bayes.
+
+    Learns from the names of all URLs that a rule decides (``verdict``), with one added to each
+    count. Hosts and paths have words of their own.
+    """
+    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in ("block", "allow")]
+    counted = written(
+        names.groupBy("kind", "name")
+        .agg(*counts)
+        .join(splits, "name")
+        .select("kind", "name", "block", "allow", F.explode("words").alias("word")),
+        "url-words",
+    )
+    words = (
+        counted.groupBy("kind", "word")
+        .agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
+        .where("block + allow > 0")
+    )
+    n, blocked, allowed = words.agg(F.count("*"), F.sum("block"), F.sum("allow")).first()
+    in_blocked, in_allowed = ((total or 0) + max(n, 1) for total in (blocked, allowed))
+    weight = F.log((F.col("block") + 1) / in_blocked) - F.log((F.col("allow") + 1) / in_allowed)
+    weights = words.select("kind", "word", weight.alias("weight"))
+    return (
+        counted.join(weights, ["kind", "word"])
+        .groupBy("kind", "name")
+        .agg(F.sum("weight").alias("score"))
     )
-    counts = {row.token: (row.blocked, row.allowed) for row in rows}
-    blocked, allowed = counts.pop("", (0, 0))  # the empty token stands for each URL
-    return NaiveBayes.of(counts, *((0, 0) if blocked and allowed else (blocked, allowed)))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for each row of ``pages``.
 
-    ``verdict`` is the rule's, else the classifier's: block where ``score`` is above 0. Where no
-    rule decides any page, every other page is allowed.
+    ``verdict`` is the rule's, else the classifier's: block where ``score`` is above 0. Where the
+    rules decide no page, every other page is allowed; where all that they decide are blocked, a
+    page without known words is blocked too.
     """
     host, path = host_and_path(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"))
     name, verdict = longest_rule(F.col("host"), F.col("path"), rules)
-    judged = parsed.select("*", name.alias("rule"), verdict.alias("verdict"))
-    tested = frozenset(part for rule in rules for part in url_parts(rule.host, rule.path))
-    splitter = Splitter(word_costs(pages, "html"), left_out=tested)
-    model = _fit(judged, splitter)
-
-    @F.arrow_udf("double")
-    def score(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for hosts, paths in batches:
-            urls = zip(hosts.to_pylist(), paths.to_pylist())
-            yield pa.array([model.score(splitter.tokens(*url)) for url in urls], pa.float64())
-
+    numbered = parsed.select(
+        F.monotonically_increasing_id().alias("row"),
+        "*",
+        name.alias("rule"),
+        verdict.alias("verdict"),
+    )
+    judged = written(numbered, "urls")
+    names = _names(judged, rules)
+    scores = name_scores(names, split_names(names, word_costs(pages, "html")))
+    by_row = (
+        names.join(scores, ["kind", "name"]).groupBy("row").agg(F.sum("score").alias("names_score"))
+    )
+    blocked, allowed = judged.agg(
+        F.count_if(F.col("verdict") == "block"), F.count_if(F.col("verdict") == "allow")
+    ).first()
+    prior = 0.0 if blocked and allowed else log((blocked + 1) / (allowed + 1))
+    score = F.coalesce("names_score", F.lit(0.0)) + prior
     guess = F.when(F.col("score") > 0, "block").otherwise("allow")
-    return judged.withColumn("score", score("host", "path")).withColumn(
-        "verdict", F.coalesce("verdict", guess)
+    return (
+        judged.join(by_row, "row", "left")
+        .select("page_id", "host", "path", "rule", "verdict", score.alias("score"))
+        .withColumn("verdict", F.coalesce("verdict", guess))
     )

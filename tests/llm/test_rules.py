@@ -248,10 +248,51 @@ def test_names_decide_where_no_rule_does(spark):
     }
 
 
-def test_names_split_at_likely_words():
-    splitter = url_filter.Splitter({"red": 3.0, "river": 4.0, "drive": 5.0, "re": 4.0})
-    assert splitter.split("redriver") == ["red", "river"]
-    assert splitter.tokens("redq.org", "/7/River")[:2] == ["host:red", "host:q"]
+def test_names_split_at_the_least_cost():
+    costs = {"red": 3.0, "river": 4.0, "drive": 5.0, "re": 4.0, "driver": 6.5, "edr": 1.0}
+    assert url_filter.split_name("redriver", costs) == ["red", "river"]
+
+    def total(words: list[str]) -> float:
+        return sum(costs.get(word, 25.0 if len(word) == 1 else 1e9) for word in words)
+
+    pick = random.Random(6)
+    for _ in range(100):
+        name = "".join(pick.choices(["red", "river", "drive", "re", "x", "e"], k=3))
+        cuts = [[i for i in range(1, len(name)) if n >> i & 1] for n in range(0, 1 << len(name), 2)]
+        every = [[name[i:j] for i, j in zip([0, *c], [*c, len(name)])] for c in cuts]
+        split = url_filter.split_name(name, costs)
+        assert "".join(split) == name
+        assert total(split) == pytest.approx(min(map(total, every)))
+
+
+def test_each_name_meets_the_words_in_it(spark):
+    """Made-up names, one of them long, one with a word longer than most."""
+    text = "red river donaudampfschifffahrt " * 3
+    costs = url_filter.word_costs(spark.createDataFrame([(text,)], "html string"), "html")
+    names = ["redriver", "donaudampfschifffahrtred", "xyz", "redriver", "red" * 500]
+    split = url_filter.split_names(spark.createDataFrame([(n,) for n in names], "name string"), costs)
+    assert {row.name[:9]: row.words[:3] for row in split.collect()} == {
+        "redriver": ["red", "river"],
+        "donaudamp": ["donaudampfschifffahrt", "red"],
+        "xyz": ["x", "y", "z"],
+        "redredred": ["red"] * 3,
+    }
+
+
+def test_the_longest_fitting_rule_decides(spark):
+    rules = queries.URL_RULES
+    hosts = ["com", "example.com", "www.example.com", "a.www.example.com", "notexample.com", "x.net", "net", ""]
+    paths = ["/", "/en/", "/en/x", "/en", "/es/", "/fr/1", ""]
+    table = spark.createDataFrame([(h, p) for h in hosts for p in paths], "host string, path string")
+    name, verdict = url_filter.longest_rule(F.col("host"), F.col("path"), rules)
+    for row in table.select("host", "path", name.alias("rule"), verdict.alias("verdict")).collect():
+        fits = [
+            rule
+            for rule in rules
+            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
+        ]
+        best = max(fits, key=lambda rule: len(rule.name), default=None)
+        assert (row.rule, row.verdict) == ((best.name, best.verdict) if best else (None, None)), row
 
 
 @pytest.mark.parametrize(
