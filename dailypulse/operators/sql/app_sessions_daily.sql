@@ -15,10 +15,11 @@ opened AS (
 numbered AS (
     SELECT
         *,
+        -- Rows of one moment share a sum, whatever their order.
         sum(CAST(opens AS INTEGER)) OVER (
-            PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING
+            PARTITION BY user_id ORDER BY time RANGE UNBOUNDED PRECEDING
         ) AS visit
-    FROM (SELECT user_id, time, in_feed, opens FROM opened)
+    FROM opened
 ),
 visits AS (
     SELECT
