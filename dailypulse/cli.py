@@ -11,8 +11,7 @@ requested run date of ``report_requests``; ``query`` prints any query, whether r
 stream; ``sql`` runs SQL text over ``feed_actions`` and ``message_actions`` with the run date bound as ``:as_of``;
 ``layout`` rewrites both event tables into ``OUT`` partitioned by day
 (``OUT/<table>.parquet/event_date=...``), which the readers then prune, and copies the two small
-tables as they are. On a cluster, pass
-the master and resources through ``spark-submit`` as usual; ``--store`` should be a shared folder.
+tables as they are; ``OUT`` must not hold them yet. On a cluster, pass the master and resources through ``spark-submit`` as usual; ``--store`` should be a shared folder.
 """
 
 from __future__ import annotations
@@ -75,9 +74,7 @@ def main(argv: list[str] | None = None) -> None:
         write_by_day(ev.feed, table_path(args.out, "feed_actions"))
         write_by_day(ev.messages, table_path(args.out, "message_actions"))
         for name in ("report_requests", "report_archive"):
-            spark.read.parquet(table_path(args.data, name)).write.mode("overwrite").parquet(
-                table_path(args.out, name)
-            )
+            spark.read.parquet(table_path(args.data, name)).write.parquet(table_path(args.out, name))
     elif args.command == "sql":
         if args.text:
             spark.conf.set(catalog.SQL_KEY, args.text)

@@ -15,7 +15,7 @@ from dailypulse.functions.dates import to_day
 
 
 def write_by_day(events: DataFrame, path: str, files_per_day: int = 32) -> None:
-    """Write an event table partitioned by ``event_date``, replacing only the days written.
+    """Write an event table partitioned by ``event_date`` into a new folder.
 
     Each day is spread over ``files_per_day`` tasks by a hash of the row, so one busy day (or a
     viral post inside it) never lands in a single task.
@@ -25,8 +25,6 @@ def write_by_day(events: DataFrame, path: str, files_per_day: int = 32) -> None:
     out = out.repartition("event_date", salt)
     (
         out.sortWithinPartitions("event_date", "user_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .write.partitionBy("event_date")
         .parquet(path)
     )

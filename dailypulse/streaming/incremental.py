@@ -1,15 +1,17 @@
 """Tables kept current from event streams, late rows of any age included.
 
 Structured Streaming records each batch's input files in the checkpoint before running it, and
-replays the same files under the same ``batch_id`` after a stop. What a batch writes lies in a
-place of its own, and the replay replaces just that. So no row is lost or counted twice, and the
-result does not depend on how the rows were cut into batches. A checkpoint and its tables belong
+replays the same files under the same ``batch_id`` after a stop. Every try of a batch writes to a
+new place, and readers are indifferent to what an earlier try left. So no row is lost or counted
+twice, and the result does not depend on how the rows were cut into batches. A checkpoint and its tables belong
 together: start both anew, or neither.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -75,30 +77,44 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]) -> DataFrame:
-    """Write what a batch adds to the table at ``path``, in place of an earlier try of the batch."""
-    folder = os.path.join(path, f"batch={batch_id}")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+def _new_folder(path: str, kind: str) -> str:
+    """A folder of its own for one write; names sort by time."""
+    return os.path.join(path, f"{kind}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 @dataclass(frozen=True)
 class DailyTable:
     """A table with one row per day, kept by a streaming aggregation.
 
-    Spark's own state holds the counts. Each batch writes the whole table, a few rows, into one of
-    two folders in turn, so the last complete one stays readable while the next is written. A batch
-    that is run again after a stop writes the same rows to the same place.
+    Spark's own state holds the counts. Each batch writes the whole table, a few rows in one file,
+    and readers take the last. A running query removes the tables that it wrote itself, but for the
+    newest two, so that the last one stays readable while the next is written.
     """
 
     root: str
 
-    def _folder(self, turn: int) -> str:
-        return os.path.join(self.root, f"table-{turn}")
+    @property
+    def table_path(self) -> str:
+        return os.path.join(self.root, "table")
+
+    def _batch_writer(self) -> Callable[[DataFrame, int], None]:
+        own: list[str] = []
+
+        def write(daily: DataFrame, batch_id: int) -> None:
+            folder = _new_folder(self.table_path, "written")
+            one_file = daily.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
+            one_file.write.parquet(folder)
+            own.append(folder)
+            if len(own) > 2:
+                _remove(daily.sparkSession, own.pop(0))
 
-    def process_batch(self, daily: DataFrame, batch_id: int) -> None:
-        one_file = daily.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
-        one_file.write.mode("overwrite").parquet(self._folder(batch_id % 2))
+        return write
 
     def start(
         self, daily: DataFrame, available_now: bool = True, interval: str | None = None
@@ -110,16 +126,16 @@ class DailyTable:
         """
         checkpoint = os.path.join(self.root, "_checkpoint")
         return start_batches(
-            daily, self.process_batch, checkpoint, available_now, interval, "complete"
+            daily, self._batch_writer(), checkpoint, available_now, interval, "complete"
         )
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """The table as of the last complete batch."""
-        stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        both = [read_or_empty(spark, self._folder(turn), stored) for turn in range(2)]
-        rows = both[0].unionByName(both[1])
-        last = F.max("batch").over(Window.partitionBy(F.lit(0)))  # two rows per day at most
-        return rows.withColumn("last", last).where("batch = last").select(*schema.names)
+        order = [T.StructField("batch", T.LongType()), T.StructField("written", T.StringType())]
+        rows = read_or_empty(spark, self.table_path, T.StructType([*schema.fields, *order]))
+        try_of_batch = F.struct("batch", "written")
+        last = F.max(try_of_batch).over(Window.partitionBy(F.lit(0)))  # a few rows per day
+        return rows.withColumn("last", last).where(try_of_batch == F.col("last")).select(*schema.names)
 
 
 @dataclass
@@ -127,8 +143,8 @@ class KeyedMinTable:
     """A table of the least ``value`` per key.
 
     Each batch writes its own minima to a folder of its own, so its work grows with its own keys
-    and not with the table; reading takes the least value over all batches. A replayed batch
-    replaces its folder.
+    and not with the table; reading takes the least value over all batches, so it does not matter
+    if a batch was written twice.
     """
 
     root: str
@@ -146,7 +162,8 @@ class KeyedMinTable:
         return least.select(*self.schema.names)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(self._least(self.contribute(batch)), self.table_path, batch_id, [])
+        least = self._least(self.contribute(batch))
+        least.write.parquet(_new_folder(self.table_path, "batch"))
 
     def start(
         self,

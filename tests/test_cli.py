@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from dailypulse import cli
 from dailypulse.sinks.report_store import STORE_KEY
 
@@ -36,7 +39,8 @@ def test_layout_by_day_reads_back_the_same_reports(spark, sf001, scratch_dir):
 
     out = os.path.join(scratch_dir, "by_day")
     cli.main(["layout", "--data", sf001, "--out", out])
-    cli.main(["layout", "--data", sf001, "--out", out])  # a rerun replaces the same days
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):  # never over older files
+        cli.main(["layout", "--data", sf001, "--out", out])
     assert os.path.isdir(os.path.join(out, "feed_actions.parquet", "event_date=2026-05-31"))
     for name in ("app_daily", "feed_quality_report", "scan_feed"):
         a = sorted(map(tuple, getattr(catalog, name)(spark, out).collect()), key=str)

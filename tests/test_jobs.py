@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -118,8 +119,9 @@ def test_cluster_needs_a_shared_folder():
 
 
 def test_backfill_opens_only_the_days_it_needs(spark, sf001, scratch_dir):
-    write_by_day(EventTables.load(spark, sf001).feed, scratch_dir)
-    feed = spark.read.parquet(scratch_dir)
+    path = os.path.join(scratch_dir, "feed_by_day")
+    write_by_day(EventTables.load(spark, sf001).feed, path)
+    feed = spark.read.parquet(path)
     rows = in_stretches(feed, [(dt.date(2026, 5, 1), dt.date(2026, 5, 4))])
     assert rows.select("event_date").distinct().count() == 3
     plan = rows._jdf.queryExecution().executedPlan().toString()

@@ -97,7 +97,8 @@ def test_a_batch_stopped_before_its_end_is_counted_once(spark, folders):
         last = max(int(os.path.basename(path)) for path in commits)
         for name in (str(last), f".{last}.crc"):
             os.remove(os.path.join(f["root"], part, "_checkpoint", "commits", name))
-        for path in glob.glob(os.path.join(f["root"], part, f"table-{last % 2}", "*.parquet")):
+        newest = max(glob.glob(os.path.join(f["root"], part, "table", "written=*")))
+        for path in glob.glob(os.path.join(newest, "*.parquet")):
             os.remove(path)
     expected = activity.messenger_daily_history(spark.read.parquet(f["mess_src"]))
     before = {r.event_date: r.count_mess for r in job.read(spark).collect()}
