@@ -19,12 +19,16 @@ from dailypulse.functions.dates import as_date
 from dailypulse.operators import (
     acquisition,
     activity,
+    alerts,
     approx,
     arrivals,
     audience,
     audit,
+    churn,
     compare,
     engagement,
+    experiments,
+    funnel,
     quality,
     reports,
     requests,
@@ -41,6 +45,8 @@ from dailypulse.sources.tables import (
 )
 
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
+# A week earlier, so that the sample tables also tell who stayed away.
+CHURN_AS_OF = DEFAULT_AS_OF - dt.timedelta(days=7)
 AS_OF_KEY = "dailypulse.as_of"
 SQL_KEY = "dailypulse.sql"
 FEED_DAYS = 7
@@ -48,10 +54,10 @@ APP_DAYS = 8
 LOOKBACK = 30
 
 
-def run_date(spark: SparkSession) -> dt.date:
-    """The configured run date, or ``DEFAULT_AS_OF``."""
+def run_date(spark: SparkSession, default: dt.date = DEFAULT_AS_OF) -> dt.date:
+    """The configured run date, or ``default``."""
     value = spark.conf.get(AS_OF_KEY, None)
-    return as_date(value) if value else DEFAULT_AS_OF
+    return as_date(value) if value else default
 
 
 def _events(spark: SparkSession, data_dir: str) -> EventTables:
@@ -229,6 +235,25 @@ def post_engagement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.post_engagement_daily(_events(spark, data_dir).feed)
 
 
+def newcomer_funnel_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return funnel.newcomer_funnel_weekly(ev.feed, ev.messages)
+
+
+def churn_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return churn.churn_risk(ev.feed, ev.messages, run_date(spark, CHURN_AS_OF))
+
+
+def hourly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ev = _events(spark, data_dir)
+    return alerts.hourly_alerts(ev.feed, ev.messages)
+
+
+def ctr_split_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiments.ctr_split_check(_events(spark, data_dir).feed)
+
+
 # Late arrivals and data quality ----------------------------------------------------------
 
 

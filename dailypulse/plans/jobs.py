@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import os
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -22,11 +23,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dailypulse.functions.dates import as_date, days_before, in_stretches
-from dailypulse.operators import activity, compare, reports
+from dailypulse.functions.dates import as_date, days_before, in_stretches, to_day
+from dailypulse.operators import activity, cleaning, compare, reports
 from dailypulse.operators import requests as req
 from dailypulse.plans import catalog
 from dailypulse.plans.reuse import checkpointed
+from dailypulse.sinks.day_store import DayStore
 from dailypulse.sinks.report_store import ReportStore
 from dailypulse.sources.tables import EventTables, read_archive, read_requests, table_path
 
@@ -233,6 +235,28 @@ def publish_report(events: EventTables, as_of: dt.date, store: ReportStore) -> D
     return store.read_text()
 
 
+def clean_activity_job(
+    events: EventTables, store: DayStore, days: tuple[dt.date, dt.date] | None = None
+) -> DataFrame:
+    """Write the clean activity of both tables and what was unusable; return the clean table.
+
+    ``days`` names the first and last day to write anew, by default all that the tables hold. The
+    store's ``clean`` table has every usable action once, ``quarantine`` the other rows as stored,
+    each with its reasons. Days outside stay as they were.
+    """
+    if days is None:
+        times = events.feed.select("time").unionByName(events.messages.select("time"))
+        span = times.agg(*[to_day(f("time")).alias(f.__name__) for f in (F.min, F.max)]).first()
+        days = (span["min"], span["max"]) if span["min"] else None
+    stretch = [(days[0], days[1] + dt.timedelta(days=1))] if days else []
+    feed, messages = (in_stretches(table, stretch) for table in (events.feed, events.messages))
+    clean = cleaning.clean_activity(feed, messages)
+    if days is None:  # nothing to write
+        return clean
+    store.write({"clean": clean, "quarantine": cleaning.quarantined(feed, messages)}, *days)
+    return store.read("clean", clean.schema)
+
+
 # Runnable forms over a data folder ---------------------------------------------------------
 
 
@@ -267,6 +291,11 @@ def app_report_backfill_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_report_backfill(ev.feed, ev.messages, requests, store)
 
 
+def clean_activity_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = DayStore(spark, os.path.join(ReportStore.configured(spark).root, "activity"))
+    return clean_activity_job(EventTables.load(spark, data_dir), store)
+
+
 def publish_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the run's reports into a store that also holds the archive of earlier ones."""
     store = ReportStore.configured(spark)

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from dailypulse.operators import audience, audit, engagement
+from dailypulse.operators import alerts, audience, audit, churn, engagement, experiments, funnel
 from dailypulse.sources.tables import ARCHIVE_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA
 
 
@@ -215,3 +215,101 @@ def test_audit_compares_the_latest_text(spark):
     assert found["app", 1, "users"] == [3, 3, 0]
     assert found["app", 1, "count_mess"] == [1, 1, 0]
     assert found["app", 2, "users"] == [3, None, None]
+
+
+def test_newcomers_pass_each_stage_after_the_one_before(spark):
+    feed = _feed(
+        spark,
+        [
+            (1, 1, "like", "2024-01-01 09:00:00", "organic"),  # before the first view
+            (1, 1, "view", "2024-01-01 10:00:00", "ads"),
+            (1, 1, "like", "2024-01-02 10:00:00", "ads"),
+            (2, 1, "view", "2024-01-07 10:00:00", "referral"),  # a Sunday
+            (2, 1, "like", "2024-01-14 10:00:00", "organic"),  # the eighth day
+            (3, 1, "view", "2024-01-01 10:00:00", "organic"),
+            (3, 1, "like", "2024-01-01 10:00:00", "organic"),  # at the same moment
+            (None, 1, "view", "2023-12-01 10:00:00", "organic"),
+            (9, 1, "like", "2024-01-08 10:00:00", "Ads"),  # stages not known yet
+        ],
+    )
+    messages = _messages(
+        spark,
+        [
+            (1, 8, "2024-01-01 12:00:00"),  # before the like that counts
+            (8, 1, "2024-01-02 12:00:00"),  # answers only that
+            (1, 1, "2024-01-03 12:00:00"),  # to oneself
+            (3, 8, "2024-01-03 12:00:00"),
+            (8, 3, "2024-01-03 12:00:00"),  # at the same moment: no answer
+            (3, 7, "2024-01-04 12:00:00"),
+            (7, 3, "2024-01-07 23:59:59"),  # on the seventh day
+        ],
+    )
+    rows = {row[:2]: row[2:] for row in _rows(funnel.newcomer_funnel_weekly(feed, messages))}
+    first, second = _day("2024-01-01"), _day("2024-01-08")
+    assert rows == {
+        (first, "all"): (5, 3, 2, 1, 1),  # 1, 2, 3, and 7 and 8 by messages alone
+        (first, "organic"): (2, 2, 2, 1, 1),  # 1 has both sources on the first day
+        (first, "ads"): (3, 1, 1, 0, 0),
+        (second, "all"): (1, None, None, None, None),
+    }
+
+
+def test_alerts_compare_with_the_same_hour_of_the_week_before(spark):
+    def views(day, hour, n):
+        return [(u, 1, "view", f"2024-01-{day:02d} {hour:02d}:30:00", None) for u in range(n)]
+
+    rows = [row for day in range(1, 8) for row in views(day, 10, 4 if day < 7 else 6)]
+    feed = _feed(spark, rows + views(8, 10, 1) + views(9, 10, 12) + views(10, 11, 1))
+    found = {
+        (row.hour.day, row.hour.hour): (row.value, row.usual_low, row.usual_high, row.alert)
+        for row in alerts.hourly_alerts(feed, _messages(spark, [])).where("metric = 'users'").collect()
+    }
+    assert found == {
+        (8, 10): (1, 4, 6, True),
+        (9, 10): (12, 1, 6, False),  # exactly twice the highest
+        (10, 10): (0, 1, 12, True),  # an hour without rows
+        (10, 11): (1, 0, 0, True),
+    }
+
+
+def test_splits_share_out_all_viewers(spark):
+    rows = [(u, 1, a, "2024-01-01 10:00:00", None) for u in range(40) for a in ("view", "like")]
+    rows += [(50, 1, "like", "2024-01-01 10:00:00", None), (None, 1, "view", "2024-01-01 10:00:00", None)]
+    same = experiments.ctr_split_check(_feed(spark, rows)).collect()
+    assert [row.split for row in same] == list(range(100))
+    assert {row.users_a + row.users_b for row in same} == {40}
+    assert {(row.ctr_a, row.z, row.differs) for row in same} == {(1.0, None, None)}
+    none = experiments.ctr_split_check(_feed(spark, [])).collect()
+    assert {tuple(row)[1:] for row in none} == {(0, 0, None, None, None, None)} and len(none) == 100
+
+
+def test_sound_splits_rarely_differ(spark):
+    rows = [
+        (u, 1, "like" if i % (2 + u % 5) == 0 else "view", "2024-01-01 10:00:00", None)
+        for u in range(300)
+        for i in range(4 + u % 9)
+    ]
+    assert sum(row.differs for row in experiments.ctr_split_check(_feed(spark, rows)).collect()) <= 15
+
+
+def test_churn_tells_the_regular_from_the_rare(spark):
+    start = dt.date(2024, 1, 1)
+    visits = [(u, start + dt.timedelta(days=d)) for u in range(30) for d in range(35)]  # daily users
+    visits += [(u, start + dt.timedelta(days=u % 28)) for u in range(100, 160)]  # came once
+    later = [(999, start + dt.timedelta(days=d)) for d in (35, 40)]
+    as_of = start + dt.timedelta(days=35)
+
+    def scores(days):
+        scored = churn.churn_risk(_views(spark, days), _messages(spark, []), as_of)
+        return {row.user_id: (row.last_active, row.churn_risk) for row in scored.collect()}
+
+    risks = scores(visits)
+    assert risks[0][0] == as_of - dt.timedelta(days=1)
+    assert risks[119][0] == start + dt.timedelta(days=7)
+    assert 118 not in risks  # came 29 days before the run; 119 a day later
+    assert max(risks[u][1] for u in range(30)) < 0.1 < 0.8 < min(risks[u][1] for u in risks if u >= 100)
+    with_later = scores(visits + later)
+    assert with_later.keys() == risks.keys()
+    assert all(with_later[u][1] == pytest.approx(risks[u][1]) for u in risks)
+    assert scores([]) == {}
+    assert 0 <= scores([(1, as_of - dt.timedelta(days=1))])[1][1] <= 1  # nothing to learn from
