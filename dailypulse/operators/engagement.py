@@ -6,19 +6,27 @@ post nor a heavy account stays in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dailypulse.functions.dates import to_day
 from dailypulse.functions.metrics import equals, ratio
 
 
+def _back_in_time() -> WindowSpec:
+    """A user's rows from the latest to the earliest."""
+    return Window.partitionBy("user_id").orderBy(F.desc("first_time"))
+
+
 def app_sessions(feed: DataFrame, messages: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits over both products: ``user_id, first_time, last_time, in_feed, in_messages``.
 
     A row more than ``gap_minutes`` after the user's row before opens a new visit. Rows in one
     stretch of the clock as long as the gap always belong together, so they are merged before the
     shuffle; what is left of a user, however busy, is at most one row per stretch.
+
+    These are read back in time: the row that opens a visit comes last and knows all of it. So one
+    sort is enough, and no task keeps a table of its visits in memory.
     """
     cols = ["user_id", "time"]
     rows = (
@@ -28,7 +36,7 @@ def app_sessions(feed: DataFrame, messages: DataFrame, gap_minutes: int = 30) ->
     )
     stretches = (
         rows.withColumn("stretch", F.window("time", f"{gap_minutes} minutes"))
-        .groupBy("user_id", "stretch")
+        .groupBy("user_id", F.col("stretch.start").alias("stretch"))
         .agg(
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
@@ -36,20 +44,41 @@ def app_sessions(feed: DataFrame, messages: DataFrame, gap_minutes: int = 30) ->
             F.bool_or(~F.col("in_feed")).alias("in_messages"),
         )
     )
-    by_user = Window.partitionBy("user_id").orderBy("first_time")
-    until = F.lag("last_time").over(by_user) + F.make_dt_interval(mins=F.lit(gap_minutes))
-    opens = F.coalesce(F.col("first_time") > until, F.lit(True)).cast("int")
+    gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+    by_user = _back_in_time()
+    so_far = by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier, later = F.lead("last_time").over(by_user), F.lag("first_time").over(by_user)
+
+    def nearest(condition: str, time: str) -> Column:
+        """The time of this row or the next later one for which the condition holds."""
+        return F.last(F.when(F.col(condition), F.col(time)), ignorenulls=True).over(so_far)
+
+    def within_visit(time: str) -> Column:
+        return F.coalesce(F.col(time) <= F.col("end"), F.lit(False))
+
     return (
-        stretches.withColumn("opens", opens)
-        .withColumn("visit", F.sum("opens").over(by_user))
-        .groupBy("user_id", "visit")
-        .agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.bool_or("in_feed").alias("in_feed"),
-            F.bool_or("in_messages").alias("in_messages"),
+        stretches.withColumns(
+            {
+                "opens": F.coalesce(F.col("first_time") > earlier + gap, F.lit(True)),
+                "closes": F.coalesce(later > F.col("last_time") + gap, F.lit(True)),
+            }
+        )
+        .select(
+            "user_id",
+            "first_time",
+            "opens",
+            nearest("closes", "last_time").alias("end"),
+            nearest("in_feed", "first_time").alias("feed_time"),
+            nearest("in_messages", "first_time").alias("message_time"),
+        )
+        .where("opens")
+        .select(
+            "user_id",
+            "first_time",
+            F.col("end").alias("last_time"),
+            within_visit("feed_time").alias("in_feed"),
+            within_visit("message_time").alias("in_messages"),
         )
-        .drop("visit")
     )
 
 
@@ -57,24 +86,25 @@ def app_sessions_daily(feed: DataFrame, messages: DataFrame, gap_minutes: int =
     """Visits that start on each day: how many, by how many users, how long, how many mixed.
 
     ``avg_seconds`` is the mean time from a visit's first row to its last. ``mixed_sessions`` hold
-    rows of both products. A visit past midnight counts whole, on the day it starts.
+    rows of both products. A visit past midnight counts whole, on the day it starts. A user counts
+    with the first visit of the day, which the visit before tells in the order that visits have.
     """
     length = (F.col("last_time") - F.col("first_time")).cast("interval second")
-    per_user = (
+    day_before = to_day(F.lead("first_time").over(_back_in_time()))
+    return (
         app_sessions(feed, messages, gap_minutes)
-        .groupBy(to_day("first_time").alias("event_date"), "user_id")
+        .withColumn("event_date", to_day("first_time"))
+        .withColumn("new_user", ~F.col("event_date").eqNullSafe(day_before))
+        .groupBy("event_date")
         .agg(
             F.count("*").alias("sessions"),
+            F.count_if("new_user").alias("users"),
             F.count_if(F.col("in_feed") & F.col("in_messages")).alias("mixed_sessions"),
-            F.sum(length.cast("decimal(18,6)")).alias("seconds"),
+            (F.sum(length.cast("decimal(18,6)")).cast("double") / F.count("*")).alias(
+                "avg_seconds"
+            ),
         )
     )
-    return per_user.groupBy("event_date").agg(
-        F.sum("sessions").alias("sessions"),
-        F.count("*").alias("users"),
-        F.sum("mixed_sessions").alias("mixed_sessions"),
-        (F.sum("seconds").cast("double") / F.sum("sessions")).alias("avg_seconds"),
-    )
 
 
 def messenger_pairs_daily(messages: DataFrame) -> DataFrame:

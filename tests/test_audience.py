@@ -146,6 +146,45 @@ def test_busy_users_keep_their_visits_whole(spark):
     ]
 
 
+def test_visits_know_their_products_and_first_users(spark):
+    feed = _feed(
+        spark,
+        [
+            (1, 1, "view", "2024-01-01 08:00:00", None),
+            (1, 1, "view", "2024-01-01 12:00:00", None),
+            (1, 1, "view", "2024-01-01 23:59:00", None),
+            (1, 1, "view", "2024-01-02 09:00:00", None),
+        ],
+    )
+    messages = _messages(
+        spark,
+        [
+            (1, 2, "2024-01-01 10:00:00"),  # a visit between two of the feed
+            (1, 2, "2024-01-01 12:25:00"),
+            (1, 2, "2024-01-02 00:20:00"),
+        ],
+    )
+    visits = engagement.app_sessions(feed, messages).drop("user_id")
+    assert _rows(visits) == [
+        (_time("2024-01-01 08:00:00"), _time("2024-01-01 08:00:00"), True, False),
+        (_time("2024-01-01 10:00:00"), _time("2024-01-01 10:00:00"), False, True),
+        (_time("2024-01-01 12:00:00"), _time("2024-01-01 12:25:00"), True, True),
+        (_time("2024-01-01 23:59:00"), _time("2024-01-02 00:20:00"), True, True),
+        (_time("2024-01-02 09:00:00"), _time("2024-01-02 09:00:00"), True, False),
+    ]
+    daily = [row[:4] for row in _rows(engagement.app_sessions_daily(feed, messages))]
+    assert daily == [(_day("2024-01-01"), 4, 1, 2), (_day("2024-01-02"), 1, 1, 0)]
+
+
+def test_visits_are_counted_without_a_table_of_them_in_memory(spark, capsys):
+    """After the merge of each stretch of time, rows pass through one sort and are summed by day."""
+    feed, messages = _views(spark, [(1, "2024-01-01")]), _messages(spark, [])
+    engagement.app_sessions_daily(feed, messages).explain()
+    steps = [line.strip(" :+-") for line in capsys.readouterr().out.splitlines()]
+    assert len([s for s in steps if "Aggregate(" in s and "user_id" in s.split("]")[0]]) == 2
+    assert len([s for s in steps if s.startswith("Sort ")]) == 1
+
+
 def test_replies_come_later_the_same_day(spark):
     messages = _messages(
         spark,
