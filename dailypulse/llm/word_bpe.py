@@ -2,20 +2,20 @@
 
 Greedy merging need not be replayed. A row of tokens is what merging gives exactly if every two
 neighbours are *compatible*: merging their joined text would leave the border between them. So
-the encoder takes the longest token at each place, found with an Aho-Corasick automaton, checks it
+the encoder takes the longest token at each place, looked up in a table of all tokens, checks it
 against the token before, and steps back to a shorter one where the two don't fit.
 """
 
 from __future__ import annotations
 
 import json
-import unicodedata
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
+from unicodedata import normalize
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -28,14 +28,21 @@ WORD_END = "</w>"
 _END = "\n"  # stands for the word end in texts to search; no byte has this letter
 _NEVER = 1 << 62
 _SPACE = regex.compile(r"\s+")
-_SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the vocabulary
+_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the vocabulary
+
+
+def pieces(text: str) -> list[str]:
+    """The parts of a text between white space."""
+    odd = any(separator in text for separator in _SEPARATORS)
+    return _SPACE.split(text) if odd else text.split()
 
 
 class WordBpe(dict):
     """Maps a text without white space to its token ids, as little-endian unsigned 32-bit integers.
 
     Takes vocabularies that compose and lower-case the text, drop white space, and split it by
-    their own pattern. Each distinct text is encoded once; at most ``remember`` are kept.
+    their own pattern. Each word of that pattern is encoded once, whatever its capitals and the
+    signs around it. At most ``remember`` words are kept, and a third as many texts.
     """
 
     def __init__(self, vocabulary: str, remember: int = 300_000):
@@ -58,12 +65,13 @@ class WordBpe(dict):
             pair, token = (ids[left], ids[right]), ids[left + right]
             self.merged[pair] = self.formed[token] = at
             self.parts[token] = pair
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.automaton = ahocorasick.Automaton()
-        for token, i in ids.items():
-            whole = token.removesuffix(WORD_END) + _END if token.endswith(WORD_END) else token
-            self.automaton.add_word(whole, (len(whole), i))
-        self.automaton.make_automaton()
+        self.fits: dict[int, bool] = {}
+        self.encoded: dict[str, bytes] = {}
+        self.tokens = {
+            token.removesuffix(WORD_END) + _END if token.endswith(WORD_END) else token: i
+            for token, i in ids.items()
+        }
+        self.longest = max(map(len, self.tokens))
 
         self.names = [""] * (1 + max(*ids.values(), *self.special.values()))
         for token, i in [*ids.items(), *self.special.items()]:
@@ -94,50 +102,58 @@ class WordBpe(dict):
 
     def encode_word(self, word: str) -> list[int]:
         """Token ids of one word of the split pattern."""
-        text = "".join(map(self.letters.__getitem__, word.encode())) + _END
-        found: list[list[tuple[int, int]]] = [[] for _ in text]
-        for last, (length, token) in self.automaton.iter(text):
-            found[last - length + 1].append((length, token))  # shorter ones come first
+        plain = word.isascii() and word.isalpha()  # such letters stand for themselves
+        text = (word if plain else "".join(map(self.letters.__getitem__, word.encode()))) + _END
+        size, longest, known, fits = len(text), self.longest, self.tokens.get, self.fits
         tokens: list[int] = []
-        lengths: list[int] = []
-        at, dead = 0, set()
-        while at < len(text):
-            while found[at]:
-                length, token = found[at].pop()
-                if at + length in dead:
-                    continue
-                if not tokens or self._fit(tokens[-1], token):
-                    tokens.append(token)
-                    lengths.append(length)
-                    at += length
-                    break
+        starts: list[int] = []
+        at, end, dead = 0, min(size, longest), set()
+        while at < size:
+            while end > at:
+                token = known(text[at:end])
+                if token is not None and end not in dead:
+                    if not tokens:
+                        break
+                    pair = tokens[-1] << 32 | token
+                    if (fit := fits.get(pair)) is None:
+                        if len(fits) >= self.remember:
+                            fits.clear()
+                        fit = fits[pair] = self.compatible(tokens[-1], token)
+                    if fit:
+                        break
+                end -= 1
             else:  # each text has one encoding, so no other way leads on from here either
                 dead.add(at)
                 tokens.pop()
-                at -= lengths.pop()
+                at, end = starts.pop(), at - 1
+                continue
+            tokens.append(token)
+            starts.append(at)
+            at, end = end, min(size, end + longest)
         return tokens
 
-    def _fit(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if (known := self.fits.get(pair)) is None:
-            if len(self.fits) >= self.remember:
-                self.fits.clear()
-            known = self.fits[pair] = self.compatible(left, right)
-        return known
+    def _word(self, word: str) -> bytes:
+        if (packed := self.encoded.get(word)) is None:
+            packed = _packed(self.encode_word(word))
+            if len(word) <= 100:
+                if len(self.encoded) >= self.remember:
+                    self.encoded.clear()
+                self.encoded[word] = packed
+        return packed
 
     def __missing__(self, piece: str) -> bytes:
-        ids: list[int] = []
+        found: list[bytes] = []
         for part in self.has_special.split(piece):
             if part in self.special:
-                ids.append(self.special[part])
+                found.append(_packed([self.special[part]]))
                 continue
             # Letter by letter: a final sigma has no form of its own here.
-            lower = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-            for word in self.words.findall(lower):
-                ids += self.encode_word(word)
-        packed = np.array(ids, dtype="<u4").tobytes()
+            plain = part.isascii()
+            lower = part.lower() if plain else "".join(map(str.lower, normalize("NFC", part)))
+            found += map(self._word, [lower] if lower.isalpha() else self.words.findall(lower))
+        packed = found[0] if len(found) == 1 else b"".join(found)
         if len(piece) <= 100:
-            if len(self) >= self.remember:
+            if len(self) >= self.remember // 3:
                 self.clear()
             self[piece] = packed
         return packed
@@ -146,8 +162,7 @@ class WordBpe(dict):
         """Ids of one whole text; none for a null or empty one."""
         if not text:
             return b""
-        pieces = _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join([self[piece] for piece in pieces])
+        return b"".join([self[piece] for piece in pieces(text)])
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' names in UTF-8 with a space between them, special tokens included."""
@@ -161,6 +176,10 @@ class WordBpe(dict):
         return self.spelled[places[:-1]].tobytes()
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=2)
 def word_bpe(vocabulary: str) -> WordBpe:
     """One encoder per vocabulary in each Python process."""

@@ -45,6 +45,15 @@ def test_word_bpe_equals_the_library(vocabulary):
         )
 
 
+def test_word_bpe_encodes_each_word_once(vocabulary, monkeypatch):
+    """Capitals and signs around a word don't make it a new one."""
+    own, met = WordBpe(open(vocabulary("word_bpe_49k.json"), encoding="utf-8").read()), []
+    encode_word = own.encode_word
+    monkeypatch.setattr(own, "encode_word", lambda word: met.append(word) or encode_word(word))
+    own.encode("river River RIVER, (river) river's")
+    assert sorted(met) == ["'s", "(", ")", ",", "river"]
+
+
 def test_word_bpe_columns_take_odd_rows(odd_docs, vocabulary):
     path = vocabulary("word_bpe_49k.json")
     ids = odd_docs.select("doc_id", encoded(F.col("text"), path).alias("ids"))
