@@ -67,17 +67,15 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    vocabulary = _vocabulary("word_bpe_49k.json")
-    ids = _table(spark, data_dir, "documents").select(
-        "doc_id", word_bpe.encoded(F.col("text"), vocabulary).alias("ids")
+    found = _table(spark, data_dir, "documents").select(
+        "doc_id",
+        word_bpe.encoded_and_decoded(F.col("text"), _vocabulary("word_bpe_49k.json")).alias("found"),
     )
-    return ids.select(
+    return found.select(
         "doc_id",
-        F.floor(F.length("ids") / 4).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(word_bpe.decoded(F.col("ids"), vocabulary).cast("binary"), 256).alias(
-            "decoded_sha256"
-        ),
+        F.floor(F.length("found.ids") / 4).alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("found.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

@@ -23,30 +23,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from dailypulse.llm.byte_tokens import byte_letters
+from dailypulse.llm.distinct_words import DistinctWords, portions
 
 WORD_END = "</w>"
 _END = "\n"  # stands for the word end in texts to search; no byte has this letter
 _NEVER = 1 << 62
-_SPACE = regex.compile(r"\s+")
-_SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, but not to the vocabulary
 
 
-def pieces(text: str) -> list[str]:
-    """The parts of a text between white space."""
-    odd = any(separator in text for separator in _SEPARATORS)
-    return _SPACE.split(text) if odd else text.split()
-
-
-class WordBpe(dict):
-    """Maps a text without white space to its token ids, as little-endian unsigned 32-bit integers.
+class WordBpe:
+    """Encodes texts to token ids, packed as little-endian unsigned 32-bit integers, and back.
 
     Takes vocabularies that compose and lower-case the text, drop white space, and split it by
     their own pattern. Each word of that pattern is encoded once, whatever its capitals and the
-    signs around it. At most ``remember`` words are kept, and a third as many texts.
+    signs around it.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 300_000):
-        super().__init__()
+    def __init__(self, vocabulary: str, remember: int = 100_000):
         described = json.loads(vocabulary)
         model, steps = described["model"], described["pre_tokenizer"]["pretokenizers"]
         if model["end_of_word_suffix"] != WORD_END:
@@ -67,6 +59,7 @@ class WordBpe(dict):
             self.parts[token] = pair
         self.fits: dict[int, bool] = {}
         self.encoded: dict[str, bytes] = {}
+        self.distinct = DistinctWords(lambda new: [*map(self.encode_piece, new)], self.special)
         self.tokens = {
             token.removesuffix(WORD_END) + _END if token.endswith(WORD_END) else token: i
             for token, i in ids.items()
@@ -141,7 +134,8 @@ class WordBpe(dict):
                 self.encoded[word] = packed
         return packed
 
-    def __missing__(self, piece: str) -> bytes:
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a text without white space, except such as the vocabulary drops."""
         found: list[bytes] = []
         for part in self.has_special.split(piece):
             if part in self.special:
@@ -151,18 +145,15 @@ class WordBpe(dict):
             plain = part.isascii()
             lower = part.lower() if plain else "".join(map(str.lower, normalize("NFC", part)))
             found += map(self._word, [lower] if lower.isalpha() else self.words.findall(lower))
-        packed = found[0] if len(found) == 1 else b"".join(found)
-        if len(piece) <= 100:
-            if len(self) >= self.remember // 3:
-                self.clear()
-            self[piece] = packed
-        return packed
+        return found[0] if len(found) == 1 else b"".join(found)
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Ids of whole texts as large binary; none for null and empty ones."""
+        return self.distinct.encode(texts)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one whole text; none for a null or empty one."""
-        if not text:
-            return b""
-        return b"".join([self[piece] for piece in pieces(text)])
+        return self.encode_all(pa.array([text], pa.large_string()))[0].as_py()
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' names in UTF-8 with a space between them, special tokens included."""
@@ -193,8 +184,8 @@ def encoded(text: Column, vocabulary_file: str) -> Column:
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(vocabulary)
-        for texts in batches:
-            yield pa.array([bpe.encode(t.as_py()) for t in texts], pa.binary())
+        for _, texts in (portion for batch in batches for portion in portions(batch)):
+            yield bpe.encode_all(texts).cast(pa.binary())
 
     return encode(text)
 
@@ -206,7 +197,25 @@ def decoded(ids: Column, vocabulary_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = word_bpe(vocabulary)
-        for rows in batches:
-            yield pa.array([bpe.decode(i.as_py() or b"").decode() for i in rows], pa.string())
+        for _, rows in (portion for batch in batches for portion in portions(batch)):
+            yield pa.array([bpe.decode(i.as_py() or b"") for i in rows], pa.binary()).cast("string")
 
     return decode(ids)
+
+
+def encoded_and_decoded(text: Column, vocabulary_file: str) -> Column:
+    """Each text's ``ids``, as ``encoded`` gives them, and the ``text`` that these stand for.
+
+    One Python process does both, so ids need not travel to a second one that holds the vocabulary.
+    """
+    vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
+
+    @F.arrow_udf("ids binary, text string")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = word_bpe(vocabulary)
+        for _, texts in (portion for batch in batches for portion in portions(batch)):
+            ids = bpe.encode_all(texts).cast(pa.binary())
+            back = pa.array([bpe.decode(i.as_py()) for i in ids], pa.binary()).cast(pa.string())
+            yield pa.StructArray.from_arrays([ids, back], ["ids", "text"])
+
+    return both(text)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dailypulse.llm import packing
+from dailypulse.llm import distinct_words, packing, queries
 from dailypulse.llm.byte_tokens import ByteTokens
 from dailypulse.llm.word_bpe import WordBpe, decoded, encoded
 from tests.llm.conftest import ODD_TEXTS
@@ -54,6 +58,57 @@ def test_word_bpe_encodes_each_word_once(vocabulary, monkeypatch):
     assert sorted(met) == ["'s", "(", ")", ",", "river"]
 
 
+def test_letters_are_lowered_as_the_library_does(vocabulary):
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    every = pa.array([chr(i) for i in range(0x500)])
+    letters = every.filter(pc.match_substring_regex(every, f"^[{distinct_words.LETTERS}]$"))
+    assert len(letters) > 300
+    for letter, lower in zip(letters.to_pylist(), pc.utf8_lower(letters).to_pylist()):
+        normal = library.normalizer.normalize_str(letter)
+        assert normal == lower
+        assert len(library.pre_tokenizer.pre_tokenize_str(f"a{normal}a")) == 1
+        for sign in distinct_words.SIGNS:
+            assert len(library.pre_tokenizer.pre_tokenize_str(normal + sign)) == 2
+
+
+def test_portions_keep_every_text():
+    texts = pa.array(["", None, "abc", "d" * 50, "e", "", "fgh", None])
+    for size in (1, 4, 1000):
+        parts = [*distinct_words.portions(texts, size)]
+        assert [t for _, part in parts for t in part.to_pylist()] == texts.to_pylist()
+        assert [start for start, _ in parts] == [0, *np.cumsum([len(p) for _, p in parts])[:-1]]
+        assert all(pc.sum(pc.binary_length(p)).as_py() < 2 * size or len(p) < 8 for _, p in parts)
+    assert [*distinct_words.portions(texts[:0])] == []
+
+
+def test_words_are_forgotten_at_the_limit():
+    words = distinct_words.DistinctWords(lambda new: [w.encode() for w in new], [], remember=500)
+    for i in range(50):
+        text = f"Word{i} b{i}, {'x' * 200} word\u00a0{i}"
+        assert words.encode(pa.array([text, None, ""])).to_pylist() == [
+            f"Word{i}b{i},{'x' * 200}word\u00a0{i}".encode(), b"", b""
+        ]
+        assert words.words.nbytes + words.ids.nbytes < 1000
+    with pytest.raises(ValueError, match="special"):
+        distinct_words.DistinctWords(list, ["<a b>"])
+
+
+def test_documents_are_encoded_and_decoded_in_one_process(spark, odd_docs, vocabulary, scratch_dir):
+    """A second Python process for each task would hold the vocabulary and its words once more."""
+    odd_docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    found = queries.encoded_documents(spark, scratch_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    library = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    expected = []
+    for doc_id, text in ODD_TEXTS:
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        back = library.decode(ids, skip_special_tokens=False)
+        digests = (hashlib.sha256(x).hexdigest() for x in (np.array(ids, "<u4").tobytes(), back.encode()))
+        expected.append((doc_id, len(ids), *digests))
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
 def test_word_bpe_columns_take_odd_rows(odd_docs, vocabulary):
     path = vocabulary("word_bpe_49k.json")
     ids = odd_docs.select("doc_id", encoded(F.col("text"), path).alias("ids"))
