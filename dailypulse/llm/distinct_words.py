@@ -17,17 +17,21 @@ LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿĀ-įı-ňŊ-žЀ-џ"
 SIGNS = ".,;:!?*#$%&)\""
 _WORD = f"^[{LETTERS}]+$"
 _CLOSED = rf"([{LETTERS}])([{SIGNS}]+)(\s|$)"
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 4 << 20
 _LONGEST = 100
 
 
 def portions(texts: pa.Array, size: int = _PORTION_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of about ``size`` bytes with their first places; a longer text has one of its own."""
+    """Slices of about ``size`` bytes with their first places; a longer text has one of its own.
+
+    After each, Arrow's unused memory goes back to the system; idle Python workers would keep it.
+    """
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
     for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
         if end > start:
             yield start, texts[start:end]
+            pa.default_memory_pool().release_unused()
 
 
 class DistinctWords:

@@ -14,30 +14,30 @@ import json
 import os
 import struct
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dailypulse.llm.distinct_words import DistinctWords, portions
+
 _HEAD = "<qi"
 _BLOCK = 1024
 _BATCH_BYTES = 16 << 20
 _FILE_BYTES = 64 << 20
-_SPACE = regex.compile(r"\s+")
-_SEPARATORS = regex.compile(r"[\x1c-\x1f]")  # white space to str.split, but not to the library
+_TOGETHER = 1000  # words that the library gets at once
 
 
 @lru_cache(maxsize=1)
-def _remainders() -> np.ndarray:
-    """The CRC-32C of each byte value at each distance from the end of a block."""
+def _remainders() -> tuple[np.ndarray, np.ndarray]:
+    """The CRC-32C of each byte value at each place of a block, and where each place's 256 start."""
     byte = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         byte = byte >> 1 ^ 0x82F63B78 * (byte & 1)
@@ -45,12 +45,12 @@ def _remainders() -> np.ndarray:
     table[-1] = byte
     for at in range(_BLOCK - 1, 0, -1):
         table[at - 1] = byte[table[at] & 0xFF] ^ table[at] >> 8
-    return table
+    return table.ravel(), np.arange(0, table.size, 256, dtype=np.int32)
 
 
 def crc32c(data: bytes) -> int:
     """The CRC-32C of at least four bytes, a block at a time."""
-    table = _remainders()
+    table, starts = _remainders()
     content = np.frombuffer(data, np.uint8).copy()
     content[:4] ^= 0xFF
     head = len(content) % _BLOCK
@@ -59,8 +59,7 @@ def crc32c(data: bytes) -> int:
         block = content[max(at, 0) : at + _BLOCK]
         if at > 0:  # what the bytes before leave over adds to the next four
             block[:4] ^= np.frombuffer(crc.to_bytes(4, "little"), np.uint8)
-        rows = np.arange(_BLOCK - len(block), _BLOCK)
-        crc = int(np.bitwise_xor.reduce(table[rows, block]))
+        crc = int(np.bitwise_xor.reduce(table.take(starts[_BLOCK - len(block) :] + block)))
     return crc ^ 0xFFFFFFFF
 
 
@@ -89,51 +88,51 @@ def unframed(record: bytes) -> bytes:
     return data
 
 
-class WordIds(dict):
-    """Maps a text without white space to its packed ids, found by the tokenizers library.
+class WordIds:
+    """Packed ids of texts, found by the tokenizers library.
 
-    For vocabularies that drop white space and mark word ends. Words are kept up to ``remember`` characters in all.
+    For vocabularies that drop white space and mark word ends.
     """
 
-    def __init__(self, vocabulary: str, remember: int = 10_000_000):
-        super().__init__()
+    def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark shares out the cores
         self.library = Tokenizer.from_str(vocabulary)
         self.library.no_truncation()
         self.library.no_padding()
         self.type = "<u2" if self.library.get_vocab_size() <= 1 << 16 else "<u4"
-        suffix = json.loads(vocabulary)["model"]["end_of_word_suffix"]
+        described = json.loads(vocabulary)
+        suffix = described["model"]["end_of_word_suffix"]
         self.closes = np.zeros(self.library.get_vocab_size(), bool)
         for token, i in self.library.get_vocab().items():
             self.closes[i] = token.endswith(suffix)
-        self.remember, self.held = remember, 0
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts; none for null and empty ones."""
-        words = [
-            _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
-            for text in (text or "" for text in texts)
-        ]
-        if self.held > self.remember:
-            self.clear()
-            self.held = 0
-        new = set().union(*words).difference(self)
-        self.held += sum(map(len, new))
-        self._learn_plain([word for word in new if word.isalpha()])
-        rest = list(new.difference(self))
-        for word, found in zip(rest, self.library.encode_batch_fast(rest, add_special_tokens=False)):
-            self[word] = np.array(found.ids, self.type).tobytes()
-        return [b"".join(map(self.__getitem__, row)) for row in words]
-
-
-    def _learn_plain(self, words: list[str]) -> None:
-        """Encode words of letters as one text: each ends with the next token that closes a word."""
+        special = [token["content"] for token in described["added_tokens"]]
+        self.encode = DistinctWords(self.encode_words, special).encode
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of texts without white space."""
+        found: dict[str, bytes] = {}
+        plain = [word for word in words if word.isalpha()]
+        for at in range(0, len(plain), _TOGETHER):
+            found.update(self._together(plain[at : at + _TOGETHER]))
+        rest = [word for word in words if word not in found]
+        for at in range(0, len(rest), _TOGETHER):
+            some = rest[at : at + _TOGETHER]
+            encodings = self.library.encode_batch_fast(some, add_special_tokens=False)
+            found.update((w, np.array(e.ids, self.type).tobytes()) for w, e in zip(some, encodings))
+        return [found[word] for word in words]
+
+    def _together(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Encode words of letters as one text: each ends with the next token that closes a word.
+
+        Gives nothing if a word has parts that end with such tokens too.
+        """
         (found,) = self.library.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(found.ids, self.type)
         ends = (np.flatnonzero(self.closes[ids]) + 1) * ids.itemsize
-        if len(ends) == len(words):
-            packed, ends = ids.tobytes(), ends.tolist()
-            self.update(zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends))))
+        if len(ends) != len(words):
+            return ()
+        packed, ends = ids.tobytes(), ends.tolist()
+        return zip(words, map(packed.__getitem__, map(slice, [0, *ends], ends)))
 
 
 @lru_cache(maxsize=1)
@@ -142,21 +141,6 @@ def word_ids(vocabulary: str) -> WordIds:
     return WordIds(vocabulary)
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[str]]]:
-    """Ids and texts of about a million characters at a time."""
-    doc_ids, texts, held = [], [], 0
-    for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            doc_ids.append(doc_id)
-            texts.append(text.as_py() or "")
-            held += len(texts[-1])
-            if held >= 1_000_000:
-                yield doc_ids, texts
-                doc_ids, texts, held = [], [], 0
-    if doc_ids:
-        yield doc_ids, texts
-
-
 def write_records(
     docs: DataFrame, folder: str, vocabulary_file: str, end_id: int, file_bytes: int = _FILE_BYTES
 ) -> None:
@@ -172,9 +156,13 @@ def write_records(
         words, part, attempt = word_ids(vocabulary), TaskContext.get().partitionId(), uuid.uuid4()
         end, store = np.array([end_id], words.type).tobytes(), _Store(folder)
         file, out, offset = -1, None, 0
-        for doc_ids, texts in _portions(batches):
+        for doc_ids, texts in (
+            (batch["doc_id"][start : start + len(texts)], texts)
+            for batch in batches
+            for start, texts in portions(batch["text"])
+        ):
             rows = []
-            for doc_id, ids in zip(doc_ids, words.encode(texts)):
+            for doc_id, ids in zip(doc_ids.to_pylist(), words.encode(texts).to_pylist()):
                 if out is None or offset >= file_bytes:
                     if out is not None:
                         out.close()

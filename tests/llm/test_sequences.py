@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -151,6 +152,25 @@ def test_checksum_of_records():
                 record_files.unframed(bytes(damaged))
 
 
+def test_record_words_equal_the_library_and_are_encoded_once(vocabulary, monkeypatch):
+    """Capitals and signs after a word don't make it a new one."""
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    own, met = record_files.WordIds(open(path, encoding="utf-8").read()), []
+    encode_words = own.encode.__self__.encode_words
+    monkeypatch.setattr(
+        own.encode.__self__, "encode_words", lambda new: met.extend(new) or encode_words(new)
+    )
+    own.encode(pa.array(["river River RIVER, river.\nRiver!", "über river; Über"]))
+    assert sorted(filter(None, met)) == ["!", ",", ".", ";", "river", "über"]
+
+    pick = random.Random(7)  # made-up texts of letters, marks and signs that compose or split
+    texts = ["".join(pick.choices("aJsǰİΣσé\u030c\u0338क़,.'*<|> \n\t\x1c\u00a0漢5", k=30)) for _ in range(2000)]
+    for text, ids in zip(texts, own.encode(pa.array(texts)).to_pylist()):
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(ids, own.type).tolist() == expected, text
+
+
 def test_records_hold_every_text_in_order(spark, odd_docs, vocabulary, scratch_dir):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)
